@@ -103,7 +103,8 @@ def reject_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     applied = c.where(F.col("outcome") == "applied").select(
         "task_id", F.col("worker_id").alias("task_worker_id"), F.lit(True).alias("_rejected"))
     r = t.task_requests.join(applied, ["task_id", "task_worker_id"], "left")
-    hit = F.coalesce(F.col("_rejected"), F.lit(False)) & (F.col("status") == "pending")
+    r = r.withColumn("_hit", F.coalesce(F.col("_rejected"), F.lit(False)) & (F.col("status") == "pending"))
+    hit = F.col("_hit")
     r = (r.withColumn("status", F.when(hit, F.lit("rejected")).otherwise(F.col("status")))
          .withColumn("version", F.when(hit, F.col("version") + 1).otherwise(F.col("version"))))
     applied_now = F.col("outcome") == "applied"
@@ -151,7 +152,8 @@ def approve_requests(t: Tables, cmds: DataFrame) -> WriteResult:
              .withColumn("updated_at", F.when(won, F.col("_ts")).otherwise(F.col("updated_at"))))
     pairs = winners.select("task_id", F.col("worker_id").alias("task_worker_id"), F.lit(True).alias("_ok"))
     r = tables.task_requests.join(pairs, ["task_id", "task_worker_id"], "left")
-    hit = F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("status") == "pending")
+    r = r.withColumn("_hit", F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("status") == "pending"))
+    hit = F.col("_hit")
     r = (r.withColumn("status", F.when(hit, F.lit("approved")).otherwise(F.col("status")))
          .withColumn("version", F.when(hit, F.col("version") + 1).otherwise(F.col("version"))))
     new = tables.replace(tasks=conform(tasks, t.tasks), task_requests=conform(r, t.task_requests))
