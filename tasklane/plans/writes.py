@@ -1,7 +1,8 @@
 """Write jobs: each applies one kind of command or body to the snapshot.
 
-Every job returns one outcome row per input row.  With ``target_root`` it
-also publishes the resulting tables as a new snapshot there.
+Every job publishes the resulting tables as a new snapshot (under
+``target_root``, or the session's shared checkpoint folder) with the
+outcomes beside them, and returns the outcomes: one row per input row.
 """
 
 from __future__ import annotations
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 
 from tasklane.operators import entities, ingest, workflow
 from tasklane.operators.commands import WriteResult
-from tasklane.sources.snapshot import Tables, read_input, read_tables, write_snapshot
+from tasklane.session import publish_root
+from tasklane.sources.snapshot import Tables, read_input, read_tables, table_path, write_snapshot
 
 
-def _publish(result: WriteResult, target_root: str | None) -> DataFrame:
-    if target_root is not None:
-        write_snapshot(result.tables, target_root)
-    return result.outcomes
+def _publish(spark: SparkSession, result: WriteResult, target_root: str | None) -> DataFrame:
+    """Write the new snapshot with the outcomes beside it, and return the outcomes as written.
+
+    Without ``target_root`` the snapshot goes under the session's shared
+    checkpoint folder.
+    """
+    folder = write_snapshot(result.tables, target_root or publish_root(spark),
+                            extras={"outcomes": result.outcomes})
+    return spark.read.parquet(table_path(folder, "outcomes"))
 
 
 def _commands(spark: SparkSession, root: str, action: str) -> DataFrame:
@@ -33,7 +40,7 @@ def _bodies(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
 
 def _command_job(action: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
     def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        return _publish(op(read_tables(spark, root), _commands(spark, root, action)), target_root)
+        return _publish(spark, op(read_tables(spark, root), _commands(spark, root, action)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
@@ -41,7 +48,7 @@ def _command_job(action: str, op: Callable[[Tables, DataFrame], WriteResult], do
 
 def _body_job(endpoint: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
     def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        return _publish(op(read_tables(spark, root), _bodies(spark, root, endpoint)), target_root)
+        return _publish(spark, op(read_tables(spark, root), _bodies(spark, root, endpoint)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
@@ -82,4 +89,4 @@ def post_tasks(spark: SparkSession, root: str, target_root: str | None = None) -
     forms = read_input(spark, root, "task_forms")
     parsed = ingest.parse_task_forms(forms)
     manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), forms, t.users)
-    return _publish(entities.post_tasks(t, parsed, manifest), target_root)
+    return _publish(spark, entities.post_tasks(t, parsed, manifest), target_root)

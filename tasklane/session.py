@@ -45,3 +45,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def publish_root(spark: SparkSession) -> str:
+    """Default folder for snapshots and outputs that jobs publish: under the checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/published"

@@ -82,11 +82,14 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = None) -> str:
+def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = None,
+                   extras: dict[str, DataFrame] | None = None) -> str:
     """Write all six tables to a fresh snapshot folder and mark it complete.
 
-    Returns the snapshot folder.  The folder name is new for every call, so
-    an earlier snapshot is never overwritten; the marker goes last.
+    ``extras`` are further tables written into the same folder (such as the
+    outcomes of the commands that produced the snapshot).  Returns the
+    snapshot folder.  The folder name is new for every call, so an earlier
+    snapshot is never overwritten; the marker goes last.
     """
     spark = tables.colleges.sparkSession
     snapshot_id = snapshot_id or uuid.uuid4().hex
@@ -94,7 +97,7 @@ def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = N
     fs, marker = _fs_path(spark, f"{folder}/{MARKER}")
     if fs.exists(marker):
         raise FileExistsError(f"snapshot {folder} is already complete")
-    for name, df in tables.items():
+    for name, df in [*tables.items(), *(extras or {}).items()]:
         df.write.mode("overwrite").parquet(table_path(folder, name))
     fs.create(marker, False).close()
     return folder
