@@ -32,6 +32,15 @@ DECISION = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("client", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("allowed", T.BooleanType()),
 ])
+# Decisions with the bucket left after each request, for carrying state on.
+DECISION_STATE = T.StructType(DECISION.fields + [
+    T.StructField("ts_us", T.LongType()), T.StructField("tokens_after", T.LongType()),
+])
+# Bucket state of a client: credit units held after its last decided request.
+BUCKET = T.StructType([
+    T.StructField("client", T.StringType()), T.StructField("last_us", T.LongType()),
+    T.StructField("tokens", T.LongType()),
+])
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
@@ -51,11 +60,15 @@ def _units(rate: float | Fraction, burst: int) -> tuple[int, int, int]:
 
 def segment_requests(requests: DataFrame, rate: float | Fraction, burst: int,
                      bucket_seconds: int = 60) -> DataFrame:
-    """Add ``segment``: the start time (µs) of the client's current full-bucket segment."""
+    """Add ``ts_us`` and ``segment``: the start (µs) of the client's full-bucket segment.
+
+    All other columns of ``requests`` are kept.
+    """
     refill, _, capacity = _units(rate, burst)
     bucket_us = bucket_seconds * 1_000_000
-    ev = (requests.withColumn("ts_us", F.unix_micros("ts"))
-          .withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long")))
+    if "ts_us" not in requests.columns:
+        requests = requests.withColumn("ts_us", F.unix_micros("ts"))
+    ev = requests.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(bucket_us)).cast("long"))
     in_bucket = Window.partitionBy("client", "bucket").orderBy("ts_us", "event_id")
     by_bucket = Window.partitionBy("client").orderBy("bucket")
 
@@ -74,14 +87,16 @@ def segment_requests(requests: DataFrame, rate: float | Fraction, burst: int,
         by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"))
     return (ev.join(carried, ["client", "bucket"])
             .withColumn("segment", F.coalesce("open_start", "carried_start"))
-            .select("event_id", "client", "ts", "ts_us", "segment"))
+            .drop("bucket", "prev_bucket_ts", "start_us", "open_start", "carried_start"))
 
 
 def _bucket_decider(rate: float | Fraction, burst: int):
     """A ``mapInPandas`` function deciding rows sorted by (client, segment, ts, event_id).
 
-    The bucket is refilled to capacity at every new segment, and the state
-    carries across the Arrow batches of one partition.
+    The bucket is full at the start of every segment, except where a state
+    row (``_state_tokens`` set) opens the segment and supplies the credit
+    held at that time.  State carries across the Arrow batches of one
+    partition; state rows are not returned.
     """
     refill, unit, capacity = _units(rate, burst)
 
@@ -91,22 +106,51 @@ def _bucket_decider(rate: float | Fraction, burst: int):
             clients = pdf["client"].tolist()
             segments = pdf["segment"].tolist()
             times = pdf["ts_us"].tolist()
+            states = pdf["_state_tokens"].tolist() if "_state_tokens" in pdf else [None] * len(times)
             allowed = np.zeros(len(times), dtype=bool)
+            after = np.zeros(len(times), dtype=np.int64)
+            keep = np.ones(len(times), dtype=bool)
             for i, now in enumerate(times):
                 here = (clients[i], segments[i])
                 if here != key:
                     key, tokens, last = here, capacity, now
                 tokens = min(capacity, tokens + (now - last) * refill)
                 last = now
-                if tokens >= unit:
+                state = states[i]
+                if state is not None and state == state:
+                    tokens = min(capacity, int(state))
+                    keep[i] = False
+                elif tokens >= unit:
                     tokens -= unit
                     allowed[i] = True
-            yield pd.DataFrame({"event_id": pdf["event_id"], "client": pdf["client"],
-                                "ts": pdf["ts"], "allowed": allowed})
+                after[i] = tokens
+            out = pd.DataFrame({"event_id": pdf["event_id"], "client": pdf["client"], "ts": pdf["ts"],
+                                "allowed": allowed, "ts_us": pdf["ts_us"], "tokens_after": after})
+            yield out[keep]
 
     return decide
 
 
+def decide(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
+           bucket_seconds: int = 60, state: DataFrame | None = None) -> DataFrame:
+    """Decisions with the credit left after each request (``DECISION_STATE`` columns).
+
+    ``state`` optionally gives each client's bucket (``BUCKET`` columns) at
+    a time before all of its requests here.
+    """
+    rows = requests.select("event_id", "client", "ts", F.unix_micros("ts").alias("ts_us"),
+                           F.lit(None).cast("long").alias("_state_tokens"))
+    if state is not None:
+        rows = rows.unionByName(state.select(
+            F.lit(None).cast("long").alias("event_id"), "client",
+            F.timestamp_micros("last_us").alias("ts"), F.col("last_us").alias("ts_us"),
+            F.col("tokens").alias("_state_tokens")))
+    segmented = segment_requests(rows, rate, burst, bucket_seconds)
+    ordered = (segmented.repartition("client", "segment")
+               .sortWithinPartitions("client", "segment", "ts_us", F.col("event_id").asc_nulls_first()))
+    return ordered.mapInPandas(_bucket_decider(rate, burst), DECISION_STATE)
+
+
 def throttle(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
              bucket_seconds: int = 60) -> DataFrame:
     """Decide every request of ``requests`` (event_id, client, ts; one row per event).
@@ -116,10 +160,17 @@ def throttle(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
     segment is read in order by one task and a busy client's segments spread
     over all tasks.
     """
-    segmented = segment_requests(requests, rate, burst, bucket_seconds)
-    ordered = (segmented.repartition("client", "segment")
-               .sortWithinPartitions("client", "segment", "ts_us", "event_id"))
-    return ordered.mapInPandas(_bucket_decider(rate, burst), DECISION)
+    return decide(requests, rate, burst, bucket_seconds).select("event_id", "client", "ts", "allowed")
+
+
+def bucket_state(decisions: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Each client's bucket after its last decision, over an optional earlier state."""
+    last = decisions.groupBy("client").agg(
+        F.max_by(F.struct("ts_us", "tokens_after"), F.struct("ts_us", "event_id")).alias("s"))
+    now = last.select("client", F.col("s.ts_us").alias("last_us"), F.col("s.tokens_after").alias("tokens"))
+    if previous is None:
+        return now
+    return previous.join(now.select("client"), "client", "left_anti").unionByName(now)
 
 
 def throttle_summary(decisions: DataFrame) -> DataFrame:
