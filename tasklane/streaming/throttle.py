@@ -11,8 +11,12 @@ request still to come that is not late can have ``ts`` below
 ``R - lateness``.  Each micro-batch therefore decides the waiting requests
 with ``ts`` below that frontier, starting from every client's bucket as the
 previous batch left it, and keeps the rest waiting.  Copies of a waiting
-request are dropped against the waiting set; a copy of a decided request can
-only arrive late, and the first-received copy wins when results are read.
+request are dropped against the waiting set, and the first-received copy
+wins when results are read.  A request that is not late but arrives behind
+the frontier (the input was not in arrival order) makes the batch decide its
+client again from the client's whole history; the newer decisions supersede
+the older ones, so the result stays exact for any order at the cost of that
+recomputation.
 
 State lives in tables written per batch id (bucket per client, waiting
 requests, frontier), next to the decisions and the late side table, so a
@@ -40,7 +44,7 @@ WAITING = T.StructType([
 ])
 PROGRESS = T.StructType([T.StructField("max_received_us", T.LongType())])
 DECIDED = T.StructType(throttle.DECISION_STATE.fields + [
-    T.StructField("received_at", T.TimestampType())])
+    T.StructField("received_at", T.TimestampType()), T.StructField("batch", T.LongType())])
 RESULT = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("client", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("late", T.BooleanType()),
@@ -77,10 +81,18 @@ def _decide_ready(waiting: DataFrame, buckets: DataFrame, frontier_us: int | Non
     clients = ready.select("client").distinct()
     start = buckets.join(clients, "client", "left_semi")
     decided = throttle.decide(ready.select("event_id", "client", "ts"), rate, burst, state=start)
-    decided = decided.join(ready.select("event_id", "received_at"), "event_id")
+    decided = decided.join(ready.select("event_id", "received_at"), "event_id") \
+        .withColumn("batch", F.lit(None).cast("long"))
     return decided.select(*DECIDED.fieldNames()), still
 
 
+def _latest_decisions(spark: SparkSession, target: str) -> DataFrame:
+    """Decisions of all complete batches; a later batch's decision of an event supersedes."""
+    decided = epochs.read_output(spark, target, "decided", DECIDED)
+    latest = F.max_by(F.struct(*[c for c in DECIDED.fieldNames() if c != "event_id"]), "batch")
+    return decided.groupBy("event_id").agg(latest.alias("d")).select("event_id", "d.*")
+
+
 def start(spark: SparkSession, source: str, checkpoint: str, target: str,
           rate: float | Fraction = 10, burst: int = 10, lateness_seconds: int = 600,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -100,11 +112,27 @@ def start(spark: SparkSession, source: str, checkpoint: str, target: str,
         known = [v for v in (max_seen, batch_max) if v is not None]
         seen = max(known) if known else None
         pending = waiting.unionByName(fresh)
+        # Requests behind the previous frontier arrived out of order: their
+        # clients are decided again from their whole history.
+        behind = fresh.where(F.unix_micros("ts") < F.lit(max_seen - lateness_us)) \
+            if max_seen is not None else fresh.limit(0)
+        redo = behind.select("client").distinct()
+        redo = epochs.materialize(redo, target, "redo", batch_id)
         if seen is None:
             decided, still = session.createDataFrame([], DECIDED), pending
-        else:
+        elif redo.isEmpty():
             decided, still = _decide_ready(pending, buckets, seen - lateness_us, rate, burst)
-        decided = epochs.materialize(decided, target, "decided", batch_id)
+        else:
+            history = _latest_decisions(session, target).join(redo, "client", "left_semi") \
+                .select(*WAITING.fieldNames())
+            again = _first_copies(history.unionByName(pending.join(redo, "client", "left_semi")))
+            redone, still_redo = _decide_ready(again, buckets.limit(0), seen - lateness_us, rate, burst)
+            normal, still_normal = _decide_ready(pending.join(redo, "client", "left_anti"),
+                                                 buckets.join(redo, "client", "left_anti"),
+                                                 seen - lateness_us, rate, burst)
+            decided, still = redone.unionByName(normal), still_redo.unionByName(still_normal)
+        decided = epochs.materialize(decided.withColumn("batch", F.lit(batch_id).cast("long")),
+                                     target, "decided", batch_id)
         epochs.write_batch(still, target, "waiting", batch_id)
         epochs.write_batch(throttle.bucket_state(decided, buckets), target, "buckets", batch_id)
         epochs.write_batch(session.createDataFrame([(seen,)], PROGRESS), target, "progress", batch_id)
@@ -126,7 +154,7 @@ def drain(spark: SparkSession, target: str, rate: float | Fraction = 10, burst:
         return
     buckets, waiting, _ = _state(spark, target, last)
     decided, _ = _decide_ready(waiting, buckets, None, rate, burst)
-    epochs.write_batch(decided, target, "drained", last)
+    epochs.write_batch(decided.withColumn("batch", F.lit(last + 1).cast("long")), target, "drained", last)
 
 
 def results(spark: SparkSession, target: str) -> DataFrame:
@@ -134,11 +162,12 @@ def results(spark: SparkSession, target: str) -> DataFrame:
 
     Where copies disagree, the first-received copy decides.
     """
-    decided = epochs.read_output(spark, target, "decided", DECIDED)
+    decided = _latest_decisions(spark, target)
     last = _previous(spark, target, 2**62)
     if last is not None and epochs.exists(spark, epochs.batch_folder(target, "drained", last)):
         decided = decided.unionByName(
-            spark.read.schema(DECIDED).parquet(epochs.batch_folder(target, "drained", last)))
+            spark.read.schema(DECIDED).parquet(epochs.batch_folder(target, "drained", last))
+            .select(*decided.columns))
     late = epochs.read_output(spark, target, "late", WAITING)
     rows = decided.select("event_id", "client", "ts", "received_at", F.lit(False).alias("late"), "allowed") \
         .unionByName(late.select("event_id", "client", "ts", "received_at", F.lit(True).alias("late"),
