@@ -54,34 +54,50 @@ def _lowest(*parts: DataFrame) -> DataFrame:
 def cascade_delete(t: Tables, colleges: DataFrame | None = None, users: DataFrame | None = None,
                    tasks: DataFrame | None = None,
                    task_requests: DataFrame | None = None) -> tuple[Tables, Removed]:
-    """Delete the seed rows and everything that depends on them."""
-    spark = t.colleges.sparkSession
-    none = _empty(spark)
-    colleges_del = _lowest(colleges if colleges is not None else none)
-    users_del = _lowest(users if users is not None else none,
-                        _reached(t.users, "college_id", colleges_del))
-    tasks_del = _lowest(tasks if tasks is not None else none,
-                        _reached(t.tasks, "college_id", colleges_del),
-                        _reached(t.tasks, "user_id", users_del))
-    requests_del = _lowest(task_requests if task_requests is not None else none,
-                           _reached(t.task_requests, "task_id", tasks_del),
-                           _reached(t.task_requests, "task_worker_id", users_del))
-    payments_del = _lowest(_reached(t.payment_details, "task_request_id", requests_del),
-                           _reached(t.payment_details, "task_owner_id", users_del))
-    tokens_del = _lowest(_reached(t.fcm_tokens, "user_id", users_del))
-
-    def keep(df: DataFrame, gone: DataFrame) -> DataFrame:
-        return df.join(gone.select("id"), "id", "left_anti")
-
-    payments_kept = keep(t.payment_details, payments_del)
-    tasks_kept = keep(t.tasks, tasks_del)
+    """Delete the seed rows and everything that depends on them.
+
+    Tables that no seed can reach are returned unchanged (the same
+    DataFrames), so a publisher need not rewrite them.
+    """
+    none = _empty(t.colleges.sparkSession)
+    reach_colleges = colleges is not None
+    reach_users = reach_colleges or users is not None
+    reach_tasks = reach_users or tasks is not None
+    reach_requests = reach_tasks or task_requests is not None
+
+    colleges_del = _lowest(colleges) if reach_colleges else none
+    users_del = (_lowest(*[p for p in (users, _reached(t.users, "college_id", colleges_del)
+                                        if reach_colleges else None) if p is not None])
+                 if reach_users else none)
+    task_parts = [tasks] if tasks is not None else []
+    if reach_colleges:
+        task_parts.append(_reached(t.tasks, "college_id", colleges_del))
+    if reach_users:
+        task_parts.append(_reached(t.tasks, "user_id", users_del))
+    tasks_del = _lowest(*task_parts) if reach_tasks else none
+    request_parts = [task_requests] if task_requests is not None else []
+    if reach_tasks:
+        request_parts.append(_reached(t.task_requests, "task_id", tasks_del))
+    if reach_users:
+        request_parts.append(_reached(t.task_requests, "task_worker_id", users_del))
+    requests_del = _lowest(*request_parts) if reach_requests else none
+    payment_parts = [_reached(t.payment_details, "task_request_id", requests_del)] if reach_requests else []
+    if reach_users:
+        payment_parts.append(_reached(t.payment_details, "task_owner_id", users_del))
+    payments_del = _lowest(*payment_parts) if payment_parts else none
+    tokens_del = _lowest(_reached(t.fcm_tokens, "user_id", users_del)) if reach_users else none
+
+    def keep(df: DataFrame, gone: DataFrame, reached: bool) -> DataFrame:
+        return df.join(gone.select("id"), "id", "left_anti") if reached else df
+
+    tasks_kept = keep(t.tasks, tasks_del, reach_tasks)
     new = Tables(
-        colleges=keep(t.colleges, colleges_del),
-        users=keep(t.users, users_del),
-        tasks=_null_removed_payments(tasks_kept, payments_del),
-        task_requests=keep(t.task_requests, requests_del),
-        payment_details=payments_kept,
-        fcm_tokens=keep(t.fcm_tokens, tokens_del),
+        colleges=keep(t.colleges, colleges_del, reach_colleges),
+        users=keep(t.users, users_del, reach_users),
+        tasks=_null_removed_payments(tasks_kept, payments_del) if reach_requests else tasks_kept,
+        task_requests=keep(t.task_requests, requests_del, reach_requests),
+        payment_details=keep(t.payment_details, payments_del, reach_requests),
+        fcm_tokens=keep(t.fcm_tokens, tokens_del, reach_users),
     )
     return new, Removed(colleges_del, users_del, tasks_del, requests_del, payments_del, tokens_del)
 

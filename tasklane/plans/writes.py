@@ -1,8 +1,9 @@
 """Write jobs: each applies one kind of command or body to the snapshot.
 
-Every job publishes the resulting tables as a new snapshot (under
+Every job publishes the tables it changed as a new snapshot (under
 ``target_root``, or the session's shared checkpoint folder) with the
 outcomes beside them, and returns the outcomes: one row per input row.
+Unchanged tables are not copied; the snapshot's manifest points to them.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from tasklane.session import publish_root
 from tasklane.sources.snapshot import Tables, read_input, read_tables, table_path, write_snapshot
 
 
-def _publish(spark: SparkSession, result: WriteResult, target_root: str | None) -> DataFrame:
-    """Write the new snapshot with the outcomes beside it, and return the outcomes as written.
+def _publish(spark: SparkSession, root: str, before: Tables, result: WriteResult,
+             target_root: str | None) -> DataFrame:
+    """Write the changed tables as a new snapshot with the outcomes beside them.
 
-    Without ``target_root`` the snapshot goes under the session's shared
-    checkpoint folder.
+    Unchanged tables are not copied; the snapshot's manifest points to them
+    under ``root``.  Without ``target_root`` the snapshot goes under the
+    session's shared checkpoint folder.  Returns the outcomes as written.
     """
     folder = write_snapshot(result.tables, target_root or publish_root(spark),
-                            extras={"outcomes": result.outcomes})
+                            extras={"outcomes": result.outcomes}, base=before, base_root=root)
     return spark.read.parquet(table_path(folder, "outcomes"))
 
 
@@ -40,7 +43,8 @@ def _bodies(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
 
 def _command_job(action: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
     def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        return _publish(spark, op(read_tables(spark, root), _commands(spark, root, action)), target_root)
+        t = read_tables(spark, root)
+        return _publish(spark, root, t, op(t, _commands(spark, root, action)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
@@ -48,7 +52,8 @@ def _command_job(action: str, op: Callable[[Tables, DataFrame], WriteResult], do
 
 def _body_job(endpoint: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
     def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        return _publish(spark, op(read_tables(spark, root), _bodies(spark, root, endpoint)), target_root)
+        t = read_tables(spark, root)
+        return _publish(spark, root, t, op(t, _bodies(spark, root, endpoint)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
@@ -89,4 +94,4 @@ def post_tasks(spark: SparkSession, root: str, target_root: str | None = None) -
     forms = read_input(spark, root, "task_forms")
     parsed = ingest.parse_task_forms(forms)
     manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), forms, t.users)
-    return _publish(spark, entities.post_tasks(t, parsed, manifest), target_root)
+    return _publish(spark, root, t, entities.post_tasks(t, parsed, manifest), target_root)

@@ -7,6 +7,7 @@ either a whole snapshot or none of it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, fields, replace
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from tasklane import schemas
 
 MARKER = "_SNAPSHOT_COMPLETE"
+MANIFEST = "_tables.json"
 
 
 class SchemaMismatch(ValueError):
@@ -83,13 +85,17 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = None,
-                   extras: dict[str, DataFrame] | None = None) -> str:
-    """Write all six tables to a fresh snapshot folder and mark it complete.
-
-    ``extras`` are further tables written into the same folder (such as the
-    outcomes of the commands that produced the snapshot).  Returns the
-    snapshot folder.  The folder name is new for every call, so an earlier
-    snapshot is never overwritten; the marker goes last.
+                   extras: dict[str, DataFrame] | None = None, base: Tables | None = None,
+                   base_root: str | None = None) -> str:
+    """Write a new snapshot folder and mark it complete.
+
+    With ``base`` and ``base_root``, tables that are the very same
+    DataFrames as in ``base`` are not copied: the snapshot's manifest points
+    to where ``base_root`` keeps them.  Only changed tables are written.
+    ``extras`` are further tables written into the folder (such as the
+    outcomes of the commands that produced it).  Returns the folder.  Its
+    name is new for every call, so no snapshot is ever overwritten; the
+    manifest and the completion marker go last.
     """
     spark = tables.colleges.sparkSession
     snapshot_id = snapshot_id or uuid.uuid4().hex
@@ -97,12 +103,36 @@ def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = N
     fs, marker = _fs_path(spark, f"{folder}/{MARKER}")
     if fs.exists(marker):
         raise FileExistsError(f"snapshot {folder} is already complete")
-    for name, df in [*tables.items(), *(extras or {}).items()]:
+    locations = {}
+    for name, df in tables.items():
+        if base is not None and base_root is not None and df is getattr(base, name):
+            locations[name] = resolve_table(spark, base_root, name)
+        else:
+            df.write.mode("overwrite").parquet(table_path(folder, name))
+            locations[name] = table_path(folder, name)
+    for name, df in (extras or {}).items():
         df.write.mode("overwrite").parquet(table_path(folder, name))
+    _, manifest = _fs_path(spark, f"{folder}/{MANIFEST}")
+    out = fs.create(manifest, True)
+    out.write(bytearray(json.dumps(locations, indent=1).encode()))
+    out.close()
     fs.create(marker, False).close()
     return folder
 
 
+def resolve_table(spark: SparkSession, root: str, name: str) -> str:
+    """Where a snapshot (or plain export folder) keeps table ``name``."""
+    fs, manifest = _fs_path(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if fs.exists(manifest):
+        stream = fs.open(manifest)
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)[name]
+    return table_path(root, name)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     fs, marker = _fs_path(spark, f"{folder.rstrip('/')}/{MARKER}")
     return bool(fs.exists(marker))
@@ -112,7 +142,8 @@ def read_snapshot(spark: SparkSession, folder: str) -> Tables:
     """Read a snapshot folder written by :func:`write_snapshot`."""
     if not is_complete(spark, folder):
         raise FileNotFoundError(f"{folder} is not a complete snapshot")
-    return read_tables(spark, folder)
+    return Tables(**{n: read_table(spark, resolve_table(spark, folder, n), n)
+                     for n in schemas.ENTITY_SCHEMAS})
 
 
 def load_snapshot(spark: SparkSession, export_root: str, target_root: str | None = None) -> DataFrame:

@@ -100,3 +100,21 @@ def test_validation_messages_in_rule_order(spark):
         ("tasks", 3, "price"): "is required",
         ("tasks", 3, "expiry"): "is required",
     }
+
+
+def test_snapshot_round_trip_and_partial_publish(spark, scratch_dir):
+    from tasklane.sources.snapshot import read_snapshot, write_snapshot
+
+    root = data_root("odd")
+    t = read_tables(spark, root)
+    changed = t.replace(fcm_tokens=t.fcm_tokens.where("user_id % 2 = 0"))
+    folder = write_snapshot(changed, scratch_dir, base=t, base_root=root)
+    back = read_snapshot(spark, folder)
+    import os
+
+    assert not os.path.exists(os.path.join(folder, "users.parquet"))
+    assert os.path.exists(os.path.join(folder, "fcm_tokens.parquet"))
+    for name, df in changed.items():
+        other = getattr(back, name)
+        assert other.columns == df.columns
+        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0
