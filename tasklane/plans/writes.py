@@ -95,3 +95,21 @@ def post_tasks(spark: SparkSession, root: str, target_root: str | None = None) -
     parsed = ingest.parse_task_forms(forms)
     manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), forms, t.users)
     return _publish(spark, root, t, entities.post_tasks(t, parsed, manifest), target_root)
+
+
+def apply_action_log(spark: SparkSession, root: str, target_root: str | None = None,
+                     batch_key=None) -> DataFrame:
+    """Apply the whole action log and publish the next snapshot.
+
+    By default the log is one batch; pass ``batch_key`` (a column, such as
+    the UTC day of ``ts``) to apply it in consecutive batches.
+    """
+    from tasklane.operators.action_log import apply_action_log as apply_log
+
+    import uuid
+
+    t = read_tables(spark, root)
+    work = f"{publish_root(spark)}/action_log-{uuid.uuid4().hex}"
+    key = batch_key if batch_key is not None else F.lit("log")
+    result = apply_log(t, read_input(spark, root, "action_log"), work, batch_key=key)
+    return _publish(spark, root, t, result, target_root)
