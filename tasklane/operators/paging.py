@@ -75,9 +75,7 @@ def with_total(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if by:
         totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records"))
         return df.join(totals, list(by), "inner")
-    total = df.agg(F.count(F.lit(1)).alias("total_records"))
-    # One row, so broadcasting it is always safe.
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn("total_records", df.agg(F.count(F.lit(1))).scalar())
 
 
 def paginate(df: DataFrame, page: Page, order: Sequence[Column],
@@ -99,14 +97,13 @@ def paginate(df: DataFrame, page: Page, order: Sequence[Column],
         # At most page * page_size rows reach this window.
         ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
         ranked = ranked.where(F.col("position") > page.offset)
-        total = df.agg(F.count(F.lit(1)).alias("total_records"))
-        out = ranked.crossJoin(F.broadcast(total))
+        out = ranked.withColumn("total_records", df.agg(F.count(F.lit(1))).scalar())
     return out.withColumn("last_page", last_page(F.col("total_records"), size))
 
 
 def page_metadata(df: DataFrame, page: Page, by: Sequence[str] = ()) -> DataFrame:
     """Paging metadata of a listing; a listing with no rows has none."""
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records"))
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records")).where("total_records > 0")
     return counts.select(
         *by,
         F.lit(page.page).cast("int").alias("current_page"),
