@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.operators import ingest, views
+from tasklane.schemas import CATEGORIES
 from tasklane.sources.snapshot import read_input, read_tables
 
 
@@ -41,3 +42,51 @@ def attachment_manifest(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     return ingest.attachment_manifest(read_input(spark, root, "uploads"),
                                       read_input(spark, root, "task_forms"), t.users)
+
+
+_CATEGORY_LIST = ", ".join("'" + c + "'" for c in CATEGORIES)
+
+
+def _field(name: str) -> str:
+    return f"coalesce(list_filter(fields, lambda x: x.name = '{name}')[1].value, '')"
+
+
+PARSE_TASK_FORMS_SQL = f"""
+WITH raw AS (
+    SELECT form_id, {_field('title')} AS title, {_field('description')} AS description,
+           {_field('category')} AS category, {_field('price')} AS price_text,
+           {_field('status')} AS status, {_field('expiry')} AS expiry_text
+    FROM task_forms),
+typed AS (
+    SELECT form_id, title, description, category,
+           CASE WHEN price_text = '' THEN CAST(0 AS BIGINT)
+                WHEN regexp_full_match(price_text, '[+-]?[0-9]+') THEN TRY_CAST(price_text AS BIGINT) END AS price,
+           status,
+           CASE WHEN regexp_full_match(expiry_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+                THEN TRY_CAST(replace(expiry_text, 'T', ' ') AS TIMESTAMP) END AS expiry
+    FROM raw),
+checked AS (
+    SELECT *, list_sort(list_filter([
+        CASE WHEN title = '' OR length(title) > 255 THEN 'title' END,
+        CASE WHEN category = '' OR length(category) > 255 OR category NOT IN ({_CATEGORY_LIST})
+             THEN 'category' END,
+        CASE WHEN status = '' OR length(status) > 32 THEN 'status' END,
+        CASE WHEN price IS NULL OR price = 0 THEN 'price' END,
+        CASE WHEN expiry IS NULL THEN 'expiry' END], lambda x: x IS NOT NULL)) AS errors
+    FROM typed)
+SELECT form_id, title, description, category, price, status, expiry, errors, len(errors) = 0 AS valid
+FROM checked
+"""
+
+ATTACHMENT_MANIFEST_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM uploads),
+p AS (SELECT f.form_id, f.actor_id AS user_id, us.college_id
+      FROM task_forms f JOIN users us ON us.id = f.actor_id),
+x AS (SELECT u.form_id, u.key, u.pos, u.filename,
+             '/public/' || u.key || '/' || CAST(p.user_id AS VARCHAR) || '_' || CAST(p.college_id AS VARCHAR)
+             || '_' || substr(sha256(CAST(u.form_id AS VARCHAR) || '/' || u.key || '/' || CAST(u.pos AS VARCHAR)), 1, 8)
+             || regexp_extract(u.filename, '(\.[^./]*)$', 1) AS path
+      FROM u JOIN p ON p.form_id = u.form_id)
+SELECT form_id, key, list(path ORDER BY pos, filename, path) AS paths, CAST(count(*) AS INTEGER) AS n_files
+FROM x GROUP BY form_id, key
+"""

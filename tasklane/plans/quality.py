@@ -154,3 +154,46 @@ p AS (
       SELECT 1 FROM a WHERE a.task_id = t.id AND (t.worker_id IS NULL OR a.task_worker_id <> t.worker_id)))
 SELECT id, problem FROM p
 """
+
+
+_CHECK_NAMES = ", ".join(f"('{n}')" for n in (
+    [f"valid:{t}.{f}" for t, f in quality.VALIDATED_FIELDS]
+    + [f"unique:{r}" for r in (
+        "colleges.id", "users.id", "tasks.id", "task_requests.id", "payment_details.id", "fcm_tokens.id",
+        "colleges.name", "colleges.domain", "users.email", "users.mobile",
+        "task_requests.task_id,task_worker_id", "payment_details.task_request_id")]
+    + [f"ref:{r}" for r in (
+        "users.college_id", "tasks.user_id", "tasks.college_id", "task_requests.task_id",
+        "task_requests.task_worker_id", "payment_details.task_request_id", "payment_details.task_owner_id",
+        "tasks.payment_id", "fcm_tokens.user_id")]))
+
+INTEGRITY_AUDIT_SQL = f"""
+WITH names("check") AS (VALUES {_CHECK_NAMES}),
+v AS (SELECT 'valid:' || table_name || '.' || field AS "check", count(*) AS n
+      FROM ({VALIDATE_ROWS_SQL}) GROUP BY 1),
+u AS (SELECT 'unique:' || rule AS "check", sum(n_rows) AS n FROM ({UNIQUE_VIOLATIONS_SQL}) GROUP BY 1),
+r AS (SELECT 'ref:' || ref AS "check", count(*) AS n FROM ({ORPHAN_ROWS_SQL}) GROUP BY 1),
+a AS (SELECT * FROM v UNION ALL SELECT * FROM u UNION ALL SELECT * FROM r)
+SELECT n."check", CAST(coalesce(a.n, 0) AS BIGINT) AS failures FROM names n LEFT JOIN a USING ("check")
+"""
+
+REPAIR_SNAPSHOT_SQL = """
+WITH uk AS (SELECT * FROM users WHERE college_id IN (SELECT id FROM colleges)),
+tk AS (SELECT * FROM tasks WHERE user_id IN (SELECT id FROM uk) AND college_id IN (SELECT id FROM colleges)),
+rk AS (SELECT * FROM task_requests WHERE task_id IN (SELECT id FROM tk) AND task_worker_id IN (SELECT id FROM uk)),
+pk AS (SELECT * FROM payment_details
+       WHERE task_request_id IN (SELECT id FROM rk) AND task_owner_id IN (SELECT id FROM uk)),
+fk AS (SELECT * FROM fcm_tokens WHERE user_id IN (SELECT id FROM uk)),
+counts AS (
+    SELECT 'colleges' AS table_name, (SELECT count(*) FROM colleges) AS b, (SELECT count(*) FROM colleges) AS a,
+           0 AS nulled
+    UNION ALL SELECT 'users', (SELECT count(*) FROM users), (SELECT count(*) FROM uk), 0
+    UNION ALL SELECT 'tasks', (SELECT count(*) FROM tasks), (SELECT count(*) FROM tk),
+           (SELECT count(*) FROM tk WHERE payment_id IS NOT NULL AND payment_id NOT IN (SELECT id FROM pk))
+    UNION ALL SELECT 'task_requests', (SELECT count(*) FROM task_requests), (SELECT count(*) FROM rk), 0
+    UNION ALL SELECT 'payment_details', (SELECT count(*) FROM payment_details), (SELECT count(*) FROM pk), 0
+    UNION ALL SELECT 'fcm_tokens', (SELECT count(*) FROM fcm_tokens), (SELECT count(*) FROM fk), 0)
+SELECT table_name, CAST(b AS BIGINT) AS rows_before, CAST(b - a AS BIGINT) AS rows_removed,
+       CAST(a AS BIGINT) AS rows_after, CAST(nulled AS BIGINT) AS nulled
+FROM counts
+"""

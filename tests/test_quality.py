@@ -118,3 +118,12 @@ def test_snapshot_round_trip_and_partial_publish(spark, scratch_dir):
         other = getattr(back, name)
         assert other.columns == df.columns
         assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(jobs.integrity_audit, jobs.INTEGRITY_AUDIT_SQL),
+                                     (jobs.repair_snapshot, jobs.REPAIR_SNAPSHOT_SQL)],
+                         ids=["integrity_audit", "repair_snapshot"])
+def test_summaries_match_sql(spark, job, sql, scale):
+    root = data_root(scale)
+    assert_same_rows(job(spark, root), sql, root)
