@@ -92,41 +92,45 @@ def validate_rows(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------- uniqueness
 
-def unique_rules(t: Tables) -> list[tuple[str, DataFrame]]:
-    """Each uniqueness rule as (name, DataFrame of id and value-as-text)."""
-    rules = [(f"{name}.id", df.select("id", F.col("id").cast("string").alias("value")))
-             for name, df in t.items()]
+def unique_rules(t: Tables) -> list[tuple[str, DataFrame, Column]]:
+    """Each uniqueness rule as (name, table, value as text); NULL values never clash."""
+    rules = [(f"{name}.id", df, F.col("id").cast("string")) for name, df in t.items()]
+    pair = F.when(F.col("task_id").isNotNull() & F.col("task_worker_id").isNotNull(),
+                  F.concat_ws(",", F.col("task_id").cast("string"), F.col("task_worker_id").cast("string")))
     rules += [
-        ("colleges.name", t.colleges.select("id", F.col("name").alias("value"))),
-        ("colleges.domain", t.colleges.select("id", F.col("domain").alias("value"))),
-        ("users.email", t.users.select("id", F.col("email").alias("value"))),
-        ("users.mobile", t.users.select("id", F.col("mobile").alias("value"))),
-        ("task_requests.task_id,task_worker_id", t.task_requests.select(
-            "id", F.concat_ws(",", F.col("task_id").cast("string"),
-                              F.col("task_worker_id").cast("string")).alias("value"))
-         .where(F.col("task_id").isNotNull() & F.col("task_worker_id").isNotNull())),
-        ("payment_details.task_request_id", t.payment_details.select(
-            "id", F.col("task_request_id").cast("string").alias("value"))),
+        ("colleges.name", t.colleges, F.col("name")),
+        ("colleges.domain", t.colleges, F.col("domain")),
+        ("users.email", t.users, F.col("email")),
+        ("users.mobile", t.users, F.col("mobile")),
+        ("task_requests.task_id,task_worker_id", t.task_requests, pair),
+        ("payment_details.task_request_id", t.payment_details, F.col("task_request_id").cast("string")),
     ]
     return rules
 
 
+def rule_values(t: Tables) -> DataFrame:
+    """(rule, value, id) for every rule, one scan per table."""
+    parts = []
+    for name, df in t.items():
+        mine = [(rule, value) for rule, table, value in unique_rules(t) if table is df]
+        items = F.array(*[F.struct(F.lit(rule).alias("rule"), value.alias("value")) for rule, value in mine])
+        parts.append(df.select("id", F.explode(items).alias("r"))
+                     .select("r.rule", "r.value", "id").where(F.col("value").isNotNull()))
+    return _union_all(parts)
+
+
 def unique_violations(t: Tables) -> DataFrame:
     """Values held by more than one row, per rule, with the sorted ids holding them.
 
-    Repeated values are first found with a counting aggregation, which
+    All rules are counted in one aggregation over (rule, value), which
     combines on the map side; only rows holding a repeated value are then
     gathered into id lists.
     """
-    out = []
-    for rule, df in unique_rules(t):
-        df = df.where(F.col("value").isNotNull())
-        repeated = df.groupBy("value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
-        ids = (df.join(repeated.select("value"), "value", "left_semi")
-               .groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-        out.append(repeated.join(ids, "value").select(
-            F.lit(rule).alias("rule"), "value", "n_rows", "ids"))
-    return _union_all(out)
+    values = rule_values(t)
+    repeated = values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    ids = (values.join(repeated.select("rule", "value"), ["rule", "value"], "left_semi")
+           .groupBy("rule", "value").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    return repeated.join(ids, ["rule", "value"]).select("rule", "value", "n_rows", "ids")
 
 
 # ------------------------------------------------------------- references
@@ -167,7 +171,7 @@ def integrity_audit(t: Tables) -> DataFrame:
     """Failure counts of every validation, uniqueness and reference check."""
     spark = t.colleges.sparkSession
     names = ([f"valid:{tbl}.{fld}" for tbl, fld in VALIDATED_FIELDS]
-             + [f"unique:{rule}" for rule, _ in unique_rules(t)]
+             + [f"unique:{rule}" for rule, _, _ in unique_rules(t)]
              + [f"ref:{ref}" for ref, *_ in references(t)])
     checks = spark.createDataFrame([(n,) for n in names], "check string")
     valid = validate_rows(t).groupBy(
