@@ -10,7 +10,9 @@ along several paths is attributed to the lowest ``by``.
 
 Every step is a join of a table with the (id, by) rows of its deleted
 parents followed by a ``min(by)`` per id, so a parent with many children
-costs one partial aggregation, not a fan-out.
+costs one partial aggregation, not a fan-out.  Each set of deleted ids is
+checkpointed: it is small next to its table, and every later step and every
+rewritten table reads it, so the joins that found it run once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.operators.quality import null_missing_payments
+from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
 
@@ -48,7 +51,9 @@ def _reached(table: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 
 def _lowest(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts).groupBy("id").agg(F.min("by").alias("by"))
+    """(id, lowest by) over all paths; stored once, since every later step reads it."""
+    merged = reduce(lambda a, b: a.unionByName(b), parts).groupBy("id").agg(F.min("by").alias("by"))
+    return cut_lineage(merged)
 
 
 def cascade_delete(t: Tables, colleges: DataFrame | None = None, users: DataFrame | None = None,

@@ -125,6 +125,7 @@ def insert_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
     b = flag_batch_clash(b, ["name", "domain"], accepted, "body_id", "_batch")
     outcome = F.coalesce(F.col("_early"), F.when(F.col("_batch"), F.lit("duplicate")).otherwise(F.lit("applied")))
     b = b.withColumn("outcome", outcome)
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.colleges, F.col("body_id"))))
     added = b.where(applied).select("id", "name", "domain", F.lit(1).alias("version"))
@@ -159,6 +160,7 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
         F.when(F.col("_dup"), F.lit("duplicate")),
         F.lit("applied"))
     b = b.withColumn("outcome", outcome)
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     changes = b.where(applied).select(F.col("target_id").alias("id"), F.col("_n").alias("_pn"),
                                       F.col("_d").alias("_pd"))
@@ -196,6 +198,7 @@ def register_users(t: Tables, bodies: DataFrame) -> WriteResult:
                .when(F.col("_stored") | F.col("_batch"), F.lit("duplicate"))
                .when(~F.col("_college"), F.lit("missing_parent")).otherwise(F.lit("applied")))
     b = b.withColumn("outcome", outcome)
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.users, F.col("body_id"))))
     added = b.where(applied).select(
@@ -237,6 +240,7 @@ def patch_users(t: Tables, bodies: DataFrame) -> WriteResult:
         F.when(~F.col("_college"), F.lit("missing_parent")),
         F.lit("applied"))
     b = b.withColumn("outcome", outcome)
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     changes = b.where(applied).select(F.col("actor_id").alias("id"), F.lit(True).alias("_hit"),
                                       *[F.col(f"_new_{c}").alias(f"_p_{c}") for c in USER_PATCH_FIELDS])
@@ -261,6 +265,7 @@ def add_device_tokens(t: Tables, bodies: DataFrame) -> WriteResult:
     outcome = (F.when(bad, F.lit("invalid")).when(~F.col("_user"), F.lit("missing_parent"))
                .otherwise(F.lit("applied")))
     b = b.withColumn("outcome", outcome)
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.fcm_tokens, F.col("body_id"))))
     added = b.where(applied).select("id", "user_id", "token", F.col("ts").alias("created_at"))
@@ -280,6 +285,7 @@ def remove_device_tokens(t: Tables, bodies: DataFrame) -> WriteResult:
     b = flag_first(b, F.col("_early").isNull(), ["user_id", "token"], "body_id", "_win")
     b = b.withColumn("outcome", F.coalesce(
         F.col("_early"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("noop"))))
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     gone = b.where(applied).select("user_id", "token")
     tokens = t.fcm_tokens.join(gone, ["user_id", "token"], "left_anti")
@@ -314,6 +320,7 @@ def record_orders(t: Tables, bodies: DataFrame) -> WriteResult:
     b = flag_first(b, F.col("_early").isNull(), ["task_request_id"], "body_id", "_win")
     b = b.withColumn("outcome", F.coalesce(
         F.col("_early"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("duplicate"))))
+    b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.payment_details, F.col("body_id"))))
     added = b.where(applied).select(
@@ -341,6 +348,7 @@ def post_tasks(t: Tables, parsed_forms: DataFrame, manifest: DataFrame) -> Write
     outcome = (F.when(F.col("_actor").isNull(), F.lit("unauthorized"))
                .when(~F.col("valid"), F.lit("invalid")).otherwise(F.lit("applied")))
     f = f.withColumn("outcome", outcome)
+    f = cut_lineage(f)
     applied = F.col("outcome") == "applied"
     empty = F.array().cast("array<string>")
     cols = {

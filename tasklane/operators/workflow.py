@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tasklane.operators.cascade import cascade_delete, count_by
 from tasklane.operators.commands import WriteResult, conform, flag_first, flag_known, next_ids
+from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
 
@@ -55,6 +56,7 @@ def submit_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     c = flag_first(c, F.col("_before").isNull(), ["task_id", "worker_id"], "seq", "_win")
     outcome = F.coalesce(F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("noop")))
     c = c.withColumn("outcome", outcome)
+    c = cut_lineage(c)
     c = c.withColumn("id", F.when(F.col("outcome") == "applied", next_ids(t.task_requests, F.col("seq"))))
     added = c.where(F.col("outcome") == "applied").select(
         "id", "task_id", F.col("worker_id").alias("task_worker_id"), F.lit("pending").alias("status"),
@@ -76,6 +78,7 @@ def withdraw_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     c = flag_first(c, F.col("_before").isNull(), ["task_id", "worker_id"], "seq", "_win")
     c = c.withColumn("outcome", F.coalesce(
         F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("noop"))))
+    c = cut_lineage(c)
     applied = c.where(F.col("outcome") == "applied")
     gone = (t.task_requests.where(F.col("status") == "pending")
             .join(applied.select("task_id", F.col("worker_id").alias("task_worker_id"), "seq"),
@@ -100,6 +103,7 @@ def reject_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     c = flag_first(c, F.col("_before").isNull(), ["task_id", "worker_id"], "seq", "_win")
     c = c.withColumn("outcome", F.coalesce(
         F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("noop"))))
+    c = cut_lineage(c)
     applied = c.where(F.col("outcome") == "applied").select(
         "task_id", F.col("worker_id").alias("task_worker_id"), F.lit(True).alias("_rejected"))
     r = t.task_requests.join(applied, ["task_id", "task_worker_id"], "left")
@@ -132,6 +136,7 @@ def approve_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     c = flag_first(c, F.col("_before").isNull(), ["task_id"], "seq", "_win")
     c = c.withColumn("outcome", F.coalesce(
         F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("edit_conflict"))))
+    c = cut_lineage(c)
     winners = c.where(F.col("outcome") == "applied").select(
         "task_id", "worker_id", "seq", "ts", F.col("_task_version").alias("_old_version"))
 
@@ -180,6 +185,7 @@ def delete_tasks(t: Tables, cmds: DataFrame) -> WriteResult:
                .when(F.col("actor_id") != F.col("_owner"), F.lit("unauthorized"))
                .otherwise(F.lit("applied")))
     c = c.withColumn("outcome", outcome)
+    c = cut_lineage(c)
     seeds = c.where(F.col("outcome") == "applied").select(F.col("task_id").alias("id"),
                                                           F.col("seq").alias("by"))
     tables, removed = cascade_delete(t, tasks=seeds)
@@ -195,6 +201,7 @@ def delete_users(t: Tables, cmds: DataFrame) -> WriteResult:
     c = _with_actor(t, cmds)
     c = flag_first(c, F.col("_actor"), ["actor_id"], "seq", "_win")
     c = c.withColumn("outcome", F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("unauthorized")))
+    c = cut_lineage(c)
     seeds = c.where(F.col("_win")).select(F.col("actor_id").alias("id"), F.col("seq").alias("by"))
     tables, removed = cascade_delete(t, users=seeds)
     out = (c.join(count_by(removed.tasks, "_tasks").withColumnRenamed("by", "seq"), "seq", "left")
@@ -213,6 +220,7 @@ def delete_colleges(t: Tables, cmds: DataFrame) -> WriteResult:
     outcome = (F.when(~F.col("_actor"), F.lit("unauthorized"))
                .when(F.col("_win"), F.lit("applied")).otherwise(F.lit("not_found")))
     c = c.withColumn("outcome", outcome)
+    c = cut_lineage(c)
     seeds = c.where(F.col("outcome") == "applied").select(F.col("college_id").alias("id"),
                                                           F.col("seq").alias("by"))
     tables, removed = cascade_delete(t, colleges=seeds)
