@@ -4,8 +4,10 @@ A command table has one row per command with a unique order column (``seq``
 or ``body_id``).  Each job labels every command with one ``outcome`` and
 derives the new tables from the applied ones.  When applied commands would
 compete for the same row, the lowest order value wins; that winner is found
-with a ``min`` aggregation per key joined back on (key, order), which has no
-hot key even when one task or user draws most commands.
+with a ``min`` aggregation per key (combined on the map side) joined back on
+the key.  The joined side has one row per key, so the join never fans out,
+and adaptive execution splits the partition of a key that draws most
+commands.
 """
 
 from __future__ import annotations

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with skew
-# splitting, and partition coalescing after shuffles.
+# splitting, and partition coalescing after shuffles; no web UI is served.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
