@@ -113,3 +113,36 @@ def apply_action_log(spark: SparkSession, root: str, target_root: str | None = N
     key = batch_key if batch_key is not None else F.lit("log")
     result = apply_log(t, read_input(spark, root, "action_log"), work, batch_key=key)
     return _publish(spark, root, t, result, target_root)
+
+
+def _post_tasks_sql() -> str:
+    from tasklane.plans.ingest import ATTACHMENT_MANIFEST_SQL, PARSE_TASK_FORMS_SQL
+
+    applied = "o.outcome = 'applied'"
+    return f"""
+WITH parsed AS ({PARSE_TASK_FORMS_SQL}),
+man AS ({ATTACHMENT_MANIFEST_SQL}),
+f AS (SELECT p.*, tf.actor_id, tf.ts, u.college_id AS actor_college, u.id IS NOT NULL AS known
+      FROM parsed p JOIN task_forms tf ON tf.form_id = p.form_id LEFT JOIN users u ON u.id = tf.actor_id),
+o AS (SELECT f.*, CASE WHEN NOT known THEN 'unauthorized' WHEN NOT valid THEN 'invalid'
+                       ELSE 'applied' END AS outcome FROM f)
+SELECT o.form_id, o.outcome,
+       CASE WHEN {applied} THEN (SELECT max(id) FROM tasks) + o.form_id END AS id,
+       CASE WHEN {applied} THEN o.actor_id END AS user_id,
+       CASE WHEN {applied} THEN o.actor_college END AS college_id,
+       CASE WHEN {applied} THEN o.title END AS title,
+       CASE WHEN {applied} THEN o.description END AS description,
+       CASE WHEN {applied} THEN o.category END AS category,
+       CASE WHEN {applied} THEN o.price END AS price,
+       CASE WHEN {applied} THEN o.status END AS status,
+       CASE WHEN {applied} THEN o.expiry END AS expiry,
+       CASE WHEN {applied} THEN coalesce(mi.paths, CAST([] AS VARCHAR[])) END AS images,
+       CASE WHEN {applied} THEN coalesce(mf.paths, CAST([] AS VARCHAR[])) END AS files,
+       CASE WHEN {applied} THEN o.ts END AS created_at
+FROM o
+LEFT JOIN man mi ON mi.form_id = o.form_id AND mi.key = 'images'
+LEFT JOIN man mf ON mf.form_id = o.form_id AND mf.key = 'files'
+"""
+
+
+POST_TASKS_SQL = _post_tasks_sql()

@@ -425,3 +425,13 @@ def test_patches(spark, scale):
         want[b["body_id"]] = o
     result = entities.patch_users(t, bodies(spark, root, "user_patch"))
     assert outcome_map(result.outcomes, "body_id") == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_post_tasks_matches_sql(spark, scale, scratch_dir):
+    from tasklane.plans import writes
+
+    from conftest import assert_same_rows
+
+    root = data_root(scale)
+    assert_same_rows(writes.post_tasks(spark, root, scratch_dir), writes.POST_TASKS_SQL, root)
