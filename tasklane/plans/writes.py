@@ -146,3 +146,98 @@ LEFT JOIN man mf ON mf.form_id = o.form_id AND mf.key = 'files'
 
 
 POST_TASKS_SQL = _post_tasks_sql()
+
+
+_KNOWN_ACTOR = "(c.actor_id IS NOT NULL AND c.actor_id IN (SELECT id FROM users))"
+_PENDING = """(SELECT task_id, task_worker_id AS worker_id, min(id) AS rid, arg_min(version, id) AS rv
+               FROM task_requests WHERE status = 'pending' GROUP BY 1, 2)"""
+
+SUBMIT_REQUESTS_SQL = f"""
+WITH c AS (SELECT * FROM action_log WHERE action = 'submit'),
+l AS (SELECT c.seq, c.task_id, c.worker_id,
+             CASE WHEN NOT {_KNOWN_ACTOR} THEN 'unauthorized'
+                  WHEN c.task_id IS NULL OR c.worker_id IS NULL THEN 'invalid'
+                  WHEN c.task_id NOT IN (SELECT id FROM tasks) OR c.worker_id NOT IN (SELECT id FROM users)
+                    THEN 'missing_parent'
+                  WHEN c.task_id IN (SELECT task_id FROM task_requests WHERE status = 'approved')
+                    THEN 'already_assigned'
+                  WHEN EXISTS (SELECT 1 FROM task_requests r
+                               WHERE r.task_id = c.task_id AND r.task_worker_id = c.worker_id) THEN 'noop'
+             END AS early
+      FROM c),
+w AS (SELECT *, min(CASE WHEN early IS NULL THEN seq END) OVER (PARTITION BY task_id, worker_id) AS first_seq
+      FROM l)
+SELECT seq, coalesce(early, CASE WHEN seq = first_seq THEN 'applied' ELSE 'noop' END) AS outcome,
+       CASE WHEN early IS NULL AND seq = first_seq THEN (SELECT max(id) FROM task_requests) + seq END AS id,
+       task_id, worker_id
+FROM w
+"""
+
+WITHDRAW_REQUESTS_SQL = f"""
+WITH c AS (SELECT * FROM action_log WHERE action = 'withdraw'),
+l AS (SELECT c.seq, c.task_id, c.worker_id, p.rid,
+             CASE WHEN NOT {_KNOWN_ACTOR} OR c.actor_id IS DISTINCT FROM c.worker_id THEN 'unauthorized'
+                  WHEN p.rid IS NULL THEN 'noop' END AS early
+      FROM c LEFT JOIN {_PENDING} p ON p.task_id = c.task_id AND p.worker_id = c.worker_id),
+w AS (SELECT *, min(CASE WHEN early IS NULL THEN seq END) OVER (PARTITION BY task_id, worker_id) AS first_seq
+      FROM l)
+SELECT seq, coalesce(early, CASE WHEN seq = first_seq THEN 'applied' ELSE 'noop' END) AS outcome,
+       CASE WHEN early IS NULL AND seq = first_seq THEN rid END AS request_id
+FROM w
+"""
+
+REJECT_REQUESTS_SQL = f"""
+WITH c AS (SELECT * FROM action_log WHERE action = 'reject'),
+l AS (SELECT c.seq, c.task_id, c.worker_id, p.rid, p.rv,
+             CASE WHEN NOT {_KNOWN_ACTOR} THEN 'unauthorized'
+                  WHEN t.id IS NULL THEN 'not_found'
+                  WHEN c.actor_id <> t.user_id THEN 'unauthorized'
+                  WHEN p.rid IS NULL THEN 'noop' END AS early
+      FROM c LEFT JOIN tasks t ON t.id = c.task_id
+      LEFT JOIN {_PENDING} p ON p.task_id = c.task_id AND p.worker_id = c.worker_id),
+w AS (SELECT *, min(CASE WHEN early IS NULL THEN seq END) OVER (PARTITION BY task_id, worker_id) AS first_seq
+      FROM l),
+o AS (SELECT *, coalesce(early, CASE WHEN seq = first_seq THEN 'applied' ELSE 'noop' END) AS outcome FROM w)
+SELECT seq, outcome, CASE WHEN outcome = 'applied' THEN rid END AS request_id,
+       CASE WHEN outcome = 'applied' THEN CAST(rv + 1 AS INTEGER) END AS version
+FROM o
+"""
+
+APPROVE_REQUESTS_SQL = f"""
+WITH c AS (SELECT * FROM action_log WHERE action = 'approve'),
+l AS (SELECT c.seq, c.task_id, c.worker_id, t.version AS tv,
+             CASE WHEN NOT {_KNOWN_ACTOR} THEN 'unauthorized'
+                  WHEN t.id IS NULL THEN 'not_found'
+                  WHEN c.actor_id <> t.user_id THEN 'unauthorized'
+                  WHEN p.rid IS NULL THEN 'not_found'
+                  WHEN c.expected_version IS NOT NULL AND c.expected_version <> t.version THEN 'edit_conflict'
+             END AS early
+      FROM c LEFT JOIN tasks t ON t.id = c.task_id
+      LEFT JOIN {_PENDING} p ON p.task_id = c.task_id AND p.worker_id = c.worker_id),
+w AS (SELECT *, min(CASE WHEN early IS NULL THEN seq END) OVER (PARTITION BY task_id) AS first_seq FROM l),
+o AS (SELECT *, coalesce(early, CASE WHEN seq = first_seq THEN 'applied' ELSE 'edit_conflict' END) AS outcome
+      FROM w)
+SELECT seq, outcome, task_id, worker_id,
+       CASE WHEN outcome = 'applied' THEN CAST(tv + 1 AS INTEGER) END AS task_version,
+       CASE WHEN outcome = 'applied' THEN CAST((
+           SELECT count(*) FROM task_requests r
+           WHERE r.task_id = o.task_id AND r.status <> 'approved' AND r.task_worker_id <> o.worker_id)
+           AS INTEGER) END AS requests_deleted
+FROM o
+"""
+
+DELETE_TASKS_SQL = """
+WITH c AS (SELECT * FROM action_log WHERE action = 'delete_task'),
+l AS (SELECT c.seq, c.task_id, c.actor_id, t.user_id AS owner, u.id IS NOT NULL AS known
+      FROM c LEFT JOIN tasks t ON t.id = c.task_id LEFT JOIN users u ON u.id = c.actor_id),
+w AS (SELECT *, min(CASE WHEN known AND owner IS NOT NULL AND actor_id = owner THEN seq END)
+                OVER (PARTITION BY task_id) AS first_seq FROM l),
+o AS (SELECT *, CASE WHEN NOT known THEN 'unauthorized' WHEN owner IS NULL THEN 'not_found'
+                     WHEN seq > first_seq THEN 'not_found' WHEN actor_id <> owner THEN 'unauthorized'
+                     ELSE 'applied' END AS outcome FROM w)
+SELECT seq, task_id, outcome,
+       CAST(CASE WHEN outcome = 'applied'
+                 THEN (SELECT count(*) FROM task_requests r WHERE r.task_id = o.task_id) ELSE 0 END AS BIGINT)
+           AS removed_requests
+FROM o
+"""

@@ -435,3 +435,16 @@ def test_post_tasks_matches_sql(spark, scale, scratch_dir):
 
     root = data_root(scale)
     assert_same_rows(writes.post_tasks(spark, root, scratch_dir), writes.POST_TASKS_SQL, root)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["submit_requests", "withdraw_requests", "reject_requests",
+                                  "approve_requests", "delete_tasks"])
+def test_command_outcomes_match_sql(spark, scale, name, scratch_dir):
+    from tasklane.plans import writes
+
+    from conftest import assert_same_rows
+
+    root = data_root(scale)
+    job = getattr(writes, name)
+    assert_same_rows(job(spark, root, scratch_dir), getattr(writes, name.upper() + "_SQL"), root)
