@@ -241,3 +241,39 @@ SELECT seq, task_id, outcome,
            AS removed_requests
 FROM o
 """
+
+DELETE_USERS_SQL = """
+WITH c AS (SELECT * FROM action_log WHERE action = 'delete_user'),
+l AS (SELECT seq, actor_id, coalesce(actor_id IN (SELECT id FROM users), false) AS known FROM c),
+w AS (SELECT *, min(CASE WHEN known THEN seq END) OVER (PARTITION BY actor_id) AS first_seq FROM l),
+o AS (SELECT *, CASE WHEN known AND seq = first_seq THEN 'applied' ELSE 'unauthorized' END AS outcome FROM w),
+d AS (SELECT actor_id AS uid, seq FROM o WHERE outcome = 'applied'),
+tk AS (SELECT t.id, d.seq FROM tasks t JOIN d ON d.uid = t.user_id),
+rq AS (SELECT id, min(s) AS seq FROM (
+           SELECT r.id, tk.seq AS s FROM task_requests r JOIN tk ON tk.id = r.task_id
+           UNION ALL SELECT r.id, d.seq FROM task_requests r JOIN d ON d.uid = r.task_worker_id) x
+       GROUP BY id)
+SELECT o.seq, o.actor_id, o.outcome,
+       CAST((SELECT count(*) FROM tk WHERE tk.seq = o.seq) AS BIGINT) AS removed_tasks,
+       CAST((SELECT count(*) FROM rq WHERE rq.seq = o.seq) AS BIGINT) AS removed_requests
+FROM o
+"""
+
+DELETE_COLLEGES_SQL = """
+WITH c AS (SELECT * FROM action_log WHERE action = 'delete_college'),
+l AS (SELECT seq, college_id, coalesce(actor_id IN (SELECT id FROM users), false) AS known,
+             coalesce(college_id IN (SELECT id FROM colleges), false) AS exists_ FROM c),
+w AS (SELECT *, min(CASE WHEN known AND exists_ THEN seq END) OVER (PARTITION BY college_id) AS first_seq FROM l),
+o AS (SELECT *, CASE WHEN NOT known THEN 'unauthorized' WHEN seq = first_seq THEN 'applied'
+                     ELSE 'not_found' END AS outcome FROM w),
+d AS (SELECT college_id AS cid, seq FROM o WHERE outcome = 'applied'),
+us AS (SELECT u.id, d.seq FROM users u JOIN d ON d.cid = u.college_id),
+tk AS (SELECT id, min(s) AS seq FROM (
+           SELECT t.id, d.seq AS s FROM tasks t JOIN d ON d.cid = t.college_id
+           UNION ALL SELECT t.id, us.seq FROM tasks t JOIN us ON us.id = t.user_id) x
+       GROUP BY id)
+SELECT o.seq, o.college_id, o.outcome,
+       CAST((SELECT count(*) FROM us WHERE us.seq = o.seq) AS BIGINT) AS removed_users,
+       CAST((SELECT count(*) FROM tk WHERE tk.seq = o.seq) AS BIGINT) AS removed_tasks
+FROM o
+"""

@@ -438,7 +438,7 @@ def test_post_tasks_matches_sql(spark, scale, scratch_dir):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", ["submit_requests", "withdraw_requests", "reject_requests",
+@pytest.mark.parametrize("name", ["submit_requests", "withdraw_requests", "reject_requests", "delete_users", "delete_colleges",
                                   "approve_requests", "delete_tasks"])
 def test_command_outcomes_match_sql(spark, scale, name, scratch_dir):
     from tasklane.plans import writes
