@@ -106,3 +106,10 @@ def test_signatures_and_order_links(spark, scratch_dir):
     rec = {r.id: (r.callbacks, r.valid_callbacks, r.paid, r.payment_matches)
            for r in payments.payment_reconciliation(details, callbacks, keys).collect()}
     assert rec == {4: (4, 1, True, True), 3: (4, 1, True, None), 8: (0, 0, False, False)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["throttle_access_log", "throttle_summary"])
+def test_limiter_matches_recursive_sql(spark, scale, name):
+    root = data_root(scale)
+    assert_same_rows(getattr(traffic, name)(spark, root), getattr(traffic, name.upper() + "_SQL"), root)
