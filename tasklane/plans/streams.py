@@ -47,3 +47,31 @@ def throttle_access_log_stream(spark: SparkSession, root: str, target_root: str
     query.awaitTermination()
     throttle.drain(spark, f"{run}/out")
     return throttle.results(spark, f"{run}/out")
+
+
+# Final result of the streaming limiter: first-received copies arriving more
+# than ten minutes after their time are late; the rest are replayed in order.
+THROTTLE_ACCESS_LOG_STREAM_SQL = """
+WITH RECURSIVE first_copy AS (
+    SELECT event_id, arg_min(client, received_at) AS client, arg_min(ts, received_at) AS ts,
+           min(received_at) AS received_at
+    FROM access_log GROUP BY event_id),
+marked AS (SELECT *, epoch_us(received_at) - epoch_us(ts) > 600000000 AS late FROM first_copy),
+ev AS (
+    SELECT event_id, client, ts, epoch_us(ts) AS us,
+           row_number() OVER (PARTITION BY client ORDER BY epoch_us(ts), event_id) AS rn
+    FROM marked WHERE NOT late),
+bucket(client, rn, us, tokens, allowed) AS (
+    SELECT client, rn, us, CAST(9000000 AS BIGINT), true FROM ev WHERE rn = 1
+    UNION ALL
+    SELECT e.client, e.rn, e.us,
+           CASE WHEN least(10000000, b.tokens + (e.us - b.us) * 10) >= 1000000
+                THEN least(10000000, b.tokens + (e.us - b.us) * 10) - 1000000
+                ELSE least(10000000, b.tokens + (e.us - b.us) * 10) END,
+           least(10000000, b.tokens + (e.us - b.us) * 10) >= 1000000
+    FROM bucket b JOIN ev e ON e.client = b.client AND e.rn = b.rn + 1)
+SELECT e.event_id, e.client, e.ts, false AS late, b.allowed
+FROM ev e JOIN bucket b ON b.client = e.client AND b.rn = e.rn
+UNION ALL
+SELECT event_id, client, ts, true AS late, CAST(NULL AS BOOLEAN) AS allowed FROM marked WHERE late
+"""

@@ -109,3 +109,14 @@ def test_limiter_stream_split_and_restarted(spark, scale):
     want = _expected_throttle(spark, root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_limiter_stream_job_matches_sql(spark, scale, scratch_dir):
+    from tasklane.plans import streams
+
+    from conftest import assert_same_rows
+
+    root = data_root(scale)
+    assert_same_rows(streams.throttle_access_log_stream(spark, root, scratch_dir),
+                     streams.THROTTLE_ACCESS_LOG_STREAM_SQL, root)
