@@ -194,10 +194,11 @@ def _keep_with_parents(child: DataFrame, links: list[tuple[str, DataFrame]]) ->
     Parent ids are made distinct first; that aggregation already partitions
     them by id, so the join that follows needs no further shuffle of them.
     """
+    columns = child.columns
     for column, parent in links:
         keys = parent.select(F.col("id").alias(column)).distinct().withColumn("_hit", F.lit(True))
         child = (child.join(keys, column, "left")
-                 .where(F.col(column).isNull() | F.col("_hit")).drop("_hit"))
+                 .where(F.col(column).isNull() | F.col("_hit")).select(*columns))
     return child
 
 

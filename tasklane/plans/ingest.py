@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.operators import ingest, views
 from tasklane.schemas import CATEGORIES
+from tasklane.session import publish_root
 from tasklane.sources.snapshot import read_input, read_tables
 
 
@@ -15,10 +18,16 @@ def checked_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_api_bodies(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-    """Check every request body; write typed tables and a quarantine when a target is given."""
-    checked = checked_bodies(spark, root)
-    if target_root is not None:
-        ingest.write_ingested(checked, target_root)
+    """Check every request body; write one typed table per endpoint and a quarantine.
+
+    The checked bodies are written once under a fresh folder (below
+    ``target_root``, or the session's shared checkpoint folder); the typed
+    tables, the quarantine and the returned result are read from them.
+    """
+    folder = f"{(target_root or publish_root(spark)).rstrip('/')}/api_bodies-{uuid.uuid4().hex}"
+    checked_bodies(spark, root).write.mode("errorifexists").parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    ingest.write_ingested(checked, folder)
     return checked.select("body_id", "endpoint", "accepted", "reason")
 
 

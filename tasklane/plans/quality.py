@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasklane.operators import quality
 from tasklane.schemas import CATEGORIES
-from tasklane.sources.snapshot import read_tables, write_snapshot
+from tasklane.session import publish_root
+from tasklane.sources.snapshot import read_snapshot, read_tables, table_path, write_snapshot
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -30,12 +31,17 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_snapshot(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-    """Cascade away orphaned rows; write the repaired snapshot when a target is given."""
+    """Cascade away orphaned rows and write the repaired snapshot.
+
+    The snapshot goes below ``target_root`` (or the session's shared
+    checkpoint folder); the report counts the written tables.
+    """
     before = read_tables(spark, root)
     after, nulled = quality.cascade(before)
-    if target_root is not None:
-        write_snapshot(after, target_root)
-    return quality.repair_report(before, after, nulled)
+    folder = write_snapshot(after, target_root or publish_root(spark), extras={"payment_nulled": nulled.select("id")})
+    written = read_snapshot(spark, folder)
+    nulled_back = spark.read.parquet(table_path(folder, "payment_nulled"))
+    return quality.repair_report(before, written, nulled_back)
 
 
 def assignment_consistency(spark: SparkSession, root: str) -> DataFrame:

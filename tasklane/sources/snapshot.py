@@ -108,7 +108,8 @@ def write_snapshot(tables: Tables, target_root: str, snapshot_id: str | None = N
         if base is not None and base_root is not None and df is getattr(base, name):
             locations[name] = resolve_table(spark, base_root, name)
         else:
-            df.write.mode("overwrite").parquet(table_path(folder, name))
+            df.select(*schemas.ENTITY_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
+                table_path(folder, name))
             locations[name] = table_path(folder, name)
     for name, df in (extras or {}).items():
         df.write.mode("overwrite").parquet(table_path(folder, name))

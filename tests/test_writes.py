@@ -448,3 +448,23 @@ def test_command_outcomes_match_sql(spark, scale, name, scratch_dir):
     root = data_root(scale)
     job = getattr(writes, name)
     assert_same_rows(job(spark, root, scratch_dir), getattr(writes, name.upper() + "_SQL"), root)
+
+
+def test_every_write_publishes_a_readable_snapshot(spark, scratch_dir):
+    import glob
+
+    from tasklane.plans import writes
+    from tasklane.sources.snapshot import read_snapshot
+
+    root = data_root("odd")
+    jobs = ["submit_requests", "withdraw_requests", "reject_requests", "approve_requests", "delete_tasks",
+            "delete_users", "delete_colleges", "insert_colleges", "patch_colleges", "register_users",
+            "patch_users", "add_device_tokens", "remove_device_tokens", "record_orders", "post_tasks"]
+    for name in jobs:
+        target = os.path.join(scratch_dir, name)
+        outcomes = getattr(writes, name)(spark, root, target)
+        (folder,) = glob.glob(os.path.join(target, "snapshot=*"))
+        tables = read_snapshot(spark, folder)
+        for table, df in tables.items():
+            assert df.count() >= 0, (name, table)
+        assert outcomes.count() > 0
