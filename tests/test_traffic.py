@@ -113,3 +113,21 @@ def test_signatures_and_order_links(spark, scratch_dir):
 def test_limiter_matches_recursive_sql(spark, scale, name):
     root = data_root(scale)
     assert_same_rows(getattr(traffic, name)(spark, root), getattr(traffic, name.upper() + "_SQL"), root)
+
+
+def test_hot_client_is_split_and_exact(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 5, 4)
+    rows, clock = [], {}
+    for i in range(3000):
+        client = "hot" if i % 3 == 0 else f"c{rng.randrange(50)}"
+        gap = rng.choice([0, 20_000, 90_000, 400_000, 1_500_000])
+        clock[client] = clock.get(client, 0) + gap
+        rows.append((i, client, base + dt.timedelta(microseconds=clock[client])))
+    df = spark.createDataFrame(rows, "event_id long, client string, ts timestamp")
+    segments = throttle.segment_requests(df, 10, 10, bucket_seconds=5).where("client = 'hot'")
+    assert segments.select("segment").distinct().count() > 50
+    got = {r.event_id: r.allowed for r in throttle.throttle(df, 10, 10, bucket_seconds=5).collect()}
+    assert got == replay([(e, c, _micros(t)) for e, c, t in rows], 10, 10)
