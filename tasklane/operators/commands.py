@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasklane import schemas
 from tasklane.sources.snapshot import Tables
 
 
@@ -57,3 +58,35 @@ def conform(df: DataFrame, like: DataFrame) -> DataFrame:
     """Columns of ``like`` in its order and types, taken from ``df``."""
     types = {f.name: f.dataType for f in like.schema.fields}
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in like.columns])
+
+
+# Column defaults of new rows, per table; other missing columns are NULL.
+DEFAULTS = {
+    "colleges": {"version": 1},
+    "users": {"avatar": "default", "tasks_completed": 0, "earned": 0, "rating": 0.0, "version": 1},
+    "tasks": {"status": "open", "images": [], "scope": "college", "version": 1},
+    "task_requests": {"status": "pending", "version": 1},
+    "payment_details": {"status": "pending", "version": 1},
+    "fcm_tokens": {},
+}
+
+
+def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
+    """New rows of ``table`` with every declared column: given, defaulted or NULL.
+
+    Timestamps other than ``expiry`` default to ``now`` (the command's time).
+    """
+    schema = schemas.ENTITY_SCHEMAS[table]
+    out = []
+    for field in schema.fields:
+        if field.name in rows.columns:
+            value = F.col(field.name)
+        elif field.name in DEFAULTS[table]:
+            default = DEFAULTS[table][field.name]
+            value = F.array().cast(field.dataType) if default == [] else F.lit(default)
+        elif now is not None and field.dataType.typeName() == "timestamp":
+            value = now
+        else:
+            value = F.lit(None)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*out)

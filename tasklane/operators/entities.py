@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.text import is_email
-from tasklane.operators.commands import WriteResult, conform, flag_first, flag_known, next_ids
+from tasklane.operators.commands import (WriteResult, conform, flag_first, flag_known, next_ids,
+                                         with_defaults)
 from tasklane.schemas import MAX_LEN
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
@@ -128,8 +129,8 @@ def insert_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
     b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.colleges, F.col("body_id"))))
-    added = b.where(applied).select("id", "name", "domain", F.lit(1).alias("version"))
-    colleges = t.colleges.unionByName(conform(added, t.colleges))
+    added = b.where(applied).select("id", "name", "domain")
+    colleges = t.colleges.unionByName(with_defaults(added, "colleges"))
     return WriteResult(t.replace(colleges=colleges), b.select(
         "body_id", "outcome", "id", F.when(applied, F.col("name")).alias("name"),
         F.when(applied, F.col("domain")).alias("domain")))
@@ -201,11 +202,8 @@ def register_users(t: Tables, bodies: DataFrame) -> WriteResult:
     b = cut_lineage(b)
     applied = F.col("outcome") == "applied"
     b = b.withColumn("id", F.when(applied, next_ids(t.users, F.col("body_id"))))
-    added = b.where(applied).select(
-        "id", "college_id", "name", "email", "mobile", F.lit("default").alias("avatar"), "dept",
-        F.lit(0).alias("tasks_completed"), F.lit(0).alias("earned"), F.lit(0.0).alias("rating"),
-        F.col("ts").alias("created_at"), F.lit(1).alias("version"))
-    users = t.users.unionByName(conform(added, t.users))
+    added = b.where(applied).select("id", "college_id", "name", "email", "mobile", "dept", "ts")
+    users = t.users.unionByName(with_defaults(added, "users", now=F.col("ts")))
     return WriteResult(t.replace(users=users), b.select(
         "body_id", "outcome", "id", *[F.when(applied, F.col(c)).alias(c)
                                       for c in ("college_id", "email", "mobile")]))

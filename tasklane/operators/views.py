@@ -232,9 +232,12 @@ def _with_requesters(tasks: DataFrame, lists: DataFrame) -> DataFrame:
             .withColumn("requesters", F.coalesce(F.col("requesters").cast(REQUESTERS), empty)))
 
 
-def task_requesters(t: Tables) -> DataFrame:
-    """Every task with its list of requests (any status); ``[]`` when none."""
-    out = _with_requesters(t.tasks.select("id"), requester_lists(t))
+def task_requesters(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Every task (or those in ``ids``) with its list of requests (any status); ``[]`` when none."""
+    tasks = t.tasks.select("id")
+    if ids is not None:
+        tasks = tasks.join(ids.select("id"), "id", "left_semi")
+    out = _with_requesters(tasks, requester_lists(t))
     return out.select(F.col("id").alias("task_id"), "requesters",
                       F.size("requesters").alias("n_requesters"))
 
@@ -265,10 +268,12 @@ def checkout_summaries(t: Tables, pairs: DataFrame) -> DataFrame:
             .join(colleges, "college_id", "inner").drop("college_id"))
 
 
-def payable_requests(t: Tables) -> DataFrame:
-    """Pending requests of existing tasks, with the task's owner and price."""
+def payable_requests(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Pending requests (all, or those in ``ids``) of existing tasks, with owner and price."""
     tasks = t.tasks.select(F.col("id").alias("task_id"), F.col("user_id").alias("owner_id"), "price")
     pending = t.task_requests.where(F.col("status") == "pending")
+    if ids is not None:
+        pending = pending.join(ids.select("id"), "id", "left_semi")
     return pending.join(tasks, "task_id", "inner").select(
         "id", "task_id", F.col("task_worker_id").alias("worker_id"), "owner_id", "price")
 
@@ -279,10 +284,17 @@ def approved_task_ids(t: Tables) -> DataFrame:
         F.col("task_id").alias("id")).distinct()
 
 
-def has_approved_request(t: Tables) -> DataFrame:
-    """For every task, whether any of its requests is approved."""
+def has_approved_request(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """For every task (or those in ``ids``), whether any of its requests is approved.
+
+    An id that names no task gets no row; as a filter, join with
+    ``approved_task_ids`` (semi or anti) instead.
+    """
     flagged = approved_task_ids(t).withColumn("has_approved", F.lit(True))
-    return t.tasks.select("id").join(flagged, "id", "left").select(
+    tasks = t.tasks.select("id")
+    if ids is not None:
+        tasks = tasks.join(ids.select("id"), "id", "left_semi")
+    return tasks.join(flagged, "id", "left").select(
         "id", F.coalesce(F.col("has_approved"), F.lit(False)).alias("has_approved"))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.operators.cascade import cascade_delete, count_by
-from tasklane.operators.commands import WriteResult, conform, flag_first, flag_known, next_ids
+from tasklane.operators.commands import (WriteResult, conform, flag_first, flag_known, next_ids,
+                                         with_defaults)
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
@@ -59,9 +60,8 @@ def submit_requests(t: Tables, cmds: DataFrame) -> WriteResult:
     c = cut_lineage(c)
     c = c.withColumn("id", F.when(F.col("outcome") == "applied", next_ids(t.task_requests, F.col("seq"))))
     added = c.where(F.col("outcome") == "applied").select(
-        "id", "task_id", F.col("worker_id").alias("task_worker_id"), F.lit("pending").alias("status"),
-        F.lit(1).alias("version"), F.col("ts").alias("created_at"))
-    requests = t.task_requests.unionByName(conform(added, t.task_requests))
+        "id", "task_id", F.col("worker_id").alias("task_worker_id"), "ts")
+    requests = t.task_requests.unionByName(with_defaults(added, "task_requests", now=F.col("ts")))
     return WriteResult(t.replace(task_requests=requests),
                        c.select("seq", "outcome", "id", "task_id", "worker_id"))
 
