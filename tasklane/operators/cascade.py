@@ -23,7 +23,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.operators.quality import null_missing_payments
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
@@ -118,5 +117,3 @@ def count_by(removed: DataFrame, name: str) -> DataFrame:
     """Rows removed per ``by``, as column ``name``."""
     return removed.groupBy("by").agg(F.count(F.lit(1)).alias(name))
 
-
-__all__ = ["Removed", "cascade_delete", "count_by", "null_missing_payments"]
