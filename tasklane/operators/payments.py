@@ -55,3 +55,15 @@ def payment_reconciliation(payment_details: DataFrame, callbacks: DataFrame,
         (valid_n > 0).alias("paid"),
         F.when(F.col("razorpay_payment_id").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.coalesce(F.col("_genuine"), F.lit(False))).alias("payment_matches"))
+
+
+def orders_awaiting_payment(payment_details: DataFrame, callbacks: DataFrame, keys: DataFrame) -> DataFrame:
+    """Recorded orders still ``pending`` with no genuine callback.
+
+    One row per such order: id, task_request_id, task_owner_id, amount,
+    created_at and the callbacks seen for it (none genuine).
+    """
+    reconciled = payment_reconciliation(payment_details, callbacks, keys)
+    waiting = (payment_details.where(F.col("status") == "pending")
+               .join(reconciled.where(~F.col("paid")).select("id", "callbacks"), "id", "inner"))
+    return waiting.select("id", "task_request_id", "task_owner_id", "amount", "created_at", "callbacks")

@@ -131,3 +131,16 @@ def test_hot_client_is_split_and_exact(spark):
     assert segments.select("segment").distinct().count() > 50
     got = {r.event_id: r.allowed for r in throttle.throttle(df, 10, 10, bucket_seconds=5).collect()}
     assert got == replay([(e, c, _micros(t)) for e, c, t in rows], 10, 10)
+
+
+def test_orders_awaiting_payment_are_the_unpaid_pending_orders(spark, scratch_dir):
+    root = data_root("sf0.01")
+    path = os.path.join(scratch_dir, "key.txt")
+    with open(path, "w") as fh:
+        fh.write("test-only-key\n")  # made up for this test
+    waiting = traffic.orders_awaiting_payment(spark, root, path)
+    rec = traffic.payment_reconciliation(spark, root, path)
+    details = spark.read.parquet(os.path.join(root, "payment_details.parquet"))
+    want = (rec.where(~F.col("paid")).join(details.where("status = 'pending'").select("id"), "id")
+            .select("id"))
+    assert sorted(r.id for r in waiting.collect()) == sorted(r.id for r in want.collect())
