@@ -24,27 +24,68 @@ CHECK = T.StructType([T.StructField("reason", T.StringType()),
                       T.StructField("fields", T.StringType())])
 
 
-class _Malformed(ValueError):
-    pass
+def _make_checker(body_keys: dict[str, list[str]], integer_keys: set[str]):
+    """Build the body check as closures only, so Spark ships its code to workers by value.
 
+    Workers therefore need nothing of this package installed: the check and
+    its key tables travel with the task.
+    """
 
-def _reject_constant(name: str):
-    raise _Malformed(name)
-
+    class Pairs(list):
+        """A JSON object as its (key, value) pairs, in body order, repeats kept."""
+
+    def reject_constant(name: str):
+        raise ValueError(name)
+
+    def new_decoder() -> json.JSONDecoder:
+        # Built where it runs: the decoder holds a C scanner that cannot be shipped.
+        return json.JSONDecoder(object_pairs_hook=Pairs, parse_constant=reject_constant)
+
+    def type_ok(key: str, value) -> bool:
+        if value is None:
+            return True
+        if key in integer_keys:
+            return type(value) is int and INT64_MIN <= value <= INT64_MAX
+        return isinstance(value, str)
+
+    def check(endpoint: str, body: str, decoder: json.JSONDecoder) -> tuple[str | None, str | None]:
+        allowed = {k.casefold(): k for k in body_keys.get(endpoint, [])}
+        text = body.lstrip(JSON_SPACE)
+        try:
+            value, end = decoder.raw_decode(text)
+        except (ValueError, RecursionError):
+            return "malformed", None
+        if not isinstance(value, Pairs):
+            return "wrong_type", None
+        fields: dict[str, object] = {}
+        for key, item in value:
+            name = allowed.get(key.casefold())
+            if name is None:
+                return "unknown_key", None
+            if not type_ok(name, item):
+                return "wrong_type", None
+            fields[name] = item
+        if text[end:].strip(JSON_SPACE):
+            return "multiple_values", None
+        return None, json.dumps({k: v for k, v in fields.items() if v is not None})
 
-class _Pairs(list):
-    """A JSON object as its (key, value) pairs, in body order, repeats kept."""
+    def check_series(endpoint: pd.Series, body: pd.Series) -> pd.DataFrame:
+        decoder = new_decoder()
+        reasons, values = [], []
+        for ep, text in zip(endpoint.tolist(), body.tolist()):
+            r, f = (None, None) if text is None else check(ep, text, decoder)
+            reasons.append(r)
+            values.append(f)
+        return pd.DataFrame({"reason": reasons, "fields": values})
 
+    def check_one(endpoint: str, body: str) -> tuple[str | None, str | None]:
+        return check(endpoint, body, new_decoder())
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Pairs, parse_constant=_reject_constant)
+    return check_one, check_series
 
 
-def _type_ok(key: str, value) -> bool:
-    if value is None:
-        return True
-    if key in INTEGER_BODY_KEYS:
-        return type(value) is int and INT64_MIN <= value <= INT64_MAX
-    return isinstance(value, str)
+_check, _check_series = _make_checker(
+    {k: list(v) for k, v in BODY_KEYS.items()}, set(INTEGER_BODY_KEYS))
 
 
 def check_body(endpoint: str, body: str) -> tuple[str | None, str | None]:
@@ -53,37 +94,8 @@ def check_body(endpoint: str, body: str) -> tuple[str | None, str | None]:
     ``fields`` is a canonical JSON object of the accepted keys with non-NULL
     values, named as the endpoint names them.
     """
-    allowed = {k.casefold(): k for k in BODY_KEYS.get(endpoint, [])}
-    text = body.lstrip(JSON_SPACE)
-    try:
-        value, end = _DECODER.raw_decode(text)
-    except (ValueError, RecursionError):
-        return "malformed", None
-    if not isinstance(value, _Pairs):
-        return "wrong_type", None
-    fields: dict[str, object] = {}
-    for key, item in value:
-        name = allowed.get(key.casefold())
-        if name is None:
-            return "unknown_key", None
-        if not _type_ok(name, item):
-            return "wrong_type", None
-        fields[name] = item
-    if text[end:].strip(JSON_SPACE):
-        return "multiple_values", None
-    return None, json.dumps({k: v for k, v in fields.items() if v is not None})
-
-
-@F.pandas_udf(CHECK)
-def check_bodies(endpoint: pd.Series, body: pd.Series) -> pd.DataFrame:
-    """Vectorized :func:`check_body`; rows with a NULL body pass through as NULL."""
-    reasons, fields = [], []
-    for ep, text in zip(endpoint.tolist(), body.tolist()):
-        if text is None:
-            reasons.append(None)
-            fields.append(None)
-            continue
-        r, f = check_body(ep, text)
-        reasons.append(r)
-        fields.append(f)
-    return pd.DataFrame({"reason": reasons, "fields": fields})
+    return _check(endpoint, body)
+
+
+#: Vectorized :func:`check_body` over Arrow batches; rows with a NULL body give NULLs.
+check_bodies = F.pandas_udf(_check_series, CHECK)
