@@ -177,7 +177,10 @@ def find_repeats(docs: DataFrame, text_col: str = "text", length: int = REPEATED
 
     whole, mixed = settle(stored(texts.mapInPandas(find_runs, RUNS)))
     whole_blocks, mixed_blocks = settle(stored(split(mixed.filter("not periodic"), blocks_of)))
-    whole_strings, _ = settle(stored(split(mixed.filter("periodic").unionByName(mixed_blocks), strings_of)))
+    strings = stored(split(mixed.filter("periodic").unionByName(mixed_blocks), strings_of).select(
+        "key", "start", "number", "piece", "content", "open"))
+    twice = strings.groupBy("piece", "content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    whole_strings = strings.filter("open").join(twice, ["piece", "content"]).select("key", "start", "number")
     return whole.unionByName(whole_blocks).unionByName(whole_strings).groupBy("key").agg(
         F.collect_list(F.struct("start", "number")).alias("starts"))
 
