@@ -37,9 +37,13 @@ def _make_checker(body_keys: dict[str, list[str]], integer_keys: set[str]):
     def reject_constant(name: str):
         raise ValueError(name)
 
+    def parse_int(digits: str) -> int | float:
+        # No 64-bit integer is that long; Python refuses to read the longest ones.
+        return int(digits) if len(digits) <= 20 else float("inf")
+
     def new_decoder() -> json.JSONDecoder:
         # Built where it runs: the decoder holds a C scanner that cannot be shipped.
-        return json.JSONDecoder(object_pairs_hook=Pairs, parse_constant=reject_constant)
+        return json.JSONDecoder(object_pairs_hook=Pairs, parse_int=parse_int, parse_constant=reject_constant)
 
     def type_ok(key: str, value) -> bool:
         if value is None:

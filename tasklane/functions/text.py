@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tasklane.schemas import CATEGORIES
 
 # Address shape: one '@' with text before it, a '.' somewhere after it, and
-# no white space anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]*\.[^@\s]*$"
+# no white space anywhere, also none beyond ASCII or at the end.
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]*\.[^@\s]*\z"
 
 
 def contains_pattern(text: str) -> str:

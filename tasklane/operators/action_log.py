@@ -1,13 +1,10 @@
-"""Apply a whole workflow command log to a snapshot, batch by batch.
+"""Apply a whole workflow command log to a snapshot, in the order of ``seq``.
 
-The log is cut into batches in time order (by default one per UTC day of
-``ts``).  Within a batch the commands are applied per action in the order
-submit, withdraw, reject, approve, delete_task, delete_user,
-delete_college: requests exist before they are decided, and deletions come
-last.  Within one action the usual rule holds: the lowest seq wins.  The
-tables changed by each step are checkpointed, so the plan of the next step
-starts from stored data and lineage does not grow with the log; each step's
-outcomes are written as they are produced.
+Every command sees what all earlier ones changed.  First it is settled when
+each college and user disappears: that depends on deletions of colleges and
+users only.  Every other outcome then depends on one task, its requests and
+its commands, so these are brought together by task and replayed in order,
+one pass per partition.  Deletions cascade once, at the end.
 
 Checkouts change nothing; they are labelled ``noop`` when allowed, else by
 why not.  Commands with an unknown action are ``invalid``.
@@ -15,68 +12,204 @@ why not.  Commands with an unknown action are ``invalid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.functions.time import utc_day
-from tasklane.operators import views, workflow
-from tasklane.operators.commands import WriteResult
+from tasklane.operators.cascade import cascade_delete
+from tasklane.operators.commands import WriteResult, conform, next_ids
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
-STEPS = [
-    ("submit", workflow.submit_requests),
-    ("withdraw", workflow.withdraw_requests),
-    ("reject", workflow.reject_requests),
-    ("approve", workflow.approve_requests),
-    ("delete_task", workflow.delete_tasks),
-    ("delete_user", workflow.delete_users),
-    ("delete_college", workflow.delete_colleges),
-]
-
+TASK_ACTIONS = ["submit", "withdraw", "reject", "approve", "checkout", "delete_task"]
+NEVER = 2**63 - 1  # later than every seq
 
-def _checkout_outcomes(t: Tables, cmds: DataFrame) -> DataFrame:
-    labelled = views.authorize_commands(t, cmds)
-    outcome = (F.when(F.col("reason").isNull(), F.lit("noop"))
-               .when(F.col("reason") == "not_found", F.lit("not_found"))
-               .otherwise(F.lit("unauthorized")))
-    return labelled.select("seq", outcome.alias("outcome"))
+#: One row per task, request or command, in the order of the replay.
+EVENT = ("key long, kind int, seq long, task_id long, action string, actor_id long, worker_id long, gone long, "
+         "worker_gone long, version int, status string, ts timestamp, new_id long")
+CHANGE = ("kind string, id long, outcome string, task_id long, worker_id long, status string, version int, ts timestamp, "
+          "seq long")
 
 
-def apply_action_log(t: Tables, log: DataFrame, work_root: str,
-                     batch_key: Column | None = None) -> WriteResult:
-    """The tables after every command of ``log``, and (seq, action, batch, outcome) per command.
+def deletion_times(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(id, by) of the colleges and of the users that disappear, with the seq of the command that does it.
 
-    Each step's outcomes are written as a small table under ``work_root``
-    (a fresh folder) and read back together at the end.
+    A college goes with the first command whose actor still exists then.  Each
+    turn of the loop settles at least the next college in order, so it ends
+    after as many turns as colleges are deleted.
     """
-    key = batch_key if batch_key is not None else utc_day(F.col("ts")).cast("string")
-    log = cut_lineage(log.withColumn("batch", key))
-    # One small row per (batch, action) present: it drives the loop below.
-    present = sorted((r["batch"], r["action"]) for r in
-                     log.select("batch", "action").distinct().collect())
-    batches = sorted({b for b, _ in present})
-    known = sorted({a for a, _ in STEPS} | {"checkout"})
-    folder = f"{work_root.rstrip('/')}/outcomes"
-    step_no = 0
-
-    def keep(outcomes: DataFrame) -> None:
-        nonlocal step_no
-        outcomes.select("seq", "outcome").write.mode("overwrite").parquet(f"{folder}/step={step_no}")
-        step_no += 1
-
-    keep(log.where(~F.col("action").isin(known)).select("seq", F.lit("invalid").alias("outcome")))
-    for batch in batches:
-        in_batch = log.where(F.col("batch") == F.lit(batch))
-        actions = {a for b, a in present if b == batch}
-        if "checkout" in actions:
-            keep(_checkout_outcomes(t, in_batch.where(F.col("action") == "checkout")))
-        for action, step in STEPS:
-            if action not in actions:
-                continue
-            result = step(t, in_batch.where(F.col("action") == action))
-            keep(result.outcomes)
-            t = Tables(**{name: df if df is getattr(t, name) else cut_lineage(df)
-                          for name, df in result.tables.items()})
-    labelled = log.sparkSession.read.parquet(folder).select("seq", "outcome")
-    return WriteResult(t, log.select("seq", "action", "batch").join(labelled, "seq", "left"))
+    own = log.where(F.col("action") == "delete_user").groupBy(F.col("actor_id").alias("id")).agg(F.min("seq").alias("own"))
+    users = t.users.select("id", "college_id").join(own, "id", "left")
+    asked = cut_lineage(
+        log.where(F.col("action") == "delete_college").groupBy("college_id", "actor_id").agg(F.min("seq").alias("seq"))
+        .join(t.colleges.select(F.col("id").alias("college_id")), "college_id", "left_semi")
+        .join(users.select(F.col("id").alias("actor_id"), F.col("college_id").alias("home"), "own"), "actor_id"))
+    colleges = log.sparkSession.createDataFrame([], "id long, by long")
+    before: list = []
+    while True:
+        alive = (F.col("seq") <= F.coalesce("own", F.lit(NEVER))) & (F.col("seq") <= F.coalesce("by", F.lit(NEVER)))
+        colleges = cut_lineage(asked.join(colleges, F.col("home") == F.col("id"), "left").where(alive)
+                               .groupBy(F.col("college_id").alias("id")).agg(F.min("seq").alias("by")))
+        now = sorted(map(tuple, colleges.collect()))  # a row per deleted college
+        if now == before:
+            break
+        before = now
+    homes = colleges.select(F.col("id").alias("college_id"), F.col("by").alias("_college"))
+    gone = users.join(homes, "college_id", "left").select("id", F.least("own", "_college").alias("by"))
+    return colleges, cut_lineage(gone.where("by is not null"))
+
+
+def _replayer():
+    """The replay as closures only, so that workers need nothing of this package."""
+
+    def decide(c, task: dict | None, requests: list[dict], changes: list[tuple]) -> str:
+        """Apply one command to its task's state and return its outcome."""
+        seq, worker = c.seq, c.worker_id
+        if c.gone < seq:
+            return "unauthorized"
+        if task is not None and task["gone"] < seq:
+            task = None
+            requests[:] = []
+        requests[:] = [r for r in requests if r["gone"] >= seq]
+        pair = [r for r in requests if worker is not None and r["worker"] == worker]
+        pending = [r for r in pair if r["status"] == "pending"]
+        if c.action == "submit":
+            if c.task_id is None or worker is None:
+                return "invalid"
+            if task is None or c.worker_gone < seq:
+                return "missing_parent"
+            if any(r["status"] == "approved" for r in requests):
+                return "already_assigned"
+            if pair:
+                return "noop"
+            requests.append({"id": c.new_id, "worker": worker, "status": "pending", "version": 1, "ts": c.ts,
+                             "gone": c.worker_gone, "changed": True})
+            return "applied"
+        if c.action == "withdraw":
+            if c.actor_id != worker:
+                return "unauthorized"
+            dropped = pending
+        else:
+            if task is None:
+                return "not_found"
+            if c.actor_id != task["owner"]:
+                return "unauthorized"
+            if c.action == "checkout":
+                return "noop"
+            if c.action == "delete_task":
+                changes.append(("delete_task", c.task_id, None, None, None, None, None, None, seq))
+                task["gone"] = seq
+                return "applied"
+            if c.action == "reject":
+                for r in pending:
+                    r.update(status="rejected", version=r["version"] + 1, changed=True)
+                return "applied" if pending else "noop"
+            if not pending:
+                return "not_found"
+            if c.version is not None and c.version != task["version"]:
+                return "edit_conflict"
+            task.update(version=task["version"] + 1, status="assigned", worker=worker, ts=c.ts, changed=True)
+            for r in pending:
+                r.update(status="approved", version=r["version"] + 1, changed=True)
+            dropped = [r for r in requests if r["status"] != "approved" and r["worker"] != worker]
+        for r in dropped:
+            requests.remove(r)
+            changes.append(("delete_request", r["id"], None, None, None, None, None, None, seq))
+        return "applied" if dropped or c.action == "approve" else "noop"
+
+    def close(task_id, task: dict | None, requests: list[dict]) -> Iterator[tuple]:
+        """What is left of a task at the end of the log."""
+        if task is not None and task["gone"] < 2**63 - 1:
+            return
+        if task is not None and task["changed"]:
+            yield ("task", task_id, None, task_id, task["worker"], task["status"], task["version"], task["ts"], None)
+        for r in requests:
+            if r["changed"] and r["gone"] == 2**63 - 1:
+                yield ("request", r["id"], None, task_id, r["worker"], r["status"], r["version"], r["ts"], None)
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["kind", "id", "outcome", "task_id", "worker_id", "status", "version", "ts", "seq"]
+        key, task_id, task, requests = None, None, None, []
+        for batch in batches:
+            changes: list[tuple] = []
+            for c in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
+                if c.key != key:
+                    changes.extend(close(task_id, task, requests))
+                    key, task_id, task, requests = c.key, c.task_id, None, []
+                if c.kind == 0:
+                    task = {"owner": c.actor_id, "version": c.version, "gone": c.gone, "changed": False}
+                elif c.kind == 1:
+                    requests.append({"id": c.seq, "worker": c.worker_id, "status": c.status, "version": c.version,
+                                     "ts": c.ts, "gone": c.worker_gone, "changed": False})
+                else:
+                    changes.append(("outcome", c.seq, decide(c, task, requests, changes), *[None] * 5, c.seq))
+            yield pd.DataFrame(changes, columns=columns)
+        yield pd.DataFrame(list(close(task_id, task, requests)), columns=columns)
+
+    return replay
+
+
+def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
+    """The tables after every command of ``log``, and (seq, action, outcome) per command."""
+    colleges, users = deletion_times(t, log)
+    never = F.lit(NEVER)
+    college_gone = colleges.select(F.col("id").alias("college_id"), F.col("by").alias("_college"))
+    known = t.users.select("id").join(users, "id", "left").select("id", F.coalesce("by", never).alias("by"))
+    # Unknown users and NULL ids are gone before the first command.
+    actors = known.select(F.col("id").alias("actor_id"), F.col("by").alias("_actor"))
+    workers = known.select(F.col("id").alias("worker_id"), F.col("by").alias("_worker"))
+    start = F.lit(-1).cast("long")
+    none = lambda kind: F.lit(None).cast(kind)
+
+    tasks = (t.tasks.select("id", "user_id", "college_id", "version")
+             .join(college_gone, "college_id", "left")
+             .join(users.select(F.col("id").alias("user_id"), "by"), "user_id", "left")
+             .select(F.col("id").alias("key"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("seq"),
+                     F.col("id").alias("task_id"), none("string").alias("action"), F.col("user_id").alias("actor_id"),
+                     none("long").alias("worker_id"), F.coalesce(F.least("by", "_college"), never).alias("gone"),
+                     never.alias("worker_gone"), "version", none("string").alias("status"), none("timestamp").alias("ts"),
+                     none("long").alias("new_id")))
+    requests = (t.task_requests.join(users.select(F.col("id").alias("task_worker_id"), "by"), "task_worker_id", "left")
+                .select(F.col("task_id").alias("key"), F.lit(1).alias("kind"), F.col("id").alias("seq"), "task_id",
+                        none("string").alias("action"), none("long").alias("actor_id"),
+                        F.col("task_worker_id").alias("worker_id"), never.alias("gone"),
+                        F.coalesce("by", never).alias("worker_gone"), "version", "status", F.col("created_at").alias("ts"),
+                        none("long").alias("new_id")))
+    commands = (log.where(F.col("action").isin(TASK_ACTIONS)).join(actors, "actor_id", "left").join(workers, "worker_id", "left")
+                .select(F.coalesce("task_id", -1 - F.col("seq")).alias("key"), F.lit(2).alias("kind"), "seq", "task_id",
+                        "action", "actor_id", "worker_id", F.coalesce("_actor", start).alias("gone"),
+                        F.coalesce("_worker", start).alias("worker_gone"), F.col("expected_version").alias("version"),
+                        none("string").alias("status"), "ts", next_ids(t.task_requests, F.col("seq")).alias("new_id")))
+    # Tasks without commands keep their state and take no part.
+    touched = commands.select("key").distinct()
+    events = tasks.unionByName(requests).join(touched, "key", "left_semi").unionByName(commands)
+    changes = cut_lineage(events.repartition("key").sortWithinPartitions("key", "kind", "seq")
+                          .mapInPandas(_replayer(), CHANGE))
+
+    def dropped(kind: str) -> DataFrame:
+        return changes.where(F.col("kind") == kind).select("id", F.col("seq").alias("by"))
+
+    left, _ = cascade_delete(t, colleges=colleges, users=users, tasks=dropped("delete_task"),
+                             task_requests=dropped("delete_request"))
+    new_requests = changes.where(F.col("kind") == "request").select(
+        "id", "task_id", F.col("worker_id").alias("task_worker_id"), "status", "version", F.col("ts").alias("created_at"))
+    kept = left.task_requests.join(new_requests.select("id"), "id", "left_anti")
+    assigned = changes.where(F.col("kind") == "task").select(
+        "id", F.col("worker_id").alias("_w"), F.col("status").alias("_s"), F.col("version").alias("_v"), F.col("ts").alias("_t"))
+    renewed = {"worker_id": "_w", "status": "_s", "version": "_v", "updated_at": "_t"}
+    new_tasks = left.tasks.join(assigned, "id", "left").select(*[
+        F.coalesce(renewed[c], c).alias(c) if c in renewed else F.col(c) for c in left.tasks.columns])
+
+    on_tasks = changes.where(F.col("kind") == "outcome").select("seq", F.col("outcome").alias("_task_outcome"))
+    gone = F.coalesce("_actor", start) < F.col("seq")
+    outcome = (F.when(F.col("action").isin(TASK_ACTIONS), F.col("_task_outcome"))
+               .when(~F.col("action").isin("delete_user", "delete_college"), "invalid")
+               .when(gone, "unauthorized")
+               .when((F.col("action") == "delete_user") | (F.col("_college") == F.col("seq")), "applied")
+               .otherwise("not_found"))
+    outcomes = (log.join(actors, "actor_id", "left").join(college_gone, "college_id", "left").join(on_tasks, "seq", "left")
+                .select("seq", "action", outcome.alias("outcome")))
+    return WriteResult(left.replace(tasks=conform(new_tasks, t.tasks), task_requests=kept.unionByName(
+        conform(new_requests, t.task_requests))), outcomes)

@@ -68,8 +68,8 @@ def quarantine(checked: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- task forms
 
 FORM_FIELDS = ["title", "description", "category", "price", "status", "expiry"]
-_DIGITS = r"^[+-]?[0-9]+$"
-_WHEN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+_WHEN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def form_value(fields: Column, name: str) -> Column:

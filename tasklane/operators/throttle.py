@@ -77,7 +77,7 @@ def segment_requests(requests: DataFrame, rate: float | Fraction, burst: int,
         "client", "bucket", F.lag("last_ts").over(by_bucket).alias("prev_bucket_ts"))
     ev = ev.join(prev_bucket, ["client", "bucket"])
     prev = F.coalesce(F.lag("ts_us").over(in_bucket), F.col("prev_bucket_ts"))
-    starts = prev.isNull() | ((F.col("ts_us") - prev) * F.lit(refill) >= F.lit(capacity))
+    starts = prev.isNull() | (F.col("ts_us") - prev >= F.lit(-(-capacity // refill)))
     ev = ev.withColumn("start_us", F.when(starts, F.col("ts_us")))
     ev = ev.withColumn("open_start", F.max("start_us").over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -189,10 +189,11 @@ def users_by_email(t: Tables, lookups: DataFrame) -> DataFrame:
     """Resolve ``lookups.email`` to profiles by exact, case-sensitive match.
 
     ``lookups`` keeps its other columns; ``found`` tells whether a profile
-    matched, and the profile columns are NULL otherwise.
+    matched, and the profile columns are NULL otherwise.  Of users who share an
+    email, the lowest id answers.
     """
-    profiles = user_profiles(t).select(
-        F.col("email").alias("_email"), "id", "name", "college_name")
+    profiles = user_profiles(t).groupBy(F.col("email").alias("_email")).agg(
+        F.min(F.struct("id", "name", "college_name")).alias("p")).select("_email", "p.*")
     joined = lookups.join(profiles, lookups["email"] == profiles["_email"], "left")
     return joined.withColumn("found", F.col("_email").isNotNull()).drop("_email")
 

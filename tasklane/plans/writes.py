@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.operators import entities, ingest, workflow
+from tasklane.operators import action_log, entities, ingest, workflow
 from tasklane.operators.commands import WriteResult
 from tasklane.session import publish_root
 from tasklane.sources.snapshot import Tables, read_input, read_tables, table_path, write_snapshot
@@ -97,22 +97,10 @@ def post_tasks(spark: SparkSession, root: str, target_root: str | None = None) -
     return _publish(spark, root, t, entities.post_tasks(t, parsed, manifest), target_root)
 
 
-def apply_action_log(spark: SparkSession, root: str, target_root: str | None = None,
-                     batch_key=None) -> DataFrame:
-    """Apply the whole action log and publish the next snapshot.
-
-    By default the log is one batch; pass ``batch_key`` (a column, such as
-    the UTC day of ``ts``) to apply it in consecutive batches.
-    """
-    from tasklane.operators.action_log import apply_action_log as apply_log
-
-    import uuid
-
+def apply_action_log(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Apply the whole action log in seq order and publish the next snapshot."""
     t = read_tables(spark, root)
-    work = f"{publish_root(spark)}/action_log-{uuid.uuid4().hex}"
-    key = batch_key if batch_key is not None else F.lit("log")
-    result = apply_log(t, read_input(spark, root, "action_log"), work, batch_key=key)
-    return _publish(spark, root, t, result, target_root)
+    return _publish(spark, root, t, action_log.apply_action_log(t, read_input(spark, root, "action_log")), target_root)
 
 
 def _post_tasks_sql() -> str:
