@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.llm.storage import read_table
+from tasklane.llm.string_tiling import BREAKS
 
 # Phrases that name a license without its full wording.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -50,8 +51,6 @@ TEMPLATES = {
 }
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var:\d+)>>")
-# In lower-cased UTF-8, ASCII characters other than letters and digits end a word.
-BREAKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def word_stream(text: str | None) -> bytes:

@@ -82,12 +82,12 @@ def fences(measured: DataFrame, group_cols: tuple[str, str], min_group: int = MI
         F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     merged = [F.kll_merge_agg_double(m).alias(f"{m}_up") for m in MEASURES]
     by_outer = groups.groupBy(F.col(outer).alias("_outer")).agg(F.sum("_n").alias("_n_up"), *merged)
-    overall = groups.agg(*merged).select([F.col(f"{m}_up").alias(f"{m}_all") for m in MEASURES])
-    joined = groups.join(by_outer, F.col(outer).eqNullSafe(F.col("_outer"))).join(F.broadcast(overall))
+    overall = groups.agg(F.struct(*merged).alias("_all"))
+    joined = groups.join(by_outer, F.col(outer).eqNullSafe(F.col("_outer"))).withColumn("_all", overall.scalar())
     out = []
     for name, least in MEASURES.items():
         sketch = (F.when(F.col("_n") >= min_group, F.col(name))
-                  .when(F.col("_n_up") >= min_group, F.col(f"{name}_up")).otherwise(F.col(f"{name}_all")))
+                  .when(F.col("_n_up") >= min_group, F.col(f"{name}_up")).otherwise(F.col(f"_all.{name}_up")))
         middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
         out.append((high + spreads * F.greatest(high - middle, F.lit(least))).alias(f"{name}_fence"))
     return joined.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(group_cols)], *out)

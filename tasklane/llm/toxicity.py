@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.llm.storage import read_table, stored
+from tasklane.llm.string_tiling import BREAKS
 
 # Insults per language, in lower case.
 LEXICONS = {
@@ -43,7 +44,6 @@ MIN_SUPPORT, MAX_CLEAN_SHARE = 4, 0.1
 TERMS_PER_ROW = 3
 STEM_LENGTHS = (3, 4, 5, 6)
 LEARNED_VOTERS = 6
-BREAKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 @dataclass(frozen=True)
