@@ -4,6 +4,10 @@ Every job publishes the tables it changed as a new snapshot (under
 ``target_root``, or the session's shared checkpoint folder) with the
 outcomes beside them, and returns the outcomes: one row per input row.
 Unchanged tables are not copied; the snapshot's manifest points to them.
+
+Commands and bodies come from ``root``, and so do the tables unless
+``tables_root`` names another folder, such as a snapshot that an earlier job
+published (``latest_snapshot`` finds it).
 """
 
 from __future__ import annotations
@@ -42,18 +46,18 @@ def _bodies(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
 
 
 def _command_job(action: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
-    def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        t = read_tables(spark, root)
-        return _publish(spark, root, t, op(t, _commands(spark, root, action)), target_root)
+    def job(spark: SparkSession, root: str, target_root: str | None = None, tables_root: str | None = None) -> DataFrame:
+        t = read_tables(spark, tables_root or root)
+        return _publish(spark, tables_root or root, t, op(t, _commands(spark, root, action)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
 
 
 def _body_job(endpoint: str, op: Callable[[Tables, DataFrame], WriteResult], doc: str):
-    def job(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-        t = read_tables(spark, root)
-        return _publish(spark, root, t, op(t, _bodies(spark, root, endpoint)), target_root)
+    def job(spark: SparkSession, root: str, target_root: str | None = None, tables_root: str | None = None) -> DataFrame:
+        t = read_tables(spark, tables_root or root)
+        return _publish(spark, tables_root or root, t, op(t, _bodies(spark, root, endpoint)), target_root)
     job.__name__ = op.__name__
     job.__doc__ = doc
     return job
@@ -88,19 +92,20 @@ remove_device_tokens = _body_job("device_token_delete", entities.remove_device_t
 record_orders = _body_job("order", entities.record_orders, "Record payment orders from order bodies.")
 
 
-def post_tasks(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def post_tasks(spark: SparkSession, root: str, target_root: str | None = None, tables_root: str | None = None) -> DataFrame:
     """Post valid task forms as tasks, with their attachment paths."""
-    t = read_tables(spark, root)
+    t = read_tables(spark, tables_root or root)
     forms = read_input(spark, root, "task_forms")
     parsed = ingest.parse_task_forms(forms)
     manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), forms, t.users)
-    return _publish(spark, root, t, entities.post_tasks(t, parsed, manifest), target_root)
+    return _publish(spark, tables_root or root, t, entities.post_tasks(t, parsed, manifest), target_root)
 
 
-def apply_action_log(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def apply_action_log(spark: SparkSession, root: str, target_root: str | None = None, tables_root: str | None = None) -> DataFrame:
     """Apply the whole action log in seq order and publish the next snapshot."""
-    t = read_tables(spark, root)
-    return _publish(spark, root, t, action_log.apply_action_log(t, read_input(spark, root, "action_log")), target_root)
+    t = read_tables(spark, tables_root or root)
+    result = action_log.apply_action_log(t, read_input(spark, root, "action_log"))
+    return _publish(spark, tables_root or root, t, result, target_root)
 
 
 def _post_tasks_sql() -> str:

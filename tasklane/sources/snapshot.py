@@ -73,7 +73,10 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
-    """Read the six entity tables from ``{root}/{table}.parquet``."""
+    """Read the six entity tables from ``{root}/{table}.parquet``, or from a published snapshot."""
+    fs, manifest = _fs_path(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if fs.exists(manifest):
+        return read_snapshot(spark, root)
     return Tables(**{n: read_input(spark, root, n) for n in schemas.ENTITY_SCHEMAS})
 
 
@@ -139,6 +142,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(marker))
 
 
+def latest_snapshot(spark: SparkSession, target_root: str) -> str:
+    """The folder of the complete snapshot published last under ``target_root``."""
+    fs, pattern = _fs_path(spark, f"{target_root.rstrip('/')}/snapshot=*/{MARKER}")
+    markers = fs.globStatus(pattern)
+    if not markers:
+        raise FileNotFoundError(f"no complete snapshot under {target_root}")
+    newest = max(markers, key=lambda m: m.getModificationTime())
+    return newest.getPath().getParent().toString()
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> Tables:
     """Read a snapshot folder written by :func:`write_snapshot`."""
     if not is_complete(spark, folder):
