@@ -26,8 +26,13 @@ def verify_payments(callbacks: DataFrame, payment_details: DataFrame, keys: Data
     The signature must equal the lower-case hex HMAC-SHA256 of
     ``order_id|payment_id`` exactly; no stored row changes.
     """
+    return verify_against_orders(callbacks, order_payment_ids(payment_details), keys)
+
+
+def verify_against_orders(callbacks: DataFrame, orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """As ``verify_payments``, with the payment id of each order already found by ``order_payment_ids``."""
     checked = callbacks.withColumn("signature_valid", signature_valid(callbacks, keys))
-    return checked.join(order_payment_ids(payment_details), "razorpay_order_id", "left")
+    return checked.join(orders, "razorpay_order_id", "left")
 
 
 def payment_reconciliation(payment_details: DataFrame, callbacks: DataFrame,

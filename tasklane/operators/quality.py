@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tasklane.functions.text import is_blank_or_null, is_email, known_category
 from tasklane.schemas import MAX_LEN
+from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
 
@@ -119,6 +120,11 @@ def rule_values(t: Tables) -> DataFrame:
     return _union_all(parts)
 
 
+def repeated_values(values: DataFrame) -> DataFrame:
+    """(rule, value, n_rows) of the values that more than one row holds."""
+    return values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+
+
 def unique_violations(t: Tables) -> DataFrame:
     """Values held by more than one row, per rule, with the sorted ids holding them.
 
@@ -127,7 +133,7 @@ def unique_violations(t: Tables) -> DataFrame:
     gathered into id lists.
     """
     values = rule_values(t)
-    repeated = values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    repeated = repeated_values(values)
     ids = (values.join(repeated.select("rule", "value"), ["rule", "value"], "left_semi")
            .groupBy("rule", "value").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     return repeated.join(ids, ["rule", "value"]).select("rule", "value", "n_rows", "ids")
@@ -177,7 +183,7 @@ def integrity_audit(t: Tables) -> DataFrame:
     valid = validate_rows(t).groupBy(
         F.concat(F.lit("valid:"), F.col("table_name"), F.lit("."), F.col("field")).alias("check")
     ).agg(F.count(F.lit(1)).alias("failures"))
-    unique = unique_violations(t).groupBy(F.concat(F.lit("unique:"), F.col("rule")).alias("check")) \
+    unique = repeated_values(rule_values(t)).groupBy(F.concat(F.lit("unique:"), F.col("rule")).alias("check")) \
         .agg(F.sum("n_rows").alias("failures"))
     refs = orphan_rows(t).groupBy(F.concat(F.lit("ref:"), F.col("ref")).alias("check")) \
         .agg(F.count(F.lit(1)).alias("failures"))
@@ -211,17 +217,21 @@ def cascade(t: Tables) -> tuple[Tables, DataFrame]:
     ``worker_id`` is not a reference and stays.
 
     Returns the new tables and the kept tasks whose ``payment_id`` was set
-    to NULL.
+    to NULL.  The ids kept in each table are stored, so that its children do not
+    derive it again.
     """
+    kept_ids = lambda df: cut_lineage(df.select("id"))
     users = _keep_with_parents(t.users, [("college_id", t.colleges)])
-    kept_tasks = _keep_with_parents(t.tasks, [("user_id", users), ("college_id", t.colleges)])
+    user_ids = kept_ids(users)
+    kept_tasks = _keep_with_parents(t.tasks, [("user_id", user_ids), ("college_id", t.colleges)])
     requests = _keep_with_parents(t.task_requests,
-                                  [("task_id", kept_tasks), ("task_worker_id", users)])
+                                  [("task_id", kept_ids(kept_tasks)), ("task_worker_id", user_ids)])
     payments = _keep_with_parents(t.payment_details,
-                                  [("task_request_id", requests), ("task_owner_id", users)])
-    tokens = _keep_with_parents(t.fcm_tokens, [("user_id", users)])
-    nulled = dangling(kept_tasks, "payment_id", payments)
-    tasks = null_missing_payments(kept_tasks, payments)
+                                  [("task_request_id", kept_ids(requests)), ("task_owner_id", user_ids)])
+    tokens = _keep_with_parents(t.fcm_tokens, [("user_id", user_ids)])
+    payment_ids = kept_ids(payments)
+    nulled = dangling(kept_tasks, "payment_id", payment_ids)
+    tasks = null_missing_payments(kept_tasks, payment_ids)
     return Tables(t.colleges, users, tasks, requests, payments, tokens), nulled
 
 

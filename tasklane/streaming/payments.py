@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tasklane import schemas
 from tasklane.operators import payments
+from tasklane.session import cut_lineage
 from tasklane.streaming import epochs
 
 VERDICT = T.StructType([T.StructField("callback_id", T.LongType()),
@@ -21,12 +22,14 @@ def start(spark: SparkSession, source: str, payment_details: DataFrame, keys: Da
     """Start verifying the callbacks of ``source`` against a fixed table of orders.
 
     Late callbacks are checked like any other: the check needs no event-time
-    state, so nothing is ever dropped.
+    state, so nothing is ever dropped.  The payment id of each order is found
+    once, before the first batch.
     """
     stream = epochs.read_stream(spark, source, schemas.PAYMENT_CALLBACKS, max_files_per_trigger)
+    orders = cut_lineage(payments.order_payment_ids(payment_details))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        verdicts = payments.verify_payments(batch, payment_details, keys)
+        verdicts = payments.verify_against_orders(batch, orders, keys)
         epochs.write_batch(verdicts.select("callback_id", "signature_valid", "payment_id"),
                            target, "verdicts", batch_id)
         epochs.mark_done(batch.sparkSession, target, batch_id)

@@ -64,14 +64,15 @@ def test_payment_stream_matches_batch(spark):
     run = tempfile.mkdtemp(prefix="run-")
     source = os.path.join(run, "in")
     os.makedirs(source)
-    feed(files, source)
     key = os.path.join(run, "key.txt")
     with open(key, "w") as fh:
         fh.write("test-only-key\n")  # made up for this test
     keys = read_key(spark, key)
     details = read_input(spark, root, "payment_details")
-    payments.start(spark, source, details, keys, f"{run}/ck", f"{run}/out",
-                   max_files_per_trigger=1).awaitTermination()
+    for arrived in (files[:2], files[2:]):  # stopped and started again in between
+        feed(arrived, source)
+        payments.start(spark, source, details, keys, f"{run}/ck", f"{run}/out",
+                       max_files_per_trigger=1).awaitTermination()
     got = payments.results(spark, f"{run}/out")
     from tasklane.operators import payments as batch
 
