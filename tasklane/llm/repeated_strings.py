@@ -7,6 +7,9 @@ whole, all their strings repeat; where a piece occurs in one run only, none
 does.  Runs in between, at the edges of copied passages, are split into parts of
 16 starts and compared again, and what is still open string by string.  No
 string is judged on a sample.
+
+Equal texts repeat from end to end, so one of each is compared with the others.
+These texts are stored once in buckets, and all comparisons read them there.
 """
 
 from __future__ import annotations
@@ -18,10 +21,10 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.llm.storage import read_table, stored
+from tasklane.llm.storage import read_table, stored, stored_by_key
 
 REPEATED_BYTES = 200
 PIECE_BYTES = 32  # a power of two
@@ -106,11 +109,13 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = runs.groupBy("piece", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "number", "anchor", "open")).alias("one"),
-        F.max("periodic").alias("periodic"))
+        F.max("periodic").alias("periodic"), F.max("open").alias("open"))
     variants = kinds.groupBy(F.col("piece").alias("_piece")).agg(
-        F.count(F.lit(1)).alias("variants"), F.sum("n").alias("total"), F.max("periodic").alias("_periodic"))
+        F.count(F.lit(1)).alias("variants"), F.sum("n").alias("total"), F.max("periodic").alias("_periodic"),
+        F.max(F.col("open") & (F.col("n") == 1)).alias("_unsettled"))
     telling = stored(kinds.join(variants.filter("total > 1 or _periodic"), F.col("piece") == F.col("_piece")).select(
-        "piece", "content", "n", "one", ((F.col("variants") > 1) | F.col("_periodic")).alias("mixed"),
+        "piece", "content", "n", "one",
+        (F.col("_unsettled") & ((F.col("variants") > 1) | F.col("_periodic"))).alias("mixed"),
         F.col("_periodic").alias("periodic")))
     whole = (runs.filter("open").join(telling.filter("n > 1").select("piece", "content"), ["piece", "content"])
              .select("key", "start", "number").distinct())
@@ -148,32 +153,36 @@ def to_bytes(text: str) -> np.ndarray:
 RUNS = "key binary, start long, number long, anchor long, piece long, content long, periodic boolean, open boolean"
 
 
-def find_repeats(docs: DataFrame, text_col: str = "text", length: int = REPEATED_BYTES) -> DataFrame:
-    """Runs of starts of repeated strings per distinct text: (key, starts), the key being the text's MD5."""
-    texts = docs.select(F.unhex(F.md5(F.encode(F.col(text_col), "UTF-8"))).alias("key"), F.col(text_col).alias("text")).filter(
-        F.octet_length("text") >= length)
+def distinct_texts(docs: DataFrame, text_col: str = "text", length: int = REPEATED_BYTES) -> DataFrame:
+    """Each different text of ``length`` bytes or more: its MD5 as ``key``, the text, and whether it has ``copies``."""
+    long = docs.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")).filter(F.octet_length("text") >= length)
+    return stored_by_key(long.groupBy("key").agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copies")), "key")
+
+
+def text_key(text: Column) -> Column:
+    return F.unhex(F.md5(F.encode(text, "UTF-8")))
 
+
+def find_repeats(texts: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
+    """Runs of starts of repeated strings, (key, starts), for those of the distinct texts that have no copies."""
     def tables(rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
         while part := list(islice(rows, ROWS)):
             yield pd.DataFrame(part, columns=["key", "start", "number", "anchor", "piece", "content", "periodic", "open"])
 
     def find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return tables((key, *run, True) for batch in batches for key, text in zip(batch["key"], batch["text"])
+        return tables((key, *run, not copies) for batch in batches
+                      for key, text, copies in zip(batch["key"], batch["text"], batch["copies"])
                       for run in runs_of(text.encode(), length))
 
     def split(mixed: DataFrame, parts) -> DataFrame:
         """The parts of the listed runs, read from their texts."""
-        lists = stored(mixed.groupBy("key").agg(F.collect_list(F.struct(
-            "start", "number", "anchor", "piece", "open")).alias("runs")).withColumnRenamed("key", "_key"))
-
         def list_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             return tables((key, *part) for batch in batches
                           for key, data, runs in zip(batch["key"], batch["text"].map(to_bytes), batch["runs"])
                           for run in runs for part in parts(data, run, length))
 
-        # A text that occurs several times lists its runs once.
-        return texts.join(lists, F.col("key") == F.col("_key")).select("key", "text", "runs").dropDuplicates(["key"]).mapInPandas(
-            list_parts, RUNS)
+        lists = mixed.groupBy("key").agg(F.collect_list(F.struct("start", "number", "anchor", "piece", "open")).alias("runs"))
+        return texts.join(lists, "key").select("key", "text", "runs").mapInPandas(list_parts, RUNS)
 
     whole, mixed = settle(stored(texts.mapInPandas(find_runs, RUNS)))
     whole_blocks, mixed_blocks = settle(stored(split(mixed.filter("not periodic"), blocks_of)))
@@ -193,17 +202,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty, repeated rows repeat each other's strings, an empty table gives an
     empty result, and other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    starts = stored(find_repeats(texts, "text", length)).withColumnRenamed("key", "_key")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = distinct_texts(docs.select(text.alias("text")), "text", length)
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
     def judge(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(t.encode(), [(s["start"], s["number"]) for s in runs] if runs is not None else [], length)
-                             for t, runs in zip(texts, starts)], columns=["n_removed", "n_spans", "kept_sha256"])
-
-    joined = texts.join(starts, F.unhex(F.md5(F.encode("text", "UTF-8"))) == F.col("_key"), "left")
-    return joined.select(F.col("_id").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"),
-                         judge("text", "starts").alias("_cut")).select(id_col, "n_bytes", "_cut.*")
+        return pd.DataFrame([cut(t.encode(), [(s["start"], s["number"]) for s in runs], length) for t, runs in zip(texts, starts)],
+                            columns=["n_removed", "n_spans", "kept_sha256"])
+
+    everywhere = F.array(F.struct(F.lit(0).cast("long").alias("start"),
+                                  (F.octet_length("text") - length + 1).cast("long").alias("number")))
+    cuts = (texts.join(find_repeats(texts, length), "key", "left").filter("copies or starts is not null")
+            .select(F.col("key").alias("_key"), judge("text", F.when(F.col("copies"), everywhere).otherwise(F.col("starts"))).alias("_cut")))
+    # From here on documents are known by their text's key: the texts themselves stay behind.
+    known = docs.select(F.col(id_col).alias("_id"), text_key(text).alias("_text_key"), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(F.encode(text, "UTF-8"), 256).alias("_sha256"))
+    return known.join(cuts, F.col("_text_key") == F.col("_key"), "left").select(
+        F.col("_id").alias(id_col), "n_bytes", F.coalesce("_cut.n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("_cut.n_spans", F.lit(0).cast("long")).alias("n_spans"), F.coalesce("_cut.kept_sha256", "_sha256").alias("kept_sha256"))
 
 
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,20 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, in one bucket of files per hash of ``key``: joins on it then leave these rows where they are.
+
+    There are as many buckets as ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    name = f"by_key_{uuid.uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("compression", "zstd")
+     .option("path", f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}").saveAsTable(name))
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files are external to it
+    return rows
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
