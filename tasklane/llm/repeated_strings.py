@@ -118,7 +118,7 @@ def settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("_unsettled") & ((F.col("variants") > 1) | F.col("_periodic"))).alias("mixed"),
         F.col("_periodic").alias("periodic")))
     whole = (runs.filter("open").join(telling.filter("n > 1").select("piece", "content"), ["piece", "content"])
-             .select("key", "start", "number").distinct())
+             .select("key", "start", "number"))
     mixed = telling.filter("mixed").select(
         "one.key", "one.start", "one.number", "one.anchor", "piece", "periodic",
         (F.col("one.open") & (F.col("n") == 1)).alias("open"))
