@@ -29,7 +29,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, scores below one half."""
-    model = toxicity.train(toxicity.labelled_sample(docs, read_table(spark, root, "labels")))
+    model = toxicity.train(docs, read_table(spark, root, "labels"))
     return toxicity.score_texts(docs, model, "text", "_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
 
 

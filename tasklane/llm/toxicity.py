@@ -2,10 +2,10 @@
 
 Many weak voters look for insults: word lists of four languages, stems that
 labelled rows show to be insulting, and patterns of shouting.  A generative
-model of their votes over the corpus estimates how often each voter is right
-and which ones repeat each other, and turns votes into posterior labels.  A
-linear classifier over insulting terms learns from those labels and scores
-every text.
+model of their votes over all documents, labelled or not, estimates how often
+each voter is right and which ones repeat each other, and turns votes into
+posterior labels.  A linear classifier over insulting terms learns from those
+labels and scores every text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +36,14 @@ LEXICONS = {
 # Patterns, as Java regular expressions.
 PATTERNS = (r"(?i)\b(?:you|u) (?:are|r) (?:a|an|such)\b", r"!{3,}", r"\b[A-Z]{4,} [A-Z]{4,} [A-Z]{4,}\b")
 
-#: At most about so many labelled rows choose terms and train the classifier.
-MAX_LABELLED = 10_000
-#: A learned term stands in so many toxic rows that no other term explains, and hardly ever in clean ones.
+#: A learned term is among the most telling ones of so many toxic rows, and hardly ever in clean ones.
 MIN_SUPPORT, MAX_CLEAN_SHARE = 4, 0.1
 #: So many terms may explain one toxic row, so that voters overlap.
 TERMS_PER_ROW = 3
 STEM_LENGTHS = (3, 4, 5, 6)
 LEARNED_VOTERS = 6
+#: What the votes say about a pattern weighs as much as so many labels of it.
+BELIEF_LABELS = 4
 
 
 @dataclass(frozen=True)
@@ -67,48 +67,48 @@ def automaton_of(terms: list[str]) -> ahocorasick.Automaton:
 
 
 def choose_terms(rows: DataFrame) -> list[str]:
-    """Stems and words that tell toxic rows (label, text) from clean ones, most telling first.
+    """Stems and words that tell toxic rows (row, text, toxic, clean) from clean ones, most telling first.
 
-    Picks the term that explains most toxic rows not yet explained often enough,
-    again and again, so that words shared by copies of one toxic text are
-    hardly taken for insults.  Works on the bounded sample's toxic rows only.
+    ``toxic`` and ``clean`` count a row's labels.  Each toxic row names the few
+    terms that tell most over all rows, and a term that enough rows name is
+    chosen, so that words shared by copies of one toxic text are hardly taken
+    for insults.
     """
     stems = ", ".join(f"if(length(w) > {n}, concat(' ', left(w, {n})), null)" for n in STEM_LENGTHS)
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")), lambda w: w != "")
     terms = (rows.withColumn("_words", words)
-             .select("row", "label", F.explode(F.array_distinct(F.flatten(F.expr(
+             .select("row", "toxic", "clean", F.explode(F.array_distinct(F.flatten(F.expr(
                  f"transform(_words, w -> array(concat(' ', w, ' '), {stems}))")))).alias("term"))
              .filter("term is not null"))
-    counts = terms.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    telling = counts.filter((F.col("toxic") >= MIN_SUPPORT) & (F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic")))
-    places = terms.filter("label = 1").join(telling, "term").groupBy("term", "clean").agg(F.collect_list("row").alias("rows"))
-    left = {r["term"]: (set(r["rows"]), r["clean"]) for r in places.toLocalIterator()}
-    needed = {row: TERMS_PER_ROW for rows_of, _ in left.values() for row in rows_of}
-    chosen: list[str] = []
-    while left:
-        best = max(left, key=lambda t: (len(left[t][0]) - 5 * left[t][1], len(t), t))
-        covered, _ = left.pop(best)
-        chosen.append(best)
-        for row in covered:
-            needed[row] -= 1
-        done = {row for row in covered if not needed[row]}
-        left = {t: (r - done, c) for t, (r, c) in left.items() if not best.startswith(t)}  # its own stems add nothing
-        left = {t: (r, c) for t, (r, c) in left.items() if len(r) >= MIN_SUPPORT}
-    return chosen
-
-
-def posterior_labels(votes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, turns: int = 50) -> np.ndarray:
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    # Written first: its size is then known, and a small table spares the rows a shuffle by term.
+    telling = stored(counts.filter((F.col("toxic") >= MIN_SUPPORT) & (F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic")))
+                     .select("term", F.struct((F.col("toxic") - 5 * F.col("clean")).alias("lead"),
+                                              F.length("term").alias("length"), "term").alias("rank")))
+    ranked = (terms.filter("toxic > 0").select("row", "term").join(telling, "term")
+              .groupBy("row").agg(F.sort_array(F.collect_set("rank"), asc=False).alias("ranks")))
+    # A word's own stems add nothing to it.
+    named = F.aggregate("ranks", F.slice("ranks", 1, 0), lambda best, r: F.when(
+        (F.size(best) < TERMS_PER_ROW) & ~F.exists(best, lambda b: b["term"].startswith(r["term"])),
+        F.concat(best, F.array(r))).otherwise(best))
+    chosen = ranked.select(F.explode(named).alias("rank")).groupBy("rank").count().filter(F.col("count") >= MIN_SUPPORT)
+    return [r["term"] for r in chosen.orderBy(F.desc("rank")).select("rank.term").collect()]  # a vocabulary, like the model
+
+
+def posterior_labels(votes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, labels: np.ndarray,
+                     turns: int = 50) -> np.ndarray:
     """Chance that each vote pattern (rows of 0 and 1, with its count) is toxic.
 
     Expectation-maximization over each voter's rate of votes on toxic and on
-    clean texts.  Labelled toxic texts per pattern anchor the classes: they
-    weigh as much as the model's own belief.  A voter's evidence is divided by how many voters it repeats:
+    clean texts.  A pattern's labels anchor the classes: the more there are, the
+    less the model's own belief weighs, which stands alone where there are none.
+    A voter's evidence is divided by how many voters it repeats:
     one plus its positive correlations with the others within a class.
     """
     votes = votes.astype(float)
-    labelled = chance = toxic / np.maximum(counts, 1)
+    anchored = lambda belief: (toxic + BELIEF_LABELS * belief) / (labels + BELIEF_LABELS)
+    chance = anchored(toxic.sum() / max(labels.sum(), 1))
     for _ in range(turns):
-        chance = (chance + labelled) / 2
         rates, shares = [], []
         correlation = np.zeros((votes.shape[1],) * 2)
         for weight in (counts * chance, counts * (1 - chance)):
@@ -124,62 +124,62 @@ def posterior_labels(votes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, t
         off = np.log((1 - rates[0]) / (1 - rates[1]))
         evidence = votes * on + (1 - votes) * off
         odds = math.log(shares[0] / shares[1]) + evidence @ (1 / (1 + correlation.sum(1)))
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        chance = anchored(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
     return chance
 
 
-def train(rows: DataFrame) -> ToxicityModel:
-    """Fit on labelled rows (row, text, label)."""
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic") -> ToxicityModel:
+    """Fit on all documents, and on all labels outside the held-out fifth."""
+    label = F.col(label_col).cast("int")
+    usable = stored(labels.filter(label.isNotNull() & ~held_out(F.col(id_col))).groupBy(F.col(id_col).alias("_id"))
+                    .agg(F.sum(label).alias("toxic"), F.sum(1 - label).alias("clean")))
+    texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
     known = {f" {w} ": v for v, words in enumerate(LEXICONS.values()) for w in words}
-    learned = [t for t in choose_terms(rows) if t not in known]
+    learned = [t for t in choose_terms(texts.join(usable, F.col("row") == F.col("_id"))) if t not in known]
     terms = [*known, *learned]
     voter_of = [*known.values(), *(len(LEXICONS) + i % LEARNED_VOTERS for i in range(len(learned)))]
-    n_voters = len(LEXICONS) + LEARNED_VOTERS + len(PATTERNS)
+    n_voters = len(LEXICONS) + LEARNED_VOTERS
 
-    @F.pandas_udf("array<int>")
-    def present(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("terms array<int>, votes string")
+    def present(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = automaton_of(terms)
-        for texts in batches:
-            yield pd.Series([sorted({n for _, n in automaton.iter(word_stream(t))}) for t in texts])
-
-    found = stored(rows.select("label", present("text").alias("terms"),
-                               F.array(*[F.regexp_like("text", F.lit(p)).cast("int") for p in PATTERNS]).alias("shouts")))
-    voters = F.array(*[F.lit(v) for v in voter_of])
-    votes = F.concat(F.transform(F.sequence(F.lit(0), F.lit(len(LEXICONS) + LEARNED_VOTERS - 1)), lambda v: F.exists(
-        "terms", lambda t: F.get(voters, t) == v).cast("int")), F.transform("shouts", lambda s: F.coalesce(s, F.lit(0))))
-    found = found.withColumn("votes", F.array_join(votes, ""))
-    patterns = found.groupBy("votes").agg(F.count(F.lit(1)).alias("count"), F.sum("label").alias("toxic")).collect()  # at most 2 to the number of voters
-    matrix = np.array([[int(v) for v in p["votes"]] for p in patterns]).reshape(-1, n_voters)
-    chances = posterior_labels(matrix, np.array([float(p["count"]) for p in patterns]),
-                               np.array([float(p["toxic"]) for p in patterns])) if patterns else []
-    posterior = F.create_map(*[x for p, c in zip(patterns, chances) for x in (F.lit(p["votes"]), F.lit(float(c)))])
-    labelled = found.select("terms", (posterior[F.col("votes")] if patterns else F.lit(0.0)).alias("chance"))
-    # A row for each listed insult alone and some without any keep rare terms and one-sided samples stable.
-    prior = rows.sparkSession.createDataFrame([([i], 1.0) for i in range(len(known))] + [([], 0.0)] * 20,
-                                              "terms array<int>, chance double")
-    examples = labelled.unionByName(prior).select(
-        array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(len(terms) - 1)),
-                                    lambda t: F.array_contains("terms", t).cast("double"))).alias("features"),
-        F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("chance").alias("weight")),
-                          F.struct(F.lit(0.0).alias("label"), (1 - F.col("chance")).alias("weight")))).alias("y"))
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50).fit(
-        stored(examples.select("features", "y.*").filter("weight > 0.001")))
+        for batch in batches:
+            found = [sorted({n for _, n in automaton.iter(word_stream(t))}) for t in batch]
+            voters = [{voter_of[n] for n in numbers} for numbers in found]
+            yield pd.DataFrame({"terms": found, "votes": ["".join("01"[v in on] for v in range(n_voters)) for on in voters]})
+
+    shouts = [F.coalesce(F.regexp_like("text", F.lit(p)).cast("int"), F.lit(0)).cast("string") for p in PATTERNS]
+    found = stored(texts.select("row", present("text").alias("found"), F.concat(*shouts).alias("shouts"))
+                   .select("row", "found.terms", F.concat("found.votes", "shouts").alias("votes")))
+    patterns = (found.join(usable, F.col("row") == F.col("_id"), "left").groupBy("votes")
+                .agg(F.count(F.lit(1)).alias("count"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"),
+                     F.coalesce(F.sum(F.col("toxic") + F.col("clean")), F.lit(0)).alias("labels"))
+                .collect())  # at most 2 to the number of voters
+    matrix = np.array([[int(v) for v in p["votes"]] for p in patterns]).reshape(-1, n_voters + len(PATTERNS))
+    counts, toxic, labelled = (np.array([float(p[c]) for p in patterns]) for c in ("count", "toxic", "labels"))
+    chances = posterior_labels(matrix, counts, toxic, labelled) if patterns else []
+    posterior = docs.sparkSession.createDataFrame([(p["votes"], float(c)) for p, c in zip(patterns, chances)],
+                                                  "votes string, chance double")
+    judged = (found.groupBy("terms", "votes").agg(F.count(F.lit(1)).cast("double").alias("n"))
+              .join(F.broadcast(posterior), "votes").select("terms", "chance", "n"))
+    # A row for each listed insult alone and some without any keep rare terms and one-sided labels stable.
+    prior = docs.sparkSession.createDataFrame([([i], 1.0, 1.0) for i in range(len(known))] + [([], 0.0, 20.0)],
+                                              "terms array<int>, chance double, n double")
+    examples = judged.unionByName(prior).select(
+        F.col("terms").cast("array<string>").alias("terms"),
+        F.explode(F.array(F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("chance")).alias("weight")),
+                          F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("chance"))).alias("weight")))).alias("y"))
+    vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(terms))], "terms", "features")
+    # The penalty weighs as much as a tenth of one text, however many there are, so that rare insults count in full.
+    fitted = LogisticRegression(weightCol="weight", regParam=0.1 / (sum(counts) + len(known) + 20), standardization=False,
+                                maxIter=50).fit(
+        stored(vectors.transform(examples.select("terms", "y.*").filter("weight > 0.001")).drop("terms")))
     return ToxicityModel(dict(zip(terms, map(float, fitted.coefficients))), float(fitted.intercept))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", max_rows: int = MAX_LABELLED) -> DataFrame:
-    """About ``max_rows`` labelled documents outside the held-out fifth, as (row, text, label)."""
-    usable = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).filter(
-        F.col("label").isNotNull() & ~held_out(F.col("_id")))
-    share = min(1.0, max_rows / max(usable.count(), 1))
-    picked = usable.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return stored(docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text")).join(
-        F.broadcast(picked), F.col("row") == F.col("_id")).select("row", F.coalesce("text", F.lit("")).alias("text"), "label"))
-
-
 def held_out(doc_id):
-    """Whether a row belongs to the fifth that is never learned from."""
+    """Whether a row belongs to the fifth whose labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
@@ -200,11 +200,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", s
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: held_out, score and predicted.
 
-    Only texts are scored; labels choose terms on rows outside the held-out
-    fifth.  Without labels the word lists alone decide.  Repeated rows get equal
+    Only texts are scored; labels outside the held-out fifth choose terms and
+    anchor the votes.  Without labels the word lists alone decide.  Repeated rows get equal
     scores, an empty table gives an empty result, and other columns are ignored.
     """
-    model = train(labelled_sample(docs, labels, id_col, text_col))
+    model = train(docs, labels, id_col, text_col)
     scored = score_texts(docs.select(id_col, text_col), model, text_col, "score")
     return scored.select(id_col, held_out(F.col(id_col)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
