@@ -2,9 +2,9 @@
 
 Assigned passwords, access keys and long hexadecimal runs are always secrets.
 Other random-looking tokens are candidates.  For each of them the whole corpus
-is asked how many repositories and owners hold it: what many owners copied is a
-published example or a checksum, what one or two own looks like a live
-credential and is reported as well.
+is asked how many owners hold it: what many owners copied is a published example
+or a checksum, what one or two own looks like a live credential and is reported
+as well, in however many documents they repeat it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ BASE_KINDS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MAX_OWNERS = 2
-MAX_REPOSITORIES = 20
 MASK = "[SECRET]"
 
 
@@ -57,33 +56,30 @@ def looks_random(value: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 repository_col: str = "doc_id", max_owners: int = MAX_OWNERS,
-                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+                 max_owners: int = MAX_OWNERS) -> DataFrame:
     """One row per document: ``base`` and ``live`` spans (start, end, kind, value).
 
-    A candidate is live if at most ``max_owners`` owners and
-    ``max_repositories`` repositories hold it; a null owner or repository counts
-    as one of its own.  Null texts count as empty, repeated rows are all
+    A candidate is live if at most ``max_owners`` owners hold it; a null owner
+    counts as one of its own.  Null texts count as empty, repeated rows are all
     reported, an empty table gives an empty result, and other columns are ignored.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
     base = F.concat(*[find_spans(text, kind, *how) for kind, how in BASE_KINDS.items()])
     found = stored(
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                    F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("_owner"),
-                    F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("_repository"))
-        .select(F.monotonically_increasing_id().alias("_row"), "_id", "_owner", "_repository",
+                    F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("_owner"))
+        .select(F.monotonically_increasing_id().alias("_row"), "_id", "_owner",
                 base.alias("base"),
                 F.filter(find_spans(text, "owned", CANDIDATE, 20, 0), lambda s: looks_random(s["value"])).alias("_more")))
     # Candidates that a base span already covers need no verdict.
     apart = F.filter("_more", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    candidates = (found.select("_row", "_owner", "_repository", F.explode(apart).alias("span"))
+    candidates = (found.select("_row", "_owner", F.explode(apart).alias("span"))
                   .withColumn("_hash", F.sha2("span.value", 256)))
     # Counted in two steps, so that a token copied everywhere is summed up before it meets in one task.
-    live = (candidates.groupBy("_hash", "_owner", "_repository").agg(F.lit(1).alias("_one"))
-            .groupBy("_hash", "_owner").agg(F.count("_one").alias("_n"))
-            .groupBy("_hash").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_n").alias("_repositories"))
-            .filter((F.col("_owners") <= max_owners) & (F.col("_repositories") <= max_repositories)).select("_hash"))
+    # Written first: with its size known, a small table spares the candidates a shuffle by token.
+    live = stored(candidates.select("_hash", "_owner").distinct()
+                  .groupBy("_hash").agg(F.count(F.lit(1)).alias("_owners"))
+                  .filter(F.col("_owners") <= max_owners).select("_hash"))
     owned = (candidates.join(live, "_hash").groupBy("_row").agg(F.sort_array(F.collect_list("span")).alias("live")))
     return found.join(owned, "_row", "left").select(
         F.col("_id").alias(id_col), "base", F.coalesce("live", F.array().cast(found.schema["base"].dataType)).alias("live"))
@@ -94,7 +90,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``id_col`` tells documents apart.  Only documents with live tokens take part in the join.
     """
-    scanned = scan_secrets(docs, id_col, text_col, owner_col, id_col)
+    scanned = scan_secrets(docs, id_col, text_col, owner_col)
     # Written first: its size is then known, and a small table spares the texts a shuffle.
     live = stored(scanned.filter(F.size("live") > 0).groupBy(F.col(id_col).alias("_id"))
                   .agg(F.array_distinct(F.flatten(F.collect_list("live.value"))).alias("_live")))
@@ -119,7 +115,7 @@ def _digest(spans: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Scan every row of ``documents``; its source owns a document, and each document is a repository."""
+    """Scan every row of ``documents``; its source owns a document."""
     spans = scan_secrets(read_table(spark, root, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return spans.select("doc_id", *[count(k) for k in BASE_KINDS], F.sha2(_digest(F.col("base")), 256).alias("base_sha256"),
