@@ -85,7 +85,7 @@ def _kind(entity: Column) -> Column:
 
 
 def _unit(entity: Column) -> Column:
-    """What must stay distinct: of a name the surname, else the whole entity."""
+    """What must stay distinct: of a name the surname, and apart from it the given name; else the whole entity."""
     return F.when(_kind(entity) == "name", F.regexp_extract(entity, NAME_PARTS, 4)).otherwise(entity)
 
 
@@ -108,16 +108,37 @@ def _surrogate(kind: Column, unit: Column, attempt: Column, hmac: Callable[[Colu
     return _let(hmac(F.concat_ws("|", kind, unit, attempt.cast("string"))), number_of)
 
 
-def _in_text(entity: Column, surrogate: Column, hmac: Callable[[Column], Column]) -> Column:
-    """The surrogate in the entity's form: names keep their title and get a given name of its gender."""
-    title, given, gap = (F.regexp_extract(entity, NAME_PARTS, g) for g in (1, 2, 3))
-    female = title.rlike(rf"^(?:{'|'.join(HONORIFICS['female'])})\.? ")
-    cyrillic = given.rlike(r"\p{IsCyrillic}")
-    picked = _let(_number(hmac(given), F.lit(0)), lambda n: (
-        F.when(female & cyrillic, _pick(GIVEN_NAMES["female", "cyrillic"], n))
-        .when(cyrillic, _pick(GIVEN_NAMES["male", "cyrillic"], n))
-        .when(female, _pick(GIVEN_NAMES["female", "latin"], n)).otherwise(_pick(GIVEN_NAMES["male", "latin"], n))))
-    return F.when(_kind(entity) == "name", F.concat(title, F.when(given == "", "").otherwise(picked), gap, surrogate)).otherwise(surrogate)
+def _given(entity: Column) -> Column:
+    return F.regexp_extract(entity, NAME_PARTS, 2)
+
+
+def _given_kind(entity: Column) -> Column:
+    """Gender and script of a name's given name, as in ``male latin``; null where there is none."""
+    title, given = F.regexp_extract(entity, NAME_PARTS, 1), _given(entity)
+    gender = F.when(title.rlike(rf"^(?:{'|'.join(HONORIFICS['female'])})\.? "), "female").otherwise("male")
+    return F.when((_kind(entity) == "name") & (given != ""), F.concat_ws(
+        " ", gender, F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")))
+
+
+def _given_surrogate(kind: Column, given: Column, attempt: Column, hmac: Callable[[Column], Column]) -> Column:
+    """A common given name at first, then made-up ones that grow with each attempt."""
+    def name_of(digest: Column) -> Column:
+        found = F.lit(None).cast("string")
+        for (gender, script), names in GIVEN_NAMES.items():
+            ending = {"latin": "ia", "cyrillic": "ия"}[script] if gender == "female" else ""
+            grown = F.concat(F.initcap(F.array_join(F.transform(
+                F.sequence(F.lit(0), attempt + 1), lambda i: _pick(SYLLABLES[script], _number(digest, i))), "")), F.lit(ending))
+            found = F.when(kind == f"{gender} {script}", F.when(attempt == 0, _pick(names, _number(digest, F.lit(0))))
+                           .otherwise(grown)).otherwise(found)
+        return found
+
+    return _let(hmac(F.concat_ws("|", kind, given, attempt.cast("string"))), name_of)
+
+
+def _in_text(entity: Column, surrogate: Column, given: Column) -> Column:
+    """The surrogate in the entity's form: names keep their title and get the surrogate of their given name."""
+    title, gap = (F.regexp_extract(entity, NAME_PARTS, g) for g in (1, 3))
+    return F.when(_kind(entity) == "name", F.concat(title, F.coalesce(given, F.lit("")), gap, surrogate)).otherwise(surrogate)
 
 
 def redrawn_units(units: DataFrame, draw: Callable[[Column, Column, Column], Column]) -> DataFrame:
@@ -151,16 +172,24 @@ def replace_personal_data(docs: DataFrame, keys: DataFrame, id_col: str = "doc_i
     found = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).withColumn(
         "_entities", F.regexp_extract_all("_text", F.lit(ANY), F.lit(0)))
     entities = stored(found.filter(F.size("_entities") > 0).select("_id", F.explode(F.array_distinct("_entities")).alias("e"))
-                      .select("_id", _kind(F.col("e")).alias("kind"), _unit(F.col("e")).alias("unit")))
+                      .select("_id", F.inline(F.array(
+                          F.struct(_kind(F.col("e")).alias("kind"), _unit(F.col("e")).alias("unit")),
+                          F.struct(_given_kind(F.col("e")).alias("kind"), _given(F.col("e")).alias("unit")))))
+                      .filter("kind is not null"))
     units = keyed(entities.select("kind", "unit").distinct())
-    moved = redrawn_units(units, lambda kind, unit, attempt: _surrogate(kind, unit, attempt, hmac))
-    # Few documents hold a redrawn entity; their table is written so that its size is known to the join.
+    moved = redrawn_units(units, lambda kind, unit, attempt: F.when(
+        kind.isin(*map(" ".join, GIVEN_NAMES)), _given_surrogate(kind, unit, attempt, hmac)).otherwise(
+        _surrogate(kind, unit, attempt, hmac)))
+    # Only documents that hold a redrawn entity; their table is written so that its size is known to the join.
     attempts = stored(entities.join(moved, ["kind", "unit"]).groupBy("_id").agg(F.map_from_entries(
         F.collect_set(F.struct(F.concat_ws("|", "kind", "unit").alias("k"), F.col("attempt").alias("a")))).alias("_attempts"))
         .withColumnRenamed("_id", "_of"))
     joined = keyed(found.join(attempts, F.col("_id").eqNullSafe(F.col("_of")), "left"))
-    attempt = lambda e: F.coalesce(F.col("_attempts")[F.concat_ws("|", _kind(e), _unit(e))], F.lit(0))
-    surrogates = F.transform("_entities", lambda e: _in_text(e, _surrogate(_kind(e), _unit(e), attempt(e), hmac), hmac))
+    attempt = lambda kind, unit: F.coalesce(F.col("_attempts")[F.concat_ws("|", kind, unit)], F.lit(0))
+    given = lambda e: F.when(_given_kind(e).isNotNull(), _given_surrogate(
+        _given_kind(e), _given(e), attempt(_given_kind(e), _given(e)), hmac))
+    surrogates = F.transform("_entities", lambda e: _in_text(
+        e, _surrogate(_kind(e), _unit(e), attempt(_kind(e), _unit(e)), hmac), given(e)))
     text = F.array_join(F.zip_with(F.split("_text", ANY, -1), surrogates, lambda p, s: F.concat(p, F.coalesce(s, F.lit("")))), "")
     return joined.select(F.col("_id").alias(id_col), F.when(F.size("_entities") > 0, text).otherwise(F.col("_text")).alias(text_col),
                          F.greatest(F.size("_entities"), F.lit(0)).alias("n_entities"))
