@@ -22,7 +22,24 @@ KEY_FILE_SETTING = "spark.tasklane.surrogateKeyFile"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
+_GAP = r"[ \u00A0\u202F./-]"
+_ALONE = r"(?<![\p{L}0-9+.,_/=-])", r"(?![\p{L}0-9_]|[.,][0-9])"
+PHONE = "(?:" + "|".join((
+    r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    # With a country code: 8 to 15 digits, in one piece or in any groups.
+    r"(?<![0-9+])\+[0-9]{8,15}(?![0-9])",
+    rf"(?<![0-9+])\+[0-9](?:(?:{_GAP}| ?\(|\){_GAP}?)?[0-9]){{7,14}}(?![0-9])",
+    # French: ten digits in pairs.
+    _ALONE[0] + "0[1-9](?:" + "|".join(f"(?:{gap}[0-9]{{2}}){{4}}" for gap in (r"[ \u00A0\u202F]", r"\.", "-", "")) + ")" + _ALONE[1],
+    # Spanish: nine digits.
+    _ALONE[0] + r"[6-9][0-9]{2}(?:[ \u00A0-]?[0-9]{3}[ \u00A0-]?[0-9]{3}|(?:[ \u00A0-][0-9]{2}){3})" + _ALONE[1],
+    # German and British: an area code that begins with 0, and the number in up to three groups.
+    _ALONE[0] + r"(?:\(0[1-9][0-9]{1,4}\)|0[1-9][0-9]{1,4})(?: ?[/-] ?| )?(?:[0-9]{5,8}|[0-9]{2,4}(?: [0-9]{2,4}){1,3})" + _ALONE[1],
+    # American: ten digits.
+    _ALONE[0] + r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-]?)[2-9][0-9]{2}[ .-]?[0-9]{4}" + _ALONE[1],
+)) + ")"
+# What a surrogate keeps of a phone number: its country code, or the 0 before an area code.
+PHONE_PREFIX = r"^(?:\+(?:[17]|[0-9]{1,3}(?![0-9])|[0-9]{2})|\(?0)"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 # Honorifics tell a name's gender; its letters tell the script.
 HONORIFICS = {
@@ -94,7 +111,7 @@ def _surrogate(kind: Column, unit: Column, attempt: Column, hmac: Callable[[Colu
         syllables = lambda script: F.initcap(F.array_join(F.transform(
             F.sequence(F.lit(0), attempt + 2), lambda i: _pick(SYLLABLES[script], _number(digest, i))), ""))
         octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(digest, i) % 254 + 1).cast("string")), ".")
-        prefix = F.regexp_extract(unit, r"^(\+[0-9]+)?", 0)
+        prefix = F.regexp_extract(unit, PHONE_PREFIX, 0)
         return (F.when(kind == "email", F.concat(
                     _scrambled(F.substring_index(unit, "@", 1), digest), F.lit("@"),
                     _let(hmac(F.substring_index(unit, "@", -1)), lambda d: _scrambled(
