@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tasklane.llm.storage import read_table, stored
 
@@ -31,20 +32,31 @@ TOKEN_BYTES = 4
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizers file.
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """Text to token ids by the byte-level BPE vocabulary of a tokenizers file.
 
     Such files write each byte as a printable character: itself where it has
-    one, else the next free code point from 256 on.
+    one, else the next free code point from 256 on.  Texts that hold one of the
+    file's added tokens, which have ids of their own, go to the slower
+    tokenizer that knows their rules.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        stated = json.load(file)
+    added = [token["content"] for token in stated["added_tokens"]]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     as_byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(as_byte[c] for c in token): number for token, number in vocabulary.items()
-             if all(c in as_byte for c in token) and not token.startswith("<|")}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(as_byte[c] for c in token): number for token, number in stated["model"]["vocab"].items()
+             if all(c in as_byte for c in token) and token not in added}
+    plain = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return whole.encode(text, add_special_tokens=False).ids
+        return plain.encode_ordinary(text)
+
+    return encode
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -54,12 +66,13 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     ``ids`` holds little-endian unsigned 32-bit ids.  Each document ends with
     ``end_id``, so an empty or null text is one token long.  Repeated rows are
     packed each on its own, an empty table gives an empty result, and other
-    columns are ignored.  Strings of special tokens count as ordinary text.
+    columns are ignored.  The vocabulary's added tokens keep their ids where a
+    text spells them out.
     """
     schema = docs.select(F.col(id_col)).schema.add("_ids", "binary").add("_part", "integer").add("_before", "long")
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_encoding(tokenizer_path).encode_ordinary
+        encode = load_encoder(tokenizer_path)
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [np.array([*encode(t or ""), end_id], "<u4").tobytes() for t in batch[text_col]]
