@@ -9,6 +9,7 @@ the automaton accepts: all mandatory wording is there, exactly and in order.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections.abc import Iterator
 
@@ -22,11 +23,59 @@ from tasklane.llm.string_tiling import BREAKS
 # Phrases that name a license without its full wording.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Full texts in the folder ``licenses``, and where their terms begin and end; what stands around them varies.
+FULL_TEXTS = {
+    "apache-2.0": ("Apache-2.0.txt", "1. Definitions.", "END OF TERMS AND CONDITIONS"),
+    "gpl-2.0": ("GPL-2.txt", "0. This License applies", "END OF TERMS AND CONDITIONS"),
+    "gpl-3.0": ("GPL-3.txt", "0. Definitions.", "END OF TERMS AND CONDITIONS"),
+    "lgpl-2.1": ("LGPL-2.1.txt", "0. This License Agreement applies", "END OF TERMS AND CONDITIONS"),
+    "lgpl-3.0": ("LGPL-3.txt", "0. Additional Definitions.", None),
+    "mpl-2.0": ("MPL-2.0.txt", "1. Definitions", "Exhibit A - "),
+}
+
+
+def terms_of(file: str, begin: str, end: str | None) -> str:
+    """The terms of a full license text."""
+    text = pkgutil.get_data("tasklane.llm", f"licenses/{file}").decode()
+    start = text.index(begin)
+    return text[start:text.index(end, start) if end else None]
+
+
+def gnu_notice(name: str, version: str) -> str:
+    """The usual notice and file header of a GNU license."""
+    return (f"<<beginOptional>>licensed<<endOptional>> under the <<beginOptional>>terms of the<<endOptional>> gnu {name} public "
+            "license<<beginOptional>> as published by the free software foundation<<endOptional>>"
+            f"<<beginOptional>>, either<<endOptional>> version {version}")
+
+
+BSD_CONDITIONS = """redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: <<var:1>> redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. <<var:1>> redistributions in binary form must reproduce the
+        above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. """
+BSD_NAMES = """<<var:1>> neither the name<<beginOptional>>s<<endOptional>> of <<var:20>> nor the names of <<var:6>> contributors may
+        be used to endorse or promote products derived from this software without specific prior written permission. """
+BSD_DISCLAIMER = """this software is provided by <<var:20>> "as is" and any express or implied warranties, including, but not
+        limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. in no
+        event shall <<var:20>> be liable for any direct, indirect, incidental, special, exemplary, or consequential damages
+        (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or
+        business interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort
+        (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+        possibility of such damage."""
+
 TEMPLATES = {
     "apache-2.0-notice": "licensed under the apache license<<beginOptional>>, version 2.0<<endOptional>>",
-    "gpl-3.0-notice": "licensed under the <<beginOptional>>terms of the<<endOptional>> gnu general public license"
-                      "<<beginOptional>> as published by the free software foundation<<endOptional>>"
-                      "<<beginOptional>>, either<<endOptional>> version 3",
+    "gpl-2.0-notice": gnu_notice("general", "2"),
+    "gpl-3.0-notice": gnu_notice("general", "3"),
+    "lgpl-2.0-notice": gnu_notice("library general", "2"),
+    "lgpl-2.1-notice": gnu_notice("lesser general", "2.1"),
+    "lgpl-3.0-notice": gnu_notice("lesser general", "3"),
+    "agpl-3.0-notice": gnu_notice("affero general", "3"),
+    "mpl-2.0-notice": "subject to the terms of the mozilla public license, <<beginOptional>>v.<<endOptional>>"
+                      "<<beginOptional>>version<<endOptional>> 2.0",
+    "bsd-notice": "governed by a bsd-style license",
+    "bsd-2-clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "bsd-3-clause": BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER,
     "mit-notice": "<<beginOptional>>released<<endOptional>><<beginOptional>>licensed<<endOptional>> under the "
                   "<<beginOptional>>terms of the<<endOptional>> mit license",
     "cc-by-nc-4.0-notice": "licensed under <<beginOptional>>a<<endOptional>> cc by-nc 4.0",
@@ -48,6 +97,7 @@ TEMPLATES = {
         indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits,
         whether in an action of contract, negligence or other tortious action, arising out of or in connection with the
         use or performance of this software.""",
+    **{label: terms_of(*where) for label, where in FULL_TEXTS.items()},
 }
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var:\d+)>>")
