@@ -22,6 +22,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasklane.llm.id_filter import may_hold
 from tasklane.llm.storage import read_table, stored
 from tasklane.llm.string_tiling import BREAKS
 
@@ -66,25 +67,48 @@ def automaton_of(terms: list[str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def choose_terms(rows: DataFrame) -> list[str]:
-    """Stems and words that tell toxic rows (row, text, toxic, clean) from clean ones, most telling first.
+def choose_terms(texts: DataFrame, labels: DataFrame) -> list[str]:
+    """Stems and words that tell toxic texts (row, text) from clean ones, most telling first.
 
-    ``toxic`` and ``clean`` count a row's labels.  Each toxic row names the few
-    terms that tell most over all rows, and a term that enough rows name is
-    chosen, so that words shared by copies of one toxic text are hardly taken
-    for insults.
+    ``labels`` counts each row's (_id) toxic and clean labels.  Each toxic row
+    names the few terms that tell most over all rows, and a term that enough
+    rows name is chosen, so that words shared by copies of one toxic text are
+    hardly taken for insults.
+
+    Only toxic texts, and as many clean ones, are taken apart into terms.  What
+    is frequent in those clean ones cannot be telling; the few terms left are
+    then counted in every labelled text.
     """
+    n_toxic, n_clean = labels.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
+    share = F.lit(min(1.0, n_toxic / max(n_clean, 1)) * 1_000_000)
+    near = labels.filter((F.col("toxic") > 0) | (F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share))
+    rows = stored(texts.filter(may_hold(near, "_id", "row")).join(near, F.col("row") == F.col("_id")).drop("_id"))
     stems = ", ".join(f"if(length(w) > {n}, concat(' ', left(w, {n})), null)" for n in STEM_LENGTHS)
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")), lambda w: w != "")
     terms = (rows.withColumn("_words", words)
              .select("row", "toxic", "clean", F.explode(F.array_distinct(F.flatten(F.expr(
                  f"transform(_words, w -> array(concat(' ', w, ' '), {stems}))")))).alias("term"))
              .filter("term is not null"))
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Written first: its size is then known, and a small table spares the rows a shuffle by term.
-    telling = stored(counts.filter((F.col("toxic") >= MIN_SUPPORT) & (F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic")))
-                     .select("term", F.struct((F.col("toxic") - 5 * F.col("clean")).alias("lead"),
-                                              F.length("term").alias("length"), "term").alias("rank")))
+    seen = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    rare = F.col("clean") <= MAX_CLEAN_SHARE * F.col("toxic")
+    possible = {r["term"]: r["toxic"] for r in seen.filter((F.col("toxic") >= MIN_SUPPORT) & rare).collect()}
+    numbered = list(possible)
+
+    @F.pandas_udf("array<int>")
+    def present(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = automaton_of(numbered)
+        for batch in batches:
+            yield pd.Series([sorted({n for _, n in automaton.iter(word_stream(t))}) if numbered else [] for t in batch])
+
+    clean = labels.filter("clean > 0")
+    held = (texts.filter(may_hold(clean, "_id", "row")).select("row", present("text").alias("held")).filter("size(held) > 0")
+            .join(clean, F.col("row") == F.col("_id")).select(F.explode("held").alias("number"), "clean")
+            .groupBy("number").agg(F.sum("clean").alias("clean")).collect())  # a row per possible term
+    counts = {numbered[r["number"]]: r["clean"] for r in held}
+    telling = texts.sparkSession.createDataFrame(
+        [(term, (toxic - 5 * counts.get(term, 0), len(term), term)) for term, toxic in possible.items()
+         if counts.get(term, 0) <= MAX_CLEAN_SHARE * toxic],
+        "term string, rank struct<lead: long, length: int, term: string>")
     ranked = (terms.filter("toxic > 0").select("row", "term").join(telling, "term")
               .groupBy("row").agg(F.sort_array(F.collect_set("rank"), asc=False).alias("ranks")))
     # A word's own stems add nothing to it.
@@ -136,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                     .agg(F.sum(label).alias("toxic"), F.sum(1 - label).alias("clean")))
     texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
     known = {f" {w} ": v for v, words in enumerate(LEXICONS.values()) for w in words}
-    learned = [t for t in choose_terms(texts.join(usable, F.col("row") == F.col("_id"))) if t not in known]
+    learned = [t for t in choose_terms(texts, usable) if t not in known]
     terms = [*known, *learned]
     voter_of = [*known.values(), *(len(LEXICONS) + i % LEARNED_VOTERS for i in range(len(learned)))]
     n_voters = len(LEXICONS) + LEARNED_VOTERS
@@ -174,7 +198,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # The penalty weighs as much as a tenth of one text, however many there are, so that rare insults count in full.
     fitted = LogisticRegression(weightCol="weight", regParam=0.1 / (sum(counts) + len(known) + 20), standardization=False,
                                 maxIter=50).fit(
-        stored(vectors.transform(examples.select("terms", "y.*").filter("weight > 0.001")).drop("terms")))
+        stored(vectors.transform(examples.select("terms", "y.*").filter("weight > 0")).drop("terms")))
     return ToxicityModel(dict(zip(terms, map(float, fitted.coefficients))), float(fitted.intercept))
 
 

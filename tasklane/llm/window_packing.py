@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -49,11 +50,12 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     ranks = {bytes(as_byte[c] for c in token): number for token, number in stated["model"]["vocab"].items()
              if all(c in as_byte for c in token) and token not in added}
     plain = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    whole = Tokenizer.from_file(path)
+    # Loaded when a text first needs it: few do, and it takes much memory.
+    whole = cache(lambda: Tokenizer.from_file(path))
 
     def encode(text: str) -> list[int]:
         if any(token in text for token in added):
-            return whole.encode(text, add_special_tokens=False).ids
+            return whole().encode(text, add_special_tokens=False).ids
         return plain.encode_ordinary(text)
 
     return encode
