@@ -30,6 +30,8 @@ HASH_BITS = 64
 BUCKET_BYTES = 64 << 20
 #: Small corpora get smaller buckets, so that each task owns about so many.
 BUCKETS_PER_TASK = 16
+#: The directory doubles so many times in one pass, or more often if a bucket needs it.
+LEAST_DOUBLINGS = 4
 BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -49,7 +51,7 @@ def grow_directory(sizes: DataFrame, bucket_bytes: int) -> list[int]:
     starts, depth = [], 0
     overfull, load = sizes, sizes.agg(F.sum("size")).first()[0] or 0
     while load > bucket_bytes and depth < HASH_BITS:
-        depth = min(HASH_BITS, depth + math.ceil(math.log2(load / bucket_bytes)))
+        depth = min(HASH_BITS, depth + max(LEAST_DOUBLINGS, math.ceil(math.log2(load / bucket_bytes))))
         buckets = overfull.groupBy(prefix(depth).alias("prefix")).agg(
             F.sum("size").alias("load"), (F.min("hash") != F.max("hash")).alias("splits")).collect()
         starts += [b["prefix"] << (HASH_BITS - depth) for b in buckets]
