@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tasklane.functions.text import is_email
 from tasklane.operators.commands import (WriteResult, conform, flag_first, flag_known, next_ids,
                                          with_defaults)
+from tasklane.operators.unique_values import settle_edits
 from tasklane.schemas import MAX_LEN
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
@@ -29,27 +30,14 @@ def _long(c: Column, table: str, field: str) -> Column:
     return F.char_length(c) > F.lit(MAX_LEN[(table, field)])
 
 
-def flag_stored_clash(df: DataFrame, keys: Sequence[str], stored: DataFrame, flag: str,
-                      exclude_id: str | None = None) -> DataFrame:
-    """Add ``flag``: some key's value equals that of a stored row (other than ``exclude_id``)."""
-    hits = []
+def flag_stored_clash(df: DataFrame, keys: Sequence[str], stored: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: some key's value equals that of a stored row."""
+    any_hit = F.lit(False)
     for key in keys:
-        values = stored.select(F.col(key).alias("_value"), F.col("id").alias("_holder"))
-        if exclude_id is None:
-            values = values.select("_value").distinct().withColumn(f"_hit_{key}", F.lit(True))
-            df = df.join(values, df[key] == values["_value"], "left").drop("_value")
-        else:
-            # Another stored row holds the value: the value has a holder other than this row.
-            values = values.groupBy("_value").agg(F.min("_holder").alias("_lo"), F.max("_holder").alias("_hi"))
-            df = df.join(values, df[key] == values["_value"], "left").drop("_value")
-            df = df.withColumn(f"_hit_{key}", F.col("_lo").isNotNull() & (
-                (F.col("_lo") != F.col(exclude_id)) | (F.col("_hi") != F.col(exclude_id)))).drop("_lo", "_hi")
-        hits.append(F.coalesce(F.col(f"_hit_{key}"), F.lit(False)))
-    any_hit = hits[0]
-    for h in hits[1:]:
-        any_hit = any_hit | h
-    df = df.withColumn(flag, any_hit)
-    return df.drop(*[f"_hit_{k}" for k in keys])
+        values = stored.select(F.col(key).alias("_value")).distinct().withColumn(f"_hit_{key}", F.lit(True))
+        df = df.join(values, df[key] == values["_value"], "left").drop("_value")
+        any_hit = any_hit | F.coalesce(F.col(f"_hit_{key}"), F.lit(False))
+    return df.withColumn(flag, any_hit).drop(*[f"_hit_{k}" for k in keys])
 
 
 def settle_in_order(candidates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -151,20 +139,19 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
              .when(F.col("_old_version").isNull(), F.lit("not_found")).when(bad_merge, F.lit("invalid"))
              .when(stale, F.lit("edit_conflict")))
     b = b.withColumn("_early", early)
-    renamed = b.withColumnRenamed("_new_name", "_n").withColumnRenamed("_new_domain", "_d")
-    others = t.colleges.select("id", F.col("name").alias("_n"), F.col("domain").alias("_d"))
-    b = flag_stored_clash(renamed, ["_n", "_d"], others, "_dup", exclude_id="target_id")
-    b = flag_first(b, F.col("_early").isNull() & ~F.col("_dup"), ["target_id"], "body_id", "_win")
-    outcome = F.coalesce(
+    edits = b.where(F.col("_early").isNull()).select(
+        "body_id", F.col("target_id").alias("id"), F.col("_new_name").alias("name"), F.col("_new_domain").alias("domain"),
+        F.lit(True).alias("_ok"))
+    b = b.join(settle_edits(edits, t.colleges, ["name", "domain"], "body_id").select("body_id", "_first", "_dup"),
+               "body_id", "left")
+    b = cut_lineage(b.withColumn("outcome", F.coalesce(
         F.col("_early"),
-        F.when(F.col("body_id") > F.col("_win_order"), F.lit("edit_conflict")),
+        F.when(F.col("body_id") > F.col("_first"), F.lit("edit_conflict")),
         F.when(F.col("_dup"), F.lit("duplicate")),
-        F.lit("applied"))
-    b = b.withColumn("outcome", outcome)
-    b = cut_lineage(b)
+        F.lit("applied"))))
     applied = F.col("outcome") == "applied"
-    changes = b.where(applied).select(F.col("target_id").alias("id"), F.col("_n").alias("_pn"),
-                                      F.col("_d").alias("_pd"))
+    changes = b.where(applied).select(F.col("target_id").alias("id"), F.col("_new_name").alias("_pn"),
+                                      F.col("_new_domain").alias("_pd"))
     c = t.colleges.join(changes, "id", "left")
     hit = F.col("_pn").isNotNull()
     c = (c.withColumn("name", F.when(hit, F.col("_pn")).otherwise(F.col("name")))
@@ -172,7 +159,7 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
           .withColumn("version", F.when(hit, F.col("version") + 1).otherwise(F.col("version"))))
     return WriteResult(t.replace(colleges=conform(c, t.colleges)), b.select(
         "body_id", "outcome", F.when(applied, F.col("target_id")).alias("id"),
-        F.when(applied, F.col("_n")).alias("name"), F.when(applied, F.col("_d")).alias("domain"),
+        F.when(applied, F.col("_new_name")).alias("name"), F.when(applied, F.col("_new_domain")).alias("domain"),
         F.when(applied, F.col("_old_version") + 1).cast("int").alias("version")))
 
 
@@ -225,20 +212,18 @@ def patch_users(t: Tables, bodies: DataFrame) -> WriteResult:
     early = (F.when(~F.col("accepted"), F.lit("invalid"))
              .when(F.col("_old_version").isNull(), F.lit("unauthorized"))
              .when(bad_merge, F.lit("invalid")).when(stale, F.lit("edit_conflict")))
-    b = b.withColumn("_early", early)
-    others = t.users.select("id", F.col("email").alias("_new_email"), F.col("mobile").alias("_new_mobile"))
-    b = flag_stored_clash(b, ["_new_email", "_new_mobile"], others, "_dup", exclude_id="actor_id")
-    b = flag_known(b, "_new_college_id", t.colleges, "_college")
-    ok = F.col("_early").isNull() & ~F.col("_dup") & F.col("_college")
-    b = flag_first(b, ok, ["actor_id"], "body_id", "_win")
-    outcome = F.coalesce(
+    b = flag_known(b.withColumn("_early", early), "_new_college_id", t.colleges, "_college")
+    edits = b.where(F.col("_early").isNull()).select(
+        "body_id", F.col("actor_id").alias("id"), F.col("_new_email").alias("email"), F.col("_new_mobile").alias("mobile"),
+        F.col("_college").alias("_ok"))
+    b = b.join(settle_edits(edits, t.users, ["email", "mobile"], "body_id").select("body_id", "_first", "_dup"),
+               "body_id", "left")
+    b = cut_lineage(b.withColumn("outcome", F.coalesce(
         F.col("_early"),
-        F.when(F.col("body_id") > F.col("_win_order"), F.lit("edit_conflict")),
+        F.when(F.col("body_id") > F.col("_first"), F.lit("edit_conflict")),
         F.when(F.col("_dup"), F.lit("duplicate")),
         F.when(~F.col("_college"), F.lit("missing_parent")),
-        F.lit("applied"))
-    b = b.withColumn("outcome", outcome)
-    b = cut_lineage(b)
+        F.lit("applied"))))
     applied = F.col("outcome") == "applied"
     changes = b.where(applied).select(F.col("actor_id").alias("id"), F.lit(True).alias("_hit"),
                                       *[F.col(f"_new_{c}").alias(f"_p_{c}") for c in USER_PATCH_FIELDS])

@@ -422,11 +422,39 @@ def test_patches(spark, scale):
         else:
             o = "applied"
             done.add(b["actor_id"])
+            for holders, key in ((email_holders, "email"), (mobile_holders, "mobile")):
+                holders[old[key]].discard(old["id"])
+                holders[m[key]].add(old["id"])
         want[b["body_id"]] = o
     result = entities.patch_users(t, bodies(spark, root, "user_patch"))
     assert outcome_map(result.outcomes, "body_id") == want
 
 
+def patched_colleges(spark, names, edits):
+    """Outcomes of renaming colleges (numbered from 1) in order; an edit is (college, new name)."""
+    root = data_root("sf0.001")
+    colleges = [(n + 1, name, f"c{n}@x.org", 1) for n, name in enumerate(names)]
+    t = read_tables(spark, root)
+    t = t.replace(colleges=spark.createDataFrame(colleges, t.colleges.schema))
+    actor = t.users.first()["id"]
+    rows = [(n, actor, college, None, True, name, None) for n, (college, name) in enumerate(edits)]
+    result = entities.patch_colleges(t, spark.createDataFrame(
+        rows, "body_id long, actor_id long, target_id long, expected_version int, accepted boolean, name string, domain string"))
+    outcomes = outcome_map(result.outcomes, "body_id")
+    stored = {c["id"]: c["name"] for c in result.tables.colleges.collect()}
+    return [outcomes[n] for n in range(len(edits))], [stored[n + 1] for n in range(len(names))]
+
+
+def test_college_names_pass_from_edit_to_edit(spark):
+    assert patched_colleges(spark, ["a", "b"], [(1, "same"), (2, "same")]) == (["applied", "duplicate"], ["same", "b"])
+    assert patched_colleges(spark, ["a", "b"], [(2, "a"), (1, "c"), (2, "a"), (2, "d")]) == (
+        ["duplicate", "applied", "applied", "edit_conflict"], ["c", "a"])
+    names = [f"n{k}" for k in range(8)]
+    chain = [(1, "free")] + [(k + 1, names[k - 1]) for k in range(1, 8)]
+    assert patched_colleges(spark, names, chain) == (["applied"] * 8, ["free", *names[:-1]])
+    assert patched_colleges(spark, names, chain[::-1])[0] == ["duplicate"] * 7 + ["applied"]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_post_tasks_matches_sql(spark, scale, scratch_dir):
     from tasklane.plans import writes
