@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.operators.cascade import cascade_delete
-from tasklane.operators.commands import WriteResult, conform, next_ids
+from tasklane.operators.commands import WriteResult, conform, next_ids, with_defaults
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
@@ -28,7 +28,7 @@ NEVER = 2**63 - 1  # later than every seq
 
 #: One row per task, request or command, in the order of the replay.
 EVENT = ("key long, kind int, seq long, task_id long, action string, actor_id long, worker_id long, gone long, "
-         "worker_gone long, version int, status string, ts timestamp, new_id long")
+         "worker_gone long, version int, status string, ts timestamp, new_id long, request_id long, amount long, paid_until long")
 CHANGE = ("kind string, id long, outcome string, task_id long, worker_id long, status string, version int, ts timestamp, "
           "seq long")
 
@@ -75,6 +75,16 @@ def _replayer():
         requests[:] = [r for r in requests if r["gone"] >= seq]
         pair = [r for r in requests if worker is not None and r["worker"] == worker]
         pending = [r for r in pair if r["status"] == "pending"]
+        if c.action == "order":
+            asked = next((r for r in requests if r["id"] == c.request_id and r["status"] == "pending"), None)
+            if task is None or asked is None:
+                return "not_found"
+            if c.task_id != task["id"] or c.actor_id != task["owner"] or task["price"] is None or c.amount != task["price"]:
+                return "unauthorized"
+            if asked["paid_until"] >= seq:
+                return "duplicate"
+            asked["paid_until"] = 2**63 - 1
+            return "applied"
         if c.action == "submit":
             if c.task_id is None or worker is None:
                 return "invalid"
@@ -85,7 +95,7 @@ def _replayer():
             if pair:
                 return "noop"
             requests.append({"id": c.new_id, "worker": worker, "status": "pending", "version": 1, "ts": c.ts,
-                             "gone": c.worker_gone, "changed": True})
+                             "gone": c.worker_gone, "changed": True, "paid_until": -1})
             return "applied"
         if c.action == "withdraw":
             if c.actor_id != worker:
@@ -137,12 +147,13 @@ def _replayer():
             for c in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
                 if c.key != key:
                     changes.extend(close(task_id, task, requests))
-                    key, task_id, task, requests = c.key, c.task_id, None, []
+                    key, task_id, task, requests = c.key, c.key, None, []
                 if c.kind == 0:
-                    task = {"owner": c.actor_id, "version": c.version, "gone": c.gone, "changed": False}
+                    task = {"id": c.key, "owner": c.actor_id, "version": c.version, "gone": c.gone, "price": c.amount,
+                            "changed": False}
                 elif c.kind == 1:
                     requests.append({"id": c.seq, "worker": c.worker_id, "status": c.status, "version": c.version,
-                                     "ts": c.ts, "gone": c.worker_gone, "changed": False})
+                                     "ts": c.ts, "gone": c.worker_gone, "changed": False, "paid_until": c.paid_until})
                 else:
                     changes.append(("outcome", c.seq, decide(c, task, requests, changes), *[None] * 5, c.seq))
             yield pd.DataFrame(changes, columns=columns)
@@ -153,7 +164,17 @@ def _replayer():
 
 def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
     """The tables after every command of ``log``, and (seq, action, outcome) per command."""
-    colleges, users = deletion_times(t, log)
+    return replay_commands(t, log, *deletion_times(t, log), next_ids(t.task_requests, F.col("seq")))
+
+
+def replay_commands(t: Tables, log: DataFrame, colleges: DataFrame, users: DataFrame, new_id: Column,
+                    orders: DataFrame | None = None) -> WriteResult:
+    """Apply ``log`` where it is known which ``colleges`` and ``users`` (id, by) disappear, and when.
+
+    ``new_id`` numbers submitted requests.  ``orders`` (seq, ts, new_id, actor_id,
+    task_id, request_id, amount, gateway_order_id) record payments for pending
+    requests; their outcomes have the action ``order``.
+    """
     never = F.lit(NEVER)
     college_gone = colleges.select(F.col("id").alias("college_id"), F.col("by").alias("_college"))
     known = t.users.select("id").join(users, "id", "left").select("id", F.coalesce("by", never).alias("by"))
@@ -163,25 +184,43 @@ def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
     start = F.lit(-1).cast("long")
     none = lambda kind: F.lit(None).cast(kind)
 
-    tasks = (t.tasks.select("id", "user_id", "college_id", "version")
+    tasks = (t.tasks.select("id", "user_id", "college_id", "version", "price")
              .join(college_gone, "college_id", "left")
              .join(users.select(F.col("id").alias("user_id"), "by"), "user_id", "left")
              .select(F.col("id").alias("key"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("seq"),
                      F.col("id").alias("task_id"), none("string").alias("action"), F.col("user_id").alias("actor_id"),
                      none("long").alias("worker_id"), F.coalesce(F.least("by", "_college"), never).alias("gone"),
                      never.alias("worker_gone"), "version", none("string").alias("status"), none("timestamp").alias("ts"),
-                     none("long").alias("new_id")))
-    requests = (t.task_requests.join(users.select(F.col("id").alias("task_worker_id"), "by"), "task_worker_id", "left")
+                     none("long").alias("new_id"), none("long").alias("request_id"), F.col("price").alias("amount"),
+                     none("long").alias("paid_until")))
+    known_requests = t.task_requests.withColumn("paid_until", start)
+    if orders is not None:
+        # A recorded payment lasts as long as the user who owes it.
+        owners = users.select(F.col("id").alias("task_owner_id"), F.col("by").alias("_owner"))
+        paid = (t.payment_details.join(owners, "task_owner_id", "left").groupBy(F.col("task_request_id").alias("id"))
+                .agg(F.max(F.coalesce("_owner", never)).alias("paid_until")))
+        known_requests = t.task_requests.join(paid, "id", "left")
+    requests = (known_requests.join(users.select(F.col("id").alias("task_worker_id"), "by"), "task_worker_id", "left")
                 .select(F.col("task_id").alias("key"), F.lit(1).alias("kind"), F.col("id").alias("seq"), "task_id",
                         none("string").alias("action"), none("long").alias("actor_id"),
                         F.col("task_worker_id").alias("worker_id"), never.alias("gone"),
                         F.coalesce("by", never).alias("worker_gone"), "version", "status", F.col("created_at").alias("ts"),
-                        none("long").alias("new_id")))
+                        none("long").alias("new_id"), none("long").alias("request_id"), none("long").alias("amount"),
+                        F.coalesce("paid_until", start).alias("paid_until")))
     commands = (log.where(F.col("action").isin(TASK_ACTIONS)).join(actors, "actor_id", "left").join(workers, "worker_id", "left")
                 .select(F.coalesce("task_id", -1 - F.col("seq")).alias("key"), F.lit(2).alias("kind"), "seq", "task_id",
                         "action", "actor_id", "worker_id", F.coalesce("_actor", start).alias("gone"),
                         F.coalesce("_worker", start).alias("worker_gone"), F.col("expected_version").alias("version"),
-                        none("string").alias("status"), "ts", next_ids(t.task_requests, F.col("seq")).alias("new_id")))
+                        none("string").alias("status"), "ts", new_id.alias("new_id"), none("long").alias("request_id"),
+                        none("long").alias("amount"), none("long").alias("paid_until")))
+    if orders is not None:
+        # An order belongs to the task of the request it names, whatever task it states.
+        homes = t.task_requests.select(F.col("id").alias("request_id"), F.col("task_id").alias("_task"))
+        asked = (orders.join(actors, "actor_id", "left").join(homes, "request_id", "left").withColumns(
+            {"key": F.coalesce("_task", -1 - F.col("seq")), "kind": F.lit(2), "action": F.lit("order"),
+             "gone": F.coalesce("_actor", start), "worker_gone": start}))
+        commands = commands.unionByName(asked.select("request_id", "amount", "seq", "task_id", "actor_id", "key", "kind", "action",
+                                                     "gone", "worker_gone"), allowMissingColumns=True)
     # Tasks without commands keep their state and take no part.
     touched = commands.select("key").distinct()
     events = tasks.unionByName(requests).join(touched, "key", "left_semi").unionByName(commands)
@@ -191,6 +230,14 @@ def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
     def dropped(kind: str) -> DataFrame:
         return changes.where(F.col("kind") == kind).select("id", F.col("seq").alias("by"))
 
+    on_tasks = changes.where(F.col("kind") == "outcome").select("seq", F.col("outcome").alias("_task_outcome"))
+    if orders is not None:
+        orders = orders.join(on_tasks, "seq")
+        recorded = orders.where(F.col("_task_outcome") == "applied").select(
+            F.col("new_id").alias("id"), F.col("request_id").alias("task_request_id"), F.col("actor_id").alias("task_owner_id"),
+            "amount", F.col("gateway_order_id").alias("razorpay_order_id"), "ts")
+        t = t.replace(payment_details=t.payment_details.unionByName(
+            with_defaults(recorded, "payment_details", now=F.col("ts"))))
     left, _ = cascade_delete(t, colleges=colleges, users=users, tasks=dropped("delete_task"),
                              task_requests=dropped("delete_request"))
     new_requests = changes.where(F.col("kind") == "request").select(
@@ -202,7 +249,6 @@ def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
     new_tasks = left.tasks.join(assigned, "id", "left").select(*[
         F.coalesce(renewed[c], c).alias(c) if c in renewed else F.col(c) for c in left.tasks.columns])
 
-    on_tasks = changes.where(F.col("kind") == "outcome").select("seq", F.col("outcome").alias("_task_outcome"))
     gone = F.coalesce("_actor", start) < F.col("seq")
     outcome = (F.when(F.col("action").isin(TASK_ACTIONS), F.col("_task_outcome"))
                .when(~F.col("action").isin("delete_user", "delete_college"), "invalid")
@@ -211,5 +257,8 @@ def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
                .otherwise("not_found"))
     outcomes = (log.join(actors, "actor_id", "left").join(college_gone, "college_id", "left").join(on_tasks, "seq", "left")
                 .select("seq", "action", outcome.alias("outcome")))
+    if orders is not None:
+        outcomes = outcomes.unionByName(orders.select(
+            "seq", F.lit("order").alias("action"), F.col("_task_outcome").alias("outcome")))
     return WriteResult(left.replace(tasks=conform(new_tasks, t.tasks), task_requests=kept.unionByName(
         conform(new_requests, t.task_requests))), outcomes)

@@ -99,12 +99,16 @@ def _address_ok(c: Column) -> Column:
 
 # --------------------------------------------------------------- colleges
 
+def college_fields_bad(name: Column, domain: Column) -> Column:
+    """Whether a college's fields break the rules for stored colleges."""
+    return (_blank(name) | _blank(domain) | _long(name, "colleges", "name") | _long(domain, "colleges", "domain")
+            | ~_address_ok(domain))
+
+
 def insert_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
     """Add colleges from create bodies; names and domains stay unique, in body order."""
     b = flag_known(bodies, "actor_id", t.users, "_actor")
-    bad = (~F.col("accepted") | _blank(F.col("name")) | _blank(F.col("domain"))
-           | _long(F.col("name"), "colleges", "name") | _long(F.col("domain"), "colleges", "domain")
-           | ~_address_ok(F.col("domain")))
+    bad = ~F.col("accepted") | college_fields_bad(F.col("name"), F.col("domain"))
     b = flag_stored_clash(b, ["name", "domain"], t.colleges, "_stored")
     early = (F.when(~F.col("_actor"), F.lit("unauthorized")).when(bad, F.lit("invalid"))
              .when(F.col("_stored"), F.lit("duplicate")))
@@ -131,9 +135,7 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
     b = flag_known(bodies, "actor_id", t.users, "_actor").join(stored, "target_id", "left")
     b = (b.withColumn("_new_name", F.coalesce("name", "_old_name"))
           .withColumn("_new_domain", F.coalesce("domain", "_old_domain")))
-    bad_merge = (_blank(F.col("_new_name")) | _blank(F.col("_new_domain"))
-                 | _long(F.col("_new_name"), "colleges", "name")
-                 | _long(F.col("_new_domain"), "colleges", "domain") | ~_address_ok(F.col("_new_domain")))
+    bad_merge = college_fields_bad(F.col("_new_name"), F.col("_new_domain"))
     stale = F.col("expected_version").isNotNull() & (F.col("expected_version") != F.col("_old_version"))
     early = (F.when(~F.col("_actor"), F.lit("unauthorized")).when(~F.col("accepted"), F.lit("invalid"))
              .when(F.col("_old_version").isNull(), F.lit("not_found")).when(bad_merge, F.lit("invalid"))
@@ -165,16 +167,18 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
 
 # ------------------------------------------------------------------ users
 
-def _user_fields_bad(name: Column, email: Column, dept: Column, mobile: Column) -> Column:
-    return (_blank(name) | _blank(email) | _blank(dept) | ~_address_ok(email)
-            | _long(name, "users", "name") | _long(email, "users", "email")
-            | _long(dept, "users", "dept") | _long(mobile, "users", "mobile"))
+def user_fields_bad(name: Column, email: Column, dept: Column, mobile: Column, avatar: Column | None = None) -> Column:
+    """Whether a user's fields break the rules for stored users."""
+    bad = (_blank(name) | _blank(email) | _blank(dept) | ~_address_ok(email)
+           | _long(name, "users", "name") | _long(email, "users", "email")
+           | _long(dept, "users", "dept") | _long(mobile, "users", "mobile"))
+    return bad if avatar is None else bad | _long(avatar, "users", "avatar")
 
 
 def register_users(t: Tables, bodies: DataFrame) -> WriteResult:
     """Register users; emails and mobiles stay unique, clashes settled in body order."""
     b = bodies.withColumn("mobile", F.coalesce(F.col("mobile"), F.lit("")))
-    bad = ~F.col("accepted") | _user_fields_bad(F.col("name"), F.col("email"), F.col("dept"), F.col("mobile"))
+    bad = ~F.col("accepted") | user_fields_bad(F.col("name"), F.col("email"), F.col("dept"), F.col("mobile"))
     b = flag_stored_clash(b, ["email", "mobile"], t.users, "_stored")
     b = flag_known(b, "college_id", t.colleges, "_college")
     b = b.withColumn("_bad", bad)
@@ -206,8 +210,8 @@ def patch_users(t: Tables, bodies: DataFrame) -> WriteResult:
     b = bodies.join(stored, "actor_id", "left")
     for c in USER_PATCH_FIELDS:
         b = b.withColumn(f"_new_{c}", F.coalesce(F.col(c), F.col(f"_old_{c}")))
-    bad_merge = (_user_fields_bad(F.col("_new_name"), F.col("_new_email"), F.col("_new_dept"),
-                                  F.col("_new_mobile")) | _long(F.col("_new_avatar"), "users", "avatar"))
+    bad_merge = user_fields_bad(F.col("_new_name"), F.col("_new_email"), F.col("_new_dept"), F.col("_new_mobile"),
+                                F.col("_new_avatar"))
     stale = F.col("expected_version").isNotNull() & (F.col("expected_version") != F.col("_old_version"))
     early = (F.when(~F.col("accepted"), F.lit("invalid"))
              .when(F.col("_old_version").isNull(), F.lit("unauthorized"))

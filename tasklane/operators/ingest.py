@@ -118,15 +118,19 @@ def parse_task_forms(forms: DataFrame) -> DataFrame:
 EXTENSION = r"(\.[^./]*)$"
 
 
-def attachment_paths(uploads: DataFrame, forms: DataFrame, users: DataFrame) -> DataFrame:
-    """Stored path of every upload whose form's actor is a known user.
+def form_posters(forms: DataFrame, users: DataFrame) -> DataFrame:
+    """(form_id, user_id, college_id) of the forms whose actor is a known user."""
+    return forms.select("form_id", F.col("actor_id").alias("user_id")).join(
+        users.select(F.col("id").alias("user_id"), "college_id"), "user_id", "inner")
+
+
+def attachment_paths(uploads: DataFrame, posters: DataFrame) -> DataFrame:
+    """Stored path of every upload to a form with a poster (see ``form_posters``).
 
     The name is ``/public/{key}/{user}_{college}_{h}{ext}`` with ``h`` eight
     hex digits fixed by (form_id, key, pos), so a rerun names files alike.
     Identical repeated upload rows count once.
     """
-    posters = forms.select("form_id", F.col("actor_id").alias("user_id")).join(
-        users.select(F.col("id").alias("user_id"), "college_id"), "user_id", "inner")
     tag = F.substr(F.sha2(F.concat_ws("/", F.col("form_id").cast("string"), F.col("key"),
                                        F.col("pos").cast("string")), 256), F.lit(1), F.lit(8))
     ext = F.regexp_extract(F.col("filename"), EXTENSION, 1)
@@ -135,10 +139,10 @@ def attachment_paths(uploads: DataFrame, forms: DataFrame, users: DataFrame) ->
     return uploads.dropDuplicates().join(posters, "form_id", "inner").withColumn("path", path)
 
 
-def attachment_manifest(uploads: DataFrame, forms: DataFrame, users: DataFrame) -> DataFrame:
+def attachment_manifest(uploads: DataFrame, posters: DataFrame) -> DataFrame:
     """Per (form_id, key), the stored paths in upload order (ties by file name)."""
     item = F.struct("pos", "filename", "path")
-    lists = attachment_paths(uploads, forms, users).groupBy("form_id", "key").agg(
+    lists = attachment_paths(uploads, posters).groupBy("form_id", "key").agg(
         F.sort_array(F.collect_list(item)).alias("_items"))
     return lists.select("form_id", "key", F.transform("_items", lambda i: i["path"]).alias("paths")) \
         .withColumn("n_files", F.size("paths"))

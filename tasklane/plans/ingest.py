@@ -49,8 +49,8 @@ def parse_task_forms(spark: SparkSession, root: str) -> DataFrame:
 def attachment_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Stored attachment paths per form and key."""
     t = read_tables(spark, root)
-    return ingest.attachment_manifest(read_input(spark, root, "uploads"),
-                                      read_input(spark, root, "task_forms"), t.users)
+    posters = ingest.form_posters(read_input(spark, root, "task_forms"), t.users)
+    return ingest.attachment_manifest(read_input(spark, root, "uploads"), posters)
 
 
 _CATEGORY_LIST = ", ".join("'" + c + "'" for c in CATEGORIES)

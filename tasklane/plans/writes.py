@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.operators import action_log, entities, ingest, workflow
+from tasklane.operators import action_log, entities, ingest, service_replay, workflow
 from tasklane.operators.commands import WriteResult
 from tasklane.session import publish_root
 from tasklane.sources.snapshot import Tables, read_input, read_tables, table_path, write_snapshot
@@ -97,7 +97,7 @@ def post_tasks(spark: SparkSession, root: str, target_root: str | None = None, t
     t = read_tables(spark, tables_root or root)
     forms = read_input(spark, root, "task_forms")
     parsed = ingest.parse_task_forms(forms)
-    manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), forms, t.users)
+    manifest = ingest.attachment_manifest(read_input(spark, root, "uploads"), ingest.form_posters(forms, t.users))
     return _publish(spark, tables_root or root, t, entities.post_tasks(t, parsed, manifest), target_root)
 
 
@@ -108,6 +108,15 @@ def apply_action_log(spark: SparkSession, root: str, target_root: str | None = N
     return _publish(spark, tables_root or root, t, result, target_root)
 
 
+def replay_service_writes(spark: SparkSession, root: str, target_root: str | None = None,
+                          tables_root: str | None = None) -> DataFrame:
+    """Apply all bodies, forms and commands in time order and publish the six tables they leave."""
+    t = read_tables(spark, tables_root or root)
+    bodies = ingest.check_api_bodies(read_input(spark, root, "api_bodies"))
+    inputs = [read_input(spark, root, name) for name in ("task_forms", "uploads", "action_log")]
+    return _publish(spark, tables_root or root, t, service_replay.replay_service_writes(t, bodies, *inputs), target_root)
+
+
 def _post_tasks_sql() -> str:
     from tasklane.plans.ingest import ATTACHMENT_MANIFEST_SQL, PARSE_TASK_FORMS_SQL
 
