@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.signing import hmac_sha256_hex
+from tasklane.session import cut_lineage
+from tasklane.sources.snapshot import Tables
 
 
 def order_payment_ids(payment_details: DataFrame) -> DataFrame:
@@ -72,3 +74,31 @@ def orders_awaiting_payment(payment_details: DataFrame, callbacks: DataFrame, ke
     waiting = (payment_details.where(F.col("status") == "pending")
                .join(reconciled.where(~F.col("paid")).select("id", "callbacks"), "id", "inner"))
     return waiting.select("id", "task_request_id", "task_owner_id", "amount", "created_at", "callbacks")
+
+
+def refunds_due(t: Tables, callbacks: DataFrame, keys: DataFrame) -> DataFrame:
+    """Genuine payments that pay for no work, with the reason and the order they belong to.
+
+    Retries of a payment count once.  Of several payments for one order the stored
+    one counts, or the one called back first; the others were paid twice.
+    """
+    genuine = cut_lineage(callbacks.withColumn("_genuine", signature_valid(callbacks, keys)).where("_genuine"))
+    pairs = genuine.groupBy("razorpay_order_id", "razorpay_payment_id").agg(
+        F.min("event_ts").alias("paid_at"), F.min("callback_id").alias("_called"))
+    firsts = pairs.groupBy("razorpay_order_id").agg(F.min_by("razorpay_payment_id", "_called").alias("_first"))
+    lowest = order_payment_ids(t.payment_details).select("payment_id")
+    orders = t.payment_details.join(lowest, F.col("id") == F.col("payment_id")).select(
+        "razorpay_order_id", "payment_id", "task_owner_id", "amount", "task_request_id",
+        F.col("razorpay_payment_id").alias("_stored"), (F.col("status") == "refunded").alias("_refunded"))
+    requests = t.task_requests.join(t.tasks.select(F.col("id").alias("task_id")), "task_id", "left_semi").select(
+        F.col("id").alias("task_request_id"), "task_id", F.col("status").alias("_status"))
+    assigned = t.task_requests.where(F.col("status") == "approved").select("task_id", F.lit(True).alias("_assigned")).distinct()
+    found = (pairs.join(firsts, "razorpay_order_id").join(orders, "razorpay_order_id", "left")
+             .join(requests, "task_request_id", "left").join(assigned, "task_id", "left"))
+    reason = (F.when(F.col("payment_id").isNull(), "unknown_order")
+              .when(F.col("razorpay_payment_id") != F.coalesce("_stored", "_first"), "paid_twice")
+              .when(F.col("_refunded") & F.col("_stored").isNotNull(), F.lit(None)).when(F.col("_status").isNull(), "no_task")
+              .when(F.col("_status") == "rejected", "rejected")
+              .when((F.col("_status") != "approved") & F.col("_assigned"), "other_worker"))
+    return found.withColumn("reason", reason).where("reason is not null").select(
+        "razorpay_order_id", "razorpay_payment_id", "reason", "payment_id", "task_owner_id", "amount", "paid_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.operators.cascade import cascade_delete, count_by
+from tasklane.operators.cascade import Removed, cascade_delete, count_by
 from tasklane.operators.commands import (WriteResult, conform, flag_first, flag_known, next_ids,
                                          with_defaults)
 from tasklane.session import cut_lineage
@@ -119,28 +119,12 @@ def reject_requests(t: Tables, cmds: DataFrame) -> WriteResult:
 
 # --------------------------------------------------------------- approve
 
-def approve_requests(t: Tables, cmds: DataFrame) -> WriteResult:
-    """Owners approve one pending request per task, as one consistent change.
+def assign_workers(t: Tables, winners: DataFrame) -> tuple[Tables, Removed]:
+    """Give tasks to their winners (task_id, worker_id, seq, ts), at most one per task.
 
-    The winner assigns the worker, approves its request and deletes the
-    task's other unapproved requests with their payments.
+    Each winner is assigned, their pending request approved, and the task's other
+    unapproved requests deleted with their payments.
     """
-    c = _with_owner(t, _with_actor(t, cmds)).join(_pending_pairs(t), ["task_id", "worker_id"], "left")
-    stale = F.col("expected_version").isNotNull() & (F.col("expected_version") != F.col("_task_version"))
-    before = (F.when(~F.col("_actor"), F.lit("unauthorized"))
-              .when(F.col("_owner").isNull(), F.lit("not_found"))
-              .when(F.col("actor_id") != F.col("_owner"), F.lit("unauthorized"))
-              .when(F.col("_request_id").isNull(), F.lit("not_found"))
-              .when(stale, F.lit("edit_conflict")))
-    c = c.withColumn("_before", before)
-    c = flag_first(c, F.col("_before").isNull(), ["task_id"], "seq", "_win")
-    c = c.withColumn("outcome", F.coalesce(
-        F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("edit_conflict"))))
-    c = cut_lineage(c)
-    winners = c.where(F.col("outcome") == "applied").select(
-        "task_id", "worker_id", "seq", "ts", F.col("_task_version").alias("_old_version"))
-
-    # The task's other requests that are not approved go, with their payments.
     others = (t.task_requests.join(winners.select("task_id", F.col("worker_id").alias("_w"), "seq"),
                                    "task_id", "inner")
               .where((F.col("status") != "approved") & (F.col("task_worker_id") != F.col("_w")))
@@ -157,11 +141,28 @@ def approve_requests(t: Tables, cmds: DataFrame) -> WriteResult:
              .withColumn("updated_at", F.when(won, F.col("_ts")).otherwise(F.col("updated_at"))))
     pairs = winners.select("task_id", F.col("worker_id").alias("task_worker_id"), F.lit(True).alias("_ok"))
     r = tables.task_requests.join(pairs, ["task_id", "task_worker_id"], "left")
-    r = r.withColumn("_hit", F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("status") == "pending"))
-    hit = F.col("_hit")
-    r = (r.withColumn("status", F.when(hit, F.lit("approved")).otherwise(F.col("status")))
-         .withColumn("version", F.when(hit, F.col("version") + 1).otherwise(F.col("version"))))
-    new = tables.replace(tasks=conform(tasks, t.tasks), task_requests=conform(r, t.task_requests))
+    hit = F.coalesce(F.col("_ok"), F.lit(False)) & (F.col("status") == "pending")
+    r = r.select(*[F.when(hit, F.lit("approved")).otherwise(F.col(c)).alias(c) if c == "status"
+                   else F.when(hit, F.col(c) + 1).otherwise(F.col(c)).alias(c) if c == "version" else F.col(c)
+                   for c in t.task_requests.columns])
+    return tables.replace(tasks=conform(tasks, t.tasks), task_requests=conform(r, t.task_requests)), removed
+
+
+def approve_requests(t: Tables, cmds: DataFrame) -> WriteResult:
+    """Owners approve one pending request per task, as one consistent change (see ``assign_workers``)."""
+    c = _with_owner(t, _with_actor(t, cmds)).join(_pending_pairs(t), ["task_id", "worker_id"], "left")
+    stale = F.col("expected_version").isNotNull() & (F.col("expected_version") != F.col("_task_version"))
+    before = (F.when(~F.col("_actor"), F.lit("unauthorized"))
+              .when(F.col("_owner").isNull(), F.lit("not_found"))
+              .when(F.col("actor_id") != F.col("_owner"), F.lit("unauthorized"))
+              .when(F.col("_request_id").isNull(), F.lit("not_found"))
+              .when(stale, F.lit("edit_conflict")))
+    c = c.withColumn("_before", before)
+    c = flag_first(c, F.col("_before").isNull(), ["task_id"], "seq", "_win")
+    c = c.withColumn("outcome", F.coalesce(
+        F.col("_before"), F.when(F.col("_win"), F.lit("applied")).otherwise(F.lit("edit_conflict"))))
+    c = cut_lineage(c)
+    new, removed = assign_workers(t, c.where(F.col("outcome") == "applied").select("task_id", "worker_id", "seq", "ts"))
 
     deleted = count_by(removed.task_requests, "_deleted")
     out = c.join(deleted.withColumnRenamed("by", "seq"), "seq", "left")

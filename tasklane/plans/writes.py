@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.operators import action_log, entities, ingest, service_replay, workflow
+from tasklane.functions.signing import read_key
+from tasklane.operators import action_log, entities, ingest, service_replay, settlement, workflow
 from tasklane.operators.commands import WriteResult
 from tasklane.session import publish_root
 from tasklane.sources.snapshot import Tables, read_input, read_tables, table_path, write_snapshot
@@ -117,6 +118,14 @@ def replay_service_writes(spark: SparkSession, root: str, target_root: str | Non
     return _publish(spark, tables_root or root, t, service_replay.replay_service_writes(t, bodies, *inputs), target_root)
 
 
+def settle_payments(spark: SparkSession, root: str, key_path: str, target_root: str | None = None,
+                    tables_root: str | None = None) -> DataFrame:
+    """Record genuine payment callbacks and assign the work they pay for; the key is read from ``key_path``."""
+    t = read_tables(spark, tables_root or root)
+    result = settlement.settle_payments(t, read_input(spark, root, "payment_callbacks"), read_key(spark, key_path))
+    return _publish(spark, tables_root or root, t, result, target_root)
+
+
 def _post_tasks_sql() -> str:
     from tasklane.plans.ingest import ATTACHMENT_MANIFEST_SQL, PARSE_TASK_FORMS_SQL
 
