@@ -9,6 +9,8 @@ as well, in however many documents they repeat it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,27 +28,55 @@ MAX_OWNERS = 2
 MASK = "[SECRET]"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, also where functions over arrays use it many times."""
+    return F.transform(F.array(value), body)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into about as many pieces as each of them is long."""
+    length = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(items) / length).cast("int") - 1, F.lit(0))),
+                       lambda i: F.slice(items, i * length + 1, length))
+
+
+def totals_before(numbers: Column) -> Column:
+    """For every number of an array, the sum of those before it.
+
+    Sums grow in an array that is copied at each step, so they are taken by
+    block and then within blocks: both stay short in texts with many matches.
+    """
+    grow = lambda part, start: F.aggregate(part, F.array(start), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda sum_, n: sum_ + n)
+    return let(let(numbers, in_blocks), lambda blocks: F.flatten(F.zip_with(
+        blocks, let(grow(F.transform(blocks, total), F.lit(0)), lambda starts: F.slice(starts, 1, F.size(blocks))),
+        lambda block, start: F.slice(grow(block, start), 1, F.size(block)))))
+
+
 def find_spans(text: Column, kind: str, pattern: str, least: int, group: int) -> Column:
     """Array of (start, end, kind, value) of the pattern's leftmost matches, in code points.
 
-    The pieces between the matches, from one split, give all positions in
-    time linear in the text.
+    The pieces between the matches, from one split, give all positions.
     """
-    pairs = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), lambda p: F.length(p)).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
-    placed = F.aggregate(
-        F.filter(pairs, lambda p: p["whole"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda a, p: F.struct(
-            (a["at"] + p["gap"] + F.length(p["whole"])).alias("at"),
-            F.when(F.length(p["value"]) >= least, F.concat(a["spans"], F.array(F.struct(
-                (a["at"] + p["gap"]).alias("start"), (a["at"] + p["gap"] + F.length(p["whole"])).alias("end"),
-                F.lit(kind).alias("kind"), p["value"].alias("value"))))).otherwise(a["spans"]).alias("spans")),
-        lambda a: a["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(empty)
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole)), lambda p: F.length(p))
+    lengths = F.transform(whole, lambda m: F.length(m))
+    pairs = F.arrays_zip(totals_before(F.zip_with(gaps, lengths, lambda g, n: g + n)).alias("before"), gaps.alias("gap"),
+                         lengths.alias("length"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    placed = F.transform(F.filter(pairs, lambda p: F.length(p["value"]) >= least), lambda p: F.struct(
+        (p["before"] + p["gap"]).alias("start"), (p["before"] + p["gap"] + p["length"]).alias("end"),
+        F.lit(kind).alias("kind"), p["value"].alias("value")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(
+        F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>"))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, which are looked at block by block."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    blocks = F.transform(F.filter(let(F.array_sort(others), in_blocks), lambda block: F.size(block) > 0), lambda block: F.struct(
+        block[0]["start"].alias("start"), F.array_max(F.transform(block, lambda b: b["end"])).alias("end"), block.alias("spans")))
+    return let(blocks, lambda made: F.filter(spans, lambda s: ~F.exists(
+        made, lambda block: overlap(s, block) & F.exists(block["spans"], lambda b: overlap(s, b)))))
 
 
 def looks_random(value: Column) -> Column:
@@ -72,7 +102,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 base.alias("base"),
                 F.filter(find_spans(text, "owned", CANDIDATE, 20, 0), lambda s: looks_random(s["value"])).alias("_more")))
     # Candidates that a base span already covers need no verdict.
-    apart = F.filter("_more", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    apart = apart_from(F.col("_more"), F.col("base"))
     candidates = (found.select("_row", "_owner", F.explode(apart).alias("span"))
                   .withColumn("_hash", F.sha2("span.value", 256)))
     # Counted in two steps, so that a token copied everywhere is summed up before it meets in one task.
