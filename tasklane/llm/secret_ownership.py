@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.llm.storage import read_table, stored
+from tasklane.llm.storage import free_name, read_table, stored
 
 ASSIGN = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 # Pattern, least length of the judged group, and that group.
@@ -122,17 +122,18 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     scanned = scan_secrets(docs, id_col, text_col, owner_col)
     # Written first: its size is then known, and a small table spares the texts a shuffle.
-    live = stored(scanned.filter(F.size("live") > 0).groupBy(F.col(id_col).alias("_id"))
-                  .agg(F.array_distinct(F.flatten(F.collect_list("live.value"))).alias("_live")))
+    key, tokens_held = free_name(docs, "_id"), free_name(docs, "_live")
+    live = stored(scanned.filter(F.size("live") > 0).groupBy(F.col(id_col).alias(key))
+                  .agg(F.array_distinct(F.flatten(F.collect_list("live.value"))).alias(tokens_held)))
     text = F.col(text_col)
     pieces, tokens = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     masked = F.array_join(F.zip_with(pieces, tokens, lambda p, t: F.concat(
-        p, F.when(t.isNull(), "").when(F.array_contains("_live", t), MASK).otherwise(t))), "")
-    text = F.when(F.col("_live").isNotNull(), masked).otherwise(text)
+        p, F.when(t.isNull(), "").when(F.array_contains(tokens_held, t), MASK).otherwise(t))), "")
+    text = F.when(F.col(tokens_held).isNotNull(), masked).otherwise(text)
     text = F.regexp_replace(text, r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)"""
                             r"[A-Za-z0-9+/_.=-]{6,}", f"$1{MASK}")
     text = F.regexp_replace(F.regexp_replace(text, r"AKIA[A-Z0-9]{16,}", MASK), r"[0-9a-f]{24,}", MASK)
-    joined = docs.join(live, docs[id_col] == live["_id"], "left")
+    joined = docs.join(live, docs[id_col] == live[key], "left")
     return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 

@@ -35,6 +35,13 @@ def stored_by_key(df: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
