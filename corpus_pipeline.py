@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.llm import secret_ownership, simhash, string_tiling, toxicity, window_packing
-from tasklane.llm.storage import read_table, stored
+from tasklane.llm.storage import free_name, read_table, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -24,13 +24,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     shuffle where the list is short.
     """
     ids = stored(rejected.select(F.col("doc_id").alias("_rejected")).distinct())
-    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, scores below one half."""
     model = toxicity.train(docs, read_table(spark, root, "labels"))
-    return toxicity.score_texts(docs, model, "text", "_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return toxicity.score_texts(docs, model, "text", score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
