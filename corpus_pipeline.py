@@ -9,6 +9,8 @@ go together.  Null texts count as empty, and an empty table passes through.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,20 @@ from tasklane.llm import secret_ownership, simhash, string_tiling, toxicity, win
 from tasklane.llm.storage import free_name, read_table, stored
 
 
+#: So many texts at a time reach a Python worker; Spark's own default of 10,000 long texts takes much memory.
+BATCH_TEXTS = 500
+
+
+def _small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, with small batches set for the session that runs it."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+        return stage(spark, docs, root)
+
+    return run_stage
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among ``rejected``.
 
@@ -27,6 +43,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
 
 
+@_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on ``labels``, scores below one half."""
     model = toxicity.train(docs, read_table(spark, root, "labels"))
@@ -34,22 +51,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score_texts(docs, model, "text", score).filter(F.col(score) < 0.5).drop(score)
 
 
+@_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the least id."""
     grouped = simhash.near_duplicates(docs)
     return _without(docs, grouped.filter("doc_id != component_id"))
 
 
+@_small_batches
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
     return _without(docs, string_tiling.find_leaks(docs, read_table(spark, root, "benchmark")))
 
 
+@_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with their secrets replaced."""
     return secret_ownership.mask_secrets(docs)
 
 
+@_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of documents in training sequences, with their token ids."""
     return window_packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], window_packing.VOCABULARY_FILE))
