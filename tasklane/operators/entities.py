@@ -165,6 +165,30 @@ def patch_colleges(t: Tables, bodies: DataFrame) -> WriteResult:
         F.when(applied, F.col("_old_version") + 1).cast("int").alias("version")))
 
 
+def merge_duplicate_colleges(t: Tables) -> WriteResult:
+    """Unite colleges whose names differ in case and white space only; the lowest id survives.
+
+    Users and tasks of the others move to it.  One row per college tells where it
+    went and how many of them moved.
+    """
+    name = F.lower(F.regexp_replace(F.regexp_replace("name", r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", " "))
+    named = t.colleges.select("id", F.coalesce(name, F.concat(F.lit("\n"), "id")).alias("_name")).distinct()
+    survivors = named.groupBy("_name").agg(F.min("id").alias("merged_into"))
+    merged = cut_lineage(named.join(survivors, "_name").select("id", "merged_into"))
+    moves = merged.where("id != merged_into").select(F.col("id").alias("college_id"), F.col("merged_into").alias("_to"))
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.join(moves, "college_id", "left").select(*[
+            F.coalesce("_to", c).alias(c) if c == "college_id" else F.col(c) for c in rows.columns])
+
+    outcomes = merged
+    for table in ("users", "tasks"):
+        counts = getattr(t, table).join(moves, "college_id").groupBy(F.col("college_id").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+        outcomes = outcomes.join(counts, "id", "left").withColumn(f"moved_{table}", F.coalesce("_n", F.lit(0)).cast("long")).drop("_n")
+    colleges = t.colleges.join(moves, F.col("id") == F.col("college_id"), "left_anti")
+    return WriteResult(t.replace(colleges=colleges, users=moved(t.users), tasks=moved(t.tasks)), outcomes)
+
+
 # ------------------------------------------------------------------ users
 
 def user_fields_bad(name: Column, email: Column, dept: Column, mobile: Column, avatar: Column | None = None) -> Column:

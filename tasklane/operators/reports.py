@@ -67,15 +67,16 @@ def college_monthly_report(t: Tables) -> DataFrame:
                  F.coalesce(F.sum("_paid"), F.lit(0)).cast("long").alias("paid_amount")))
 
 
-def route_health(log: DataFrame) -> DataFrame:
-    """Per UTC hour, method and route: distinct requests, users and errors.
+def plain_route(route: Column) -> Column:
+    """The path without its query, with numeric segments as ``:id``."""
+    return F.regexp_replace(F.substring_index(route, "?", 1), r"(?<![^/])[0-9]+(?![^/])", ":id")
 
-    A route is the path without its query, with numeric segments as ``:id``.
-    """
+
+def route_health(log: DataFrame) -> DataFrame:
+    """Per UTC hour, method and route (see ``plain_route``): distinct requests, users and errors."""
     hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / _MICROS_PER_HOUR).cast("long") * _MICROS_PER_HOUR)
-    route = F.regexp_replace(F.substring_index("route", "?", 1), r"(?<![^/])[0-9]+(?![^/])", ":id")
     errors = lambda first: F.count_distinct(F.when(F.col("status").between(first, first + 99), F.col("event_id")))
-    return (log.groupBy(hour.alias("hour"), "method", route.alias("route"))
+    return (log.groupBy(hour.alias("hour"), "method", plain_route(F.col("route")).alias("route"))
             .agg(F.count_distinct("event_id").alias("requests"), F.count_distinct("user_id").alias("users"),
                  errors(400).alias("client_errors"), errors(500).alias("server_errors"))
             .withColumn("server_error_share", F.col("server_errors") / F.col("requests")))

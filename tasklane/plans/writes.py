@@ -109,6 +109,23 @@ def apply_action_log(spark: SparkSession, root: str, target_root: str | None = N
     return _publish(spark, tables_root or root, t, result, target_root)
 
 
+def merge_duplicate_colleges(spark: SparkSession, root: str, target_root: str | None = None,
+                             tables_root: str | None = None) -> DataFrame:
+    """Unite colleges entered more than once and publish the tables."""
+    t = read_tables(spark, tables_root or root)
+    return _publish(spark, tables_root or root, t, entities.merge_duplicate_colleges(t), target_root)
+
+
+MERGE_DUPLICATE_COLLEGES_SQL = r"""
+WITH n AS (SELECT DISTINCT id, lower(trim(regexp_replace(name, '\s+', ' ', 'g'))) AS name FROM colleges),
+m AS (SELECT id, min(id) OVER (PARTITION BY coalesce(name, CAST(id AS VARCHAR))) AS merged_into FROM n)
+SELECT id, merged_into,
+       CASE WHEN id = merged_into THEN 0 ELSE (SELECT count(*) FROM users u WHERE u.college_id = m.id) END AS moved_users,
+       CASE WHEN id = merged_into THEN 0 ELSE (SELECT count(*) FROM tasks t WHERE t.college_id = m.id) END AS moved_tasks
+FROM m
+"""
+
+
 def replay_service_writes(spark: SparkSession, root: str, target_root: str | None = None,
                           tables_root: str | None = None) -> DataFrame:
     """Apply all bodies, forms and commands in time order and publish the six tables they leave."""
