@@ -1,4 +1,4 @@
-"""Export jobs: JSON envelopes of feeds and task details, and snapshot loading."""
+"""Export jobs: JSON envelopes, users' own data, masked copies and snapshot loading."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators import views
+from tasklane.functions.signing import read_key
+from tasklane.operators import ingest, masking, user_records, views
 from tasklane.operators.paging import Page
+from tasklane.schemas import ALL_SCHEMAS
 from tasklane.session import publish_root
 from tasklane.sources import export, snapshot
-from tasklane.sources.snapshot import read_tables
+from tasklane.sources.snapshot import read_input, read_tables
 
 
 def _folder(spark: SparkSession, target_root: str | None, name: str) -> str:
@@ -40,3 +42,21 @@ def export_task_details(spark: SparkSession, root: str, target_root: str | None
 def load_snapshot(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Read the six exports with their declared schemas and publish them as a snapshot."""
     return snapshot.load_snapshot(spark, root, target_root or publish_root(spark))
+
+
+def export_user_data(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Write one JSON document per user with every record about them; returns the records' ids by table."""
+    tables = {name: read_input(spark, root, name) for name in ALL_SCHEMAS}
+    folder = _folder(spark, target_root, "user_data")
+    records = user_records.user_records(tables, ingest.check_api_bodies(tables["api_bodies"]))
+    records.write.mode("errorifexists").parquet(folder)
+    out = spark.read.parquet(folder)
+    export.write_documents(user_records.user_documents(out), folder + "-json")
+    return out.select("user_id", "table_name", "ids")
+
+
+def masked_snapshot(spark: SparkSession, root: str, key_path: str, target_root: str | None = None) -> DataFrame:
+    """Publish a copy of the tables without personal data, under the key in ``key_path``; returns its users."""
+    masked = masking.masked_tables(read_tables(spark, root), read_key(spark, key_path))
+    folder = snapshot.write_snapshot(masked, target_root or publish_root(spark))
+    return snapshot.read_snapshot(spark, folder).users
