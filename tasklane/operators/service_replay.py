@@ -187,13 +187,26 @@ def replay_tokens(t: Tables, added: DataFrame, removed: DataFrame, lasting: Data
     return conform(kept, t.fcm_tokens), outcomes
 
 
-def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, uploads: DataFrame, log: DataFrame) -> WriteResult:
+def number_inputs(t: Tables, bodies: DataFrame, forms: DataFrame, log: DataFrame) -> tuple[DataFrame, int]:
+    """The timeline, and a number that makes new ids when added to a ``seq``: no table has them and no input names them."""
+    order = timeline(bodies, forms, log)
+    ids = lambda df: [df.select(F.col(c).cast("long").alias("id")) for c in df.columns if c.endswith("_id") and c not in (
+        "body_id", "gateway_order_id", "input_id", "form_id")]
+    by_endpoint = [ingest.endpoint_bodies(bodies, e) for e in BODY_KEYS if e != "login"]
+    named = union(*(part for df in (*by_endpoint, log.where(F.col("action").isin(LOGGED)), forms) for part in ids(df)))
+    return order, free_ids(union(*(df.select("id") for _, df in t.items())), named, order.count())
+
+
+def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, uploads: DataFrame, log: DataFrame,
+                          numbers: tuple[DataFrame, int] | None = None) -> WriteResult:
     """The tables after all inputs, and an outcome per input (source, input_id).
 
     ``bodies`` are checked (see ``ingest.check_api_bodies``).  Each input counts as
     the write job of its kind treats it on the tables that all earlier inputs left.
+    Where the inputs are replayed in parts, ``numbers`` are those of all parts
+    together (see ``number_inputs``), so that no two rows ever get one id.
     """
-    order = timeline(bodies, forms, log)
+    order, first = numbers or number_inputs(t, bodies, forms, log)
     numbered = lambda df, source, key: df.join(
         order.where(F.col("source") == source).select(F.col("input_id").alias(key), "seq"), key)
     bodies = cut_lineage(bodies.where(F.col("endpoint") != "login"))
@@ -201,10 +214,6 @@ def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, upload
                    for e in BODY_KEYS if e != "login"}
     log = numbered(log.where(F.col("action").isin(LOGGED)).withColumnRenamed("seq", "input_id"), "action_log", "input_id")
     log = cut_lineage(log.drop("input_id"))
-    ids = lambda df: [df.select(F.col(c).cast("long").alias("id")) for c in df.columns if c.endswith("_id") and c not in (
-        "body_id", "gateway_order_id", "input_id", "form_id")]
-    named = union(*(part for df in (*by_endpoint.values(), log, forms) for part in ids(df)))
-    first = free_ids(union(*(df.select("id") for _, df in t.items())), named, order.count())
     new_id = F.col("seq") + first
 
     registered = by_endpoint["register"].withColumns(

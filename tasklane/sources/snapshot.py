@@ -160,6 +160,23 @@ def read_snapshot(spark: SparkSession, folder: str) -> Tables:
                      for n in schemas.ENTITY_SCHEMAS})
 
 
+def retire_snapshots(spark: SparkSession, retired: list[str], kept: list[str]) -> None:
+    """Delete what ``retired`` snapshots hold, except tables that a manifest of a ``kept`` one points to.
+
+    Pass only folders that :func:`write_snapshot` returned in this run.  The
+    completion marker goes first, so a reader never meets half a snapshot.
+    """
+    needed = {resolve_table(spark, folder, name) for folder in kept for name in schemas.ENTITY_SCHEMAS}
+    for folder in retired:
+        fs, marker = _fs_path(spark, f"{folder}/{MARKER}")
+        fs.delete(marker, False)
+        tables = [table_path(folder, name) for name in schemas.ENTITY_SCHEMAS]
+        # One that still lends tables is tidied once its borrowers are retired too.
+        unneeded = [path for path in tables if path not in needed]
+        for path in unneeded if len(unneeded) < len(tables) else [folder]:
+            fs.delete(_fs_path(spark, path)[1], True)
+
+
 def load_snapshot(spark: SparkSession, export_root: str, target_root: str | None = None) -> DataFrame:
     """Read the six exports with their declared schemas and publish a snapshot.
 
