@@ -4,8 +4,9 @@ Fixed cutoffs misjudge sources whose normal text is unusual.  Here every
 (language, source) group gets its own upper fences, read from KLL quantile
 sketches of its documents' measures: the 75th percentile plus a multiple of
 the spread between median and 75th percentile, and a floor on that spread so
-that uniform groups reject nothing.  Sketches merge, so a group that is too
-small uses its language's sketch, and a small language that of the whole corpus.
+that uniform groups reject nothing.  Sketches merge, so languages and the whole
+corpus have fences too.  The fewer documents a group has, the closer its fence lies to
+its language's, and that of a small language to the corpus's; none switches at a size.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ MEASURES = {
     "word_length": 1.0,
 }
 SPREADS = 4.0
-MIN_GROUP = 100
+#: A group of so many documents counts as much as its language does.
+EVEN_GROUP = 100
 
 
 def _words(text: Column) -> Column:
@@ -74,7 +76,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .drop("_words", "_grams", "_lines", "_repeats", "_sorted", "_places"))
 
 
-def fences(measured: DataFrame, group_cols: tuple[str, str], min_group: int = MIN_GROUP,
+def fences(measured: DataFrame, group_cols: tuple[str, str], even_group: int = EVEN_GROUP,
            spreads: float = SPREADS) -> DataFrame:
     """Upper fence of each measure, per pair of the two group columns."""
     outer = group_cols[0]
@@ -84,17 +86,21 @@ def fences(measured: DataFrame, group_cols: tuple[str, str], min_group: int = MI
     by_outer = groups.groupBy(F.col(outer).alias("_outer")).agg(F.sum("_n").alias("_n_up"), *merged)
     overall = groups.agg(F.struct(*merged).alias("_all"))
     joined = groups.join(by_outer, F.col(outer).eqNullSafe(F.col("_outer"))).withColumn("_all", overall.scalar())
-    out = []
-    for name, least in MEASURES.items():
-        sketch = (F.when(F.col("_n") >= min_group, F.col(name))
-                  .when(F.col("_n_up") >= min_group, F.col(f"{name}_up")).otherwise(F.col(f"_all.{name}_up")))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        out.append((high + spreads * F.greatest(high - middle, F.lit(least))).alias(f"{name}_fence"))
+
+    def fence(sketch: str, least: float) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.5, 0.75))
+        return high + spreads * F.greatest(high - middle, F.lit(least))
+
+    def blended(own: Column, size: str, wider: Column) -> Column:
+        return (own * F.col(size) + wider * even_group) / (F.col(size) + even_group)
+
+    out = [blended(fence(name, least), "_n", blended(fence(f"{name}_up", least), "_n_up", fence(f"_all.{name}_up", least)))
+           .alias(f"{name}_fence") for name, least in MEASURES.items()]
     return joined.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(group_cols)], *out)
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  group_cols: tuple[str, str] = ("lang", "source"), min_group: int = MIN_GROUP) -> DataFrame:
+                  group_cols: tuple[str, str] = ("lang", "source"), even_group: int = EVEN_GROUP) -> DataFrame:
     """One row per document: its counts, the fixed base rules and the verdict ``kept``.
 
     Texts under ten words, or with over a fifth of their words in repeated
@@ -116,7 +122,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.col("_capitals") / chars).alias("capital_share"),
         (F.col("_marks") / chars).alias("mark_share"),
         (F.col("word_chars") / words).alias("word_length")))
-    limits = fences(measured.filter(~F.col("base_failed")), ("_g0", "_g1"), min_group)
+    limits = fences(measured.filter(~F.col("base_failed")), ("_g0", "_g1"), even_group)
     within = F.lit(True)
     for name in MEASURES:
         within = within & F.coalesce(F.col(name) <= F.col(f"{name}_fence"), F.lit(True))
