@@ -29,9 +29,10 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 _HEX = "[0-9A-Fa-f]{1,4}"
 LONG_ADDRESS = (rf"(?<![\p{{L}}0-9:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]{{0,39}}[0-9])(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})"
                 r"(?![\p{L}0-9:]|\.[0-9])")
-# American social security numbers, and bank accounts (IBAN) with or without blanks.
-NUMBER = (r"(?<![\p{L}0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}"
-          r"(?:(?: ?[A-Z0-9]{4}){1,5}(?: ?[A-Z0-9]{1,3})?| ?[A-Z0-9]{3}))(?![\p{L}0-9]|-[0-9])")
+SOCIAL_SECURITY = r"(?<![\p{L}0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}0-9]|-[0-9])"
+# An IBAN, with or without blanks.
+BANK_ACCOUNT = (r"(?<![\p{L}0-9-])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}(?:(?: ?[A-Z0-9]{4}){1,5}(?: ?[A-Z0-9]{1,3})?| ?[A-Z0-9]{3})"
+                r"(?![\p{L}0-9]|-[0-9])")
 _GAP = r"[ \u00A0\u202F./-]"
 _ALONE = r"(?<![\p{L}0-9+.,_/=-])", r"(?![\p{L}0-9_]|[.,][0-9])"
 PHONE = "(?:" + "|".join((
@@ -73,8 +74,9 @@ _TITLES = "(?:" + "|".join(t for titles in HONORIFICS.values() for t in titles)
 # A word of a name, also O'Brien and Müller-Schmidt; initials and particles before it stay as they are.
 WORD = r"\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+|\p{Lu}['’]\p{Lu}\p{L}++"
 _PARTICLES = r"(?:\p{Lu}\. ?|(?:de la|de|del|della|der|den|des|di|du|la|le|van|von|zu|zum|zur) |d['’])*+"
-NAME = rf"(?<!\p{{L}}){_TITLES}(?:{_TITLES})*+{_PARTICLES}(?:{WORD})(?: {_PARTICLES}(?:{WORD})){{0,3}}"
-OTHERS = "|".join((EMAIL, LONG_ADDRESS, ADDRESS, NUMBER, PHONE, CARD))
+NAME = rf"(?=[\p{{Lu}}г])(?<!\p{{L}}){_TITLES}(?:{_TITLES})*+{_PARTICLES}(?:{WORD})(?: {_PARTICLES}(?:{WORD})){{0,3}}"
+# The look ahead spares most places in a text the many patterns of numbers.
+OTHERS = "|".join((EMAIL, LONG_ADDRESS, BANK_ACCOUNT, f"(?=[0-9+(])(?:{'|'.join((ADDRESS, SOCIAL_SECURITY, PHONE, CARD))})"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -138,7 +140,7 @@ def _pattern(words: Column) -> Column:
 
 def _kind(entity: Column, names: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.contains(":"), "long address").when(entity.rlike(rf"^{ADDRESS}$"), "address")
-            .when(entity.rlike(rf"^(?:{NUMBER})$"), "number").when(entity.rlike(r"\p{L}"), names[entity])
+            .when(entity.rlike(rf"^(?:{SOCIAL_SECURITY}|{BANK_ACCOUNT})$"), "number").when(entity.rlike(r"\p{L}"), names[entity])
             .when(entity.rlike(rf"^{PHONE}$"), "phone").otherwise("card"))
 
 
