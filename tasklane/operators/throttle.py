@@ -11,7 +11,16 @@ at least ``burst / rate`` seconds the bucket is full whatever came before, so
 each *segment* between such gaps starts full and is independent of all
 others.  Segment starts are found with windows over (client, time bucket)
 plus a small per-bucket carry, so no window ever holds a client's whole
-history; the segments are then decided in parallel, one ordered pass per partition.
+history.  Segments of at most ``burst`` requests allow them all; the others are
+decided in parallel, one ordered pass per partition.
+
+A client that never pauses would be one endless segment.  Long histories are
+therefore also cut into *pieces* of about ``piece_requests`` requests.  All pieces
+are decided at once from a presumed level, and those whose predecessor in truth
+leaves another level are decided again until every level fits.  The presumed level
+is nearly always right: since the bucket was last at a whole number of tokens, its
+fraction follows from the time passed alone, and a client that outruns its refill
+holds no whole token.
 
 Token counts are kept as exact integers: one token is ``10**6 * den``
 credit units and a microsecond refills ``num`` units, where ``num / den``
@@ -28,6 +37,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tasklane.session import cut_lineage
+
 DECISION = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("client", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("allowed", T.BooleanType()),
@@ -36,6 +47,8 @@ DECISION = T.StructType([
 DECISION_STATE = T.StructType(DECISION.fields + [
     T.StructField("ts_us", T.LongType()), T.StructField("tokens_after", T.LongType()),
 ])
+REPLAYED = T.StructType(DECISION_STATE.fields + [T.StructField("segment", T.LongType())])
+PIECE_REQUESTS = 100_000
 # Bucket state of a client: credit units held after its last decided request.
 BUCKET = T.StructType([
     T.StructField("client", T.StringType()), T.StructField("last_us", T.LongType()),
@@ -59,10 +72,12 @@ def _units(rate: float | Fraction, burst: int) -> tuple[int, int, int]:
 
 
 def segment_requests(requests: DataFrame, rate: float | Fraction, burst: int,
-                     bucket_seconds: int = 60) -> DataFrame:
-    """Add ``ts_us`` and ``segment``: the start (µs) of the client's full-bucket segment.
+                     bucket_seconds: int = 60, piece_requests: int = PIECE_REQUESTS) -> DataFrame:
+    """Add ``ts_us``, ``segment`` and ``piece``.
 
-    All other columns of ``requests`` are kept.
+    ``segment`` is the start (µs) of the client's full-bucket segment, and ``piece``
+    that of the part of it that the request lies in; the first part starts with the
+    segment.  All other columns of ``requests`` are kept.
     """
     refill, _, capacity = _units(rate, burst)
     bucket_us = bucket_seconds * 1_000_000
@@ -82,12 +97,18 @@ def segment_requests(requests: DataFrame, rate: float | Fraction, burst: int,
     ev = ev.withColumn("open_start", F.max("start_us").over(
         in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    last_start = ev.groupBy("client", "bucket").agg(F.max("start_us").alias("bucket_start"))
-    carried = last_start.select("client", "bucket", F.max("bucket_start").over(
-        by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_start"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ev.groupBy("client", "bucket").agg(F.max("start_us").alias("bucket_start"), F.count(F.lit(1)).alias("n"))
+               .select("client", "bucket", F.max("bucket_start").over(earlier).alias("carried_start"),
+                       F.floor(F.coalesce(F.sum("n").over(earlier), F.lit(0)) / piece_requests).alias("part")))
+    new_part = F.when(F.col("part") > F.lag("part").over(by_bucket), F.col("bucket") * bucket_us)
+    carried = (carried.withColumn("new_part", new_part)
+               .select("client", "bucket", "carried_start", F.max("new_part").over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("part_start")))
     return (ev.join(carried, ["client", "bucket"])
             .withColumn("segment", F.coalesce("open_start", "carried_start"))
-            .drop("bucket", "prev_bucket_ts", "start_us", "open_start", "carried_start"))
+            .withColumn("piece", F.greatest("segment", "part_start"))
+            .drop("bucket", "prev_bucket_ts", "start_us", "open_start", "carried_start", "part_start"))
 
 
 def _bucket_decider(rate: float | Fraction, burst: int):
@@ -125,12 +146,20 @@ def _bucket_decider(rate: float | Fraction, burst: int):
                     allowed[i] = True
                 after[i] = tokens
             out = pd.DataFrame({"event_id": pdf["event_id"], "client": pdf["client"], "ts": pdf["ts"],
-                                "allowed": allowed, "ts_us": pdf["ts_us"], "tokens_after": after})
+                                "allowed": allowed, "ts_us": pdf["ts_us"], "tokens_after": after,
+                                "segment": pdf["segment"]})
             yield out[keep]
 
     return decide
 
 
+def _replay(rows: DataFrame, rate: float | Fraction, burst: int) -> DataFrame:
+    """Decide ``rows``, each segment in order within one task."""
+    ordered = (rows.repartition("client", "segment")
+               .sortWithinPartitions("client", "segment", "ts_us", F.col("event_id").asc_nulls_first()))
+    return ordered.mapInPandas(_bucket_decider(rate, burst), REPLAYED)
+
+
 def decide(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
            bucket_seconds: int = 60, state: DataFrame | None = None) -> DataFrame:
     """Decisions with the credit left after each request (``DECISION_STATE`` columns).
@@ -146,21 +175,69 @@ def decide(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
             F.timestamp_micros("last_us").alias("ts"), F.col("last_us").alias("ts_us"),
             F.col("tokens").alias("_state_tokens")))
     segmented = segment_requests(rows, rate, burst, bucket_seconds)
-    ordered = (segmented.repartition("client", "segment")
-               .sortWithinPartitions("client", "segment", "ts_us", F.col("event_id").asc_nulls_first()))
-    return ordered.mapInPandas(_bucket_decider(rate, burst), DECISION_STATE)
+    return _replay(segmented, rate, burst).select(*DECISION_STATE.fieldNames())
+
+
+def _replay_pieces(requests: DataFrame, levels: DataFrame, rate: float | Fraction, burst: int) -> DataFrame:
+    """Decide each piece on its own, from its level in ``levels`` or else from a full bucket."""
+    rows = requests.select("event_id", "client", "ts", "ts_us", F.col("piece").alias("segment"),
+                           F.lit(None).cast("long").alias("_state_tokens"))
+    opening = levels.where("piece > segment").select(
+        F.lit(None).cast("long").alias("event_id"), "client", F.timestamp_micros("level_us").alias("ts"),
+        F.col("level_us").alias("ts_us"), F.col("piece").alias("segment"), F.col("level").alias("_state_tokens"))
+    return _replay(rows.unionByName(opening), rate, burst)
+
+
+def piece_levels(requests: DataFrame, rate: float | Fraction, burst: int) -> DataFrame:
+    """The bucket before each piece of the segments that have several.
+
+    Takes segmented requests; returns client, segment, piece, ``level`` in credit
+    units and ``level_us``, the time it is held at.  Every turn settles at least
+    one more piece of each segment, and nearly always all of them.
+    """
+    _, unit, capacity = _units(rate, burst)
+    refill = F.lit(_units(rate, burst)[0]).cast("decimal(18,0)")
+    chain = Window.partitionBy("client", "segment").orderBy("piece")
+    earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
+    long_segments = requests.where("piece > segment").select("client", "segment").distinct()
+    rows = cut_lineage(requests.join(long_segments, ["client", "segment"], "left_semi"))
+    # whole_us: when the piece last held a whole number of tokens; tokens: what it leaves.
+    pieces = rows.groupBy("client", "segment", "piece").agg(F.max("ts_us").alias("last_us")).select(
+        "*", F.lit(0).cast("long").alias("tokens"), F.when(F.col("piece") == F.col("segment"), F.col("segment")).alias("whole_us"),
+        F.lit(None).cast("long").alias("level"))
+    while True:
+        left = F.lag("tokens").over(chain)
+        passed = F.lag("last_us").over(chain) - F.last("whole_us", ignorenulls=True).over(earlier)
+        fraction = (passed.cast("decimal(19,0)") * refill % F.lit(unit).cast("decimal(19,0)")).cast("long")
+        pieces = cut_lineage(pieces.select(
+            "client", "segment", "piece", "last_us", "tokens", "whole_us", F.lag("last_us").over(chain).alias("level_us"),
+            F.col("level").alias("presumed"), F.coalesce(left - left % unit + fraction, F.lit(capacity)).alias("level"),
+        ).withColumn("stale", ~F.col("level").eqNullSafe(F.col("presumed"))))
+        stale = pieces.where("stale")
+        if stale.isEmpty():
+            return pieces.select("client", "segment", "piece", "level", "level_us")
+        again = _replay_pieces(rows.join(stale.select("client", "piece"), ["client", "piece"], "left_semi"), stale, rate, burst)
+        ends = again.groupBy("client", F.col("segment").alias("piece")).agg(
+            F.max_by("tokens_after", F.struct("ts_us", "event_id")).alias("new_tokens"),
+            F.max(F.when(F.col("tokens_after") % unit == 0, F.col("ts_us"))).alias("new_whole_us"))
+        pieces = pieces.join(ends, ["client", "piece"], "left").select(
+            "client", "segment", "piece", "last_us", F.when(F.col("stale"), F.col("new_tokens")).otherwise(F.col("tokens")).alias("tokens"),
+            F.when(F.col("stale"), F.col("new_whole_us")).otherwise(F.col("whole_us")).alias("whole_us"), "level")
 
 
 def throttle(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
-             bucket_seconds: int = 60) -> DataFrame:
+             bucket_seconds: int = 60, piece_requests: int = PIECE_REQUESTS) -> DataFrame:
     """Decide every request of ``requests`` (event_id, client, ts; one row per event).
 
-    Returns event_id, client, ts and ``allowed``.  Segments are hash
-    partitioned by (client, segment) and sorted within partitions, so each
-    segment is read in order by one task and a busy client's segments spread
-    over all tasks.
+    Returns event_id, client, ts and ``allowed``.  Only pieces that could deny a
+    request are replayed; a busy client's pieces spread over all tasks.
     """
-    return decide(requests, rate, burst, bucket_seconds).select("event_id", "client", "ts", "allowed")
+    columns = DECISION.fieldNames()
+    pieces = segment_requests(requests.select("event_id", "client", "ts"), rate, burst, bucket_seconds, piece_requests)
+    pieces = cut_lineage(pieces.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("client", "piece"))))
+    calm = (F.col("n") <= burst) & (F.col("piece") == F.col("segment"))
+    decided = _replay_pieces(pieces.where(~calm), piece_levels(pieces, rate, burst), rate, burst)
+    return pieces.where(calm).withColumn("allowed", F.lit(True)).select(*columns).unionByName(decided.select(*columns))
 
 
 def bucket_state(decisions: DataFrame, previous: DataFrame | None = None) -> DataFrame:

@@ -133,6 +133,24 @@ def test_hot_client_is_split_and_exact(spark):
     assert got == replay([(e, c, _micros(t)) for e, c, t in rows], 10, 10)
 
 
+@pytest.mark.parametrize("rate, burst", [(10, 10), (Fraction(7, 3), 4), (5, 1)])
+def test_client_that_never_pauses_is_split_into_pieces(spark, rate, burst):
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 5, 4)
+    rows, clock = [], 0
+    for i in range(6000):
+        # Mostly faster than the refill, with calmer stretches, and never a pause that fills the bucket.
+        clock += rng.choice([0, 13_007, 40_011]) if i // 500 % 3 else rng.choice([60_001, 150_003])
+        rows.append((i, "gateway", base + dt.timedelta(microseconds=clock)))
+    df = spark.createDataFrame(rows, "event_id long, client string, ts timestamp")
+    pieces = throttle.segment_requests(df, rate, burst, 5, 300)
+    assert pieces.select("segment").distinct().count() < 5 < pieces.select("piece").distinct().count()
+    got = {r.event_id: r.allowed for r in throttle.throttle(df, rate, burst, 5, 300).collect()}
+    assert got == replay([(e, c, _micros(t)) for e, c, t in rows], rate, burst)
+
+
 def test_orders_awaiting_payment_are_the_unpaid_pending_orders(spark, scratch_dir):
     root = data_root("sf0.01")
     path = os.path.join(scratch_dir, "key.txt")
