@@ -240,6 +240,12 @@ def throttle(requests: DataFrame, rate: float | Fraction = 10, burst: int = 10,
     return pieces.where(calm).withColumn("allowed", F.lit(True)).select(*columns).unionByName(decided.select(*columns))
 
 
+def unfilled(state: DataFrame, at_us: int, rate: float | Fraction = 10, burst: int = 10) -> DataFrame:
+    """The buckets of ``state`` that may not be full yet at ``at_us``; a client without one starts full."""
+    refill, _, capacity = _units(rate, burst)
+    return state.where(F.lit(at_us) - F.col("last_us") < F.lit(-(-capacity // refill)))
+
+
 def bucket_state(decisions: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Each client's bucket after its last decision, over an optional earlier state."""
     last = decisions.groupBy("client").agg(

@@ -38,6 +38,12 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, name, batch_id))
 
 
+def drop_batch(spark: SparkSession, root: str, name: str, batch_id: int) -> None:
+    """Delete one batch's rows of output ``name``; call it only for batches that the same run wrote."""
+    fs, path = _fs(spark, batch_folder(root, name, batch_id))
+    fs.delete(path, True)
+
+
 def mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
     fs, path = _fs(spark, f"{root.rstrip('/')}/_batches/{batch_id}{DONE}")
     fs.create(path, True).close()

@@ -21,7 +21,9 @@ recomputation.
 State lives in tables written per batch id (bucket per client, waiting
 requests, frontier), next to the decisions and the late side table, so a
 replayed batch rewrites the same folders and a restart resumes from the last
-complete batch.  :func:`drain` decides the requests still waiting when the
+complete batch.  Clients whose bucket has filled up again leave the state, and a
+batch's state is deleted once two later batches of the same run are complete, so
+neither grows with the stream's age.  :func:`drain` decides the requests still waiting when the
 input has ended.
 """
 
@@ -42,6 +44,8 @@ WAITING = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("client", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
 ])
+# Outputs that only the next batch reads.
+STATE = ("arrived", "redo", "waiting", "buckets", "progress")
 PROGRESS = T.StructType([T.StructField("max_received_us", T.LongType())])
 DECIDED = T.StructType(throttle.DECISION_STATE.fields + [
     T.StructField("received_at", T.TimestampType()), T.StructField("batch", T.LongType())])
@@ -99,6 +103,7 @@ def start(spark: SparkSession, source: str, checkpoint: str, target: str,
     """Start the limiter over the request log at ``source``."""
     stream = epochs.read_stream(spark, source, schemas.ACCESS_LOG, max_files_per_trigger)
     lateness_us = lateness_seconds * 1_000_000
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -134,9 +139,18 @@ def start(spark: SparkSession, source: str, checkpoint: str, target: str,
         decided = epochs.materialize(decided.withColumn("batch", F.lit(batch_id).cast("long")),
                                      target, "decided", batch_id)
         epochs.write_batch(still, target, "waiting", batch_id)
-        epochs.write_batch(throttle.bucket_state(decided, buckets), target, "buckets", batch_id)
+        state = throttle.bucket_state(decided, buckets)
+        if seen is not None:
+            state = throttle.unfilled(state, seen - lateness_us, rate, burst)
+        epochs.write_batch(state, target, "buckets", batch_id)
         epochs.write_batch(session.createDataFrame([(seen,)], PROGRESS), target, "progress", batch_id)
         epochs.mark_done(session, target, batch_id)
+        written.append(batch_id)
+        # The batch before stays: after a crash this one may run once more.
+        while len(written) > 2:
+            old = written.pop(0)
+            for name in STATE:
+                epochs.drop_batch(session, target, name, old)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

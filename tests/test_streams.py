@@ -112,6 +112,20 @@ def test_limiter_stream_split_and_restarted(spark, scale):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_limiter_stream_forgets_idle_clients_and_old_state(spark):
+    _, files = split_table(os.path.join(data_root("sf0.01"), "access_log.parquet"), 5)
+    run = tempfile.mkdtemp(prefix="run-")
+    source = os.path.join(run, "in")
+    os.makedirs(source)
+    feed(files, source)
+    stream_throttle.start(spark, source, f"{run}/ck", f"{run}/out", max_files_per_trigger=1).awaitTermination()
+    assert sorted(os.listdir(f"{run}/out/buckets")) == ["batch=3", "batch=4"]
+    seen = spark.read.parquet(f"{run}/out/progress/batch=4").first()[0]
+    buckets = spark.read.parquet(f"{run}/out/buckets/batch=4").collect()
+    assert all(seen - 600_000_000 - b.last_us < 1_000_000 for b in buckets)
+    assert len(buckets) < 50 < spark.read.parquet(f"{run}/out/decided").select("client").distinct().count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_limiter_stream_job_matches_sql(spark, scale, scratch_dir):
     from tasklane.plans import streams
