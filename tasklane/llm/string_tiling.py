@@ -9,8 +9,7 @@ its passages were reordered.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,36 +45,54 @@ def window_hashes(ids: np.ndarray, size: int = MIN_TILE) -> np.ndarray:
     return out
 
 
-def greedy_tiles(doc: np.ndarray, item: np.ndarray, pairs: list[tuple[int, int]],
-                 size: int = MIN_TILE) -> list[tuple[int, int, int]]:
-    """Tiles (place in doc, place in item, length), longest first.
+class RunningHashes:
+    """Karp-Rabin hashes of all windows of a text, for any window size in one pass."""
 
-    ``pairs`` holds the places of equal windows.  Windows that follow each other
-    in both texts join into one common run.
+    def __init__(self, length: int):
+        self.powers = np.cumprod(np.full(length, RADIX))
+        self.inverse = np.cumprod(np.full(length, np.uint64(pow(int(RADIX), -1, 2**64))))
+
+    def windows(self, ids: np.ndarray, size: int) -> np.ndarray:
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ids.astype(np.uint64) * self.powers[:len(ids)])])
+        return (sums[size:] - sums[:-size]) * self.inverse[:len(ids) - size + 1]
+
+
+def greedy_tiles(doc: np.ndarray, item: np.ndarray, size: int = MIN_TILE) -> list[tuple[int, int, int]]:
+    """Tiles (place in doc, place in item, length), longest first, then by place.
+
+    Words of ``item`` are numbered from 1; 0 in ``doc`` matches nothing.  Each turn
+    finds the greatest length at which unmarked words still agree and marks such
+    matches, so time grows with the lengths of both texts and the number of turns,
+    not with the number of equal windows.
     """
-    runs: list[tuple[int, int, int]] = []
-    for diagonal, p in sorted((p - q, p) for p, q in pairs if np.array_equal(doc[p:p + size], item[q:q + size])):
-        if runs and runs[-1][1] - runs[-1][2] == diagonal and p == runs[-1][1] - runs[-1][0] - size + 1:
-            length, at, in_item = runs[-1]
-            runs[-1] = (length - 1, at, in_item)
-        else:
-            runs.append((-size, p, p - diagonal))
-    heapq.heapify(runs)
-    in_doc, in_item, tiles = set(), np.zeros(len(item), bool), []
-    while runs:
-        length, p, q = heapq.heappop(runs)
-        free = [not in_item[q + k] and p + k not in in_doc for k in range(-length)]
-        if all(free):
-            tiles.append((p, q, -length))
-            in_doc.update(range(p, p - length))
-            in_item[q:q - length] = True
-            continue
-        start = 0
-        for k in range(-length + 1):  # what is left of the run competes again
-            if k == -length or not free[k]:
-                if k - start >= size:
-                    heapq.heappush(runs, (start - k, p + start, q + start))
-                start = k + 1
+    doc, item, tiles = doc.copy(), item.copy(), []
+    hashes = RunningHashes(max(len(doc), len(item)))
+    longest = min(len(doc), len(item))
+    while longest >= size:
+        low = size - 1  # the greatest length known to agree
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(hashes.windows(item, middle), hashes.windows(doc, middle)).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if low < size:
+            break
+        places = defaultdict(deque)
+        for q, h in enumerate(hashes.windows(item, low).tolist()):
+            places[h].append(q)
+        free_from = 0
+        for p, h in enumerate(hashes.windows(doc, low).tolist()):
+            if p < free_from or h not in places:
+                continue
+            while places[h] and (item[places[h][0]:places[h][0] + low] < 0).any():
+                places[h].popleft()
+            q = next((q for q in places[h] if np.array_equal(doc[p:p + low], item[q:q + low])), None)
+            if q is not None:
+                tiles.append((p, q, low))
+                doc[p:p + low], item[q:q + low] = 0, -1
+                free_from = p + low
+        longest = low - 1  # all matches of this length are marked or overlap one
     return tiles
 
 
@@ -86,6 +103,11 @@ class BenchmarkIndex:
         self.vocabulary: dict[bytes, int] = {}
         self.items = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in split_words(t)], np.int64)
                       for t in texts]
+        # Items too short for a tile, by their words.
+        self.short = defaultdict(list)
+        for number, ids in enumerate(self.items):
+            if 0 < len(ids) < MIN_TILE:
+                self.short[tuple(ids.tolist())].append(number)
         hashes = [window_hashes(i) for i in self.items]
         order = np.argsort(flat := np.concatenate([np.empty(0, np.uint64), *hashes]), kind="stable")
         self.owner = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[order]
@@ -97,7 +119,11 @@ class BenchmarkIndex:
         """Items that tiles of the text cover: number, coverage, tiles, longest tile."""
         words = split_words(text)
         doc = np.fromiter(map(self.vocabulary.get, words, [0] * len(words)), np.int64, len(words))
-        known = np.convolve(doc > 0, np.ones(MIN_TILE, int), "valid") == MIN_TILE if len(doc) >= MIN_TILE else doc[:0] > 0
+        if len(doc) < MIN_TILE:
+            for number in self.short.get(tuple(doc.tolist()), ()):
+                yield number, 1.0, 1, len(doc)
+            return
+        known = np.convolve(doc > 0, np.ones(MIN_TILE, int), "valid") == MIN_TILE
         at = np.flatnonzero(known)
         if not len(at) or not len(self.keys):
             return
@@ -118,7 +144,10 @@ class BenchmarkIndex:
                 reach[q:q + MIN_TILE] = True
             if reach.mean() < min_coverage:  # tiles lie within seeds
                 continue
-            tiles = greedy_tiles(doc, item, [(p, q) for q, s in found for p in places[s]])
+            # Tiles lie within seeds in the document too; a 0 keeps its separate stretches apart.
+            starts = np.concatenate([places[s] for s in {s for _, s in found}])
+            at = np.unique(starts[:, None] + np.arange(MIN_TILE))
+            tiles = greedy_tiles(np.insert(doc[at], np.flatnonzero(np.diff(at) > 1) + 1, 0), item)
             coverage = sum(t[2] for t in tiles) / len(item)
             if coverage >= min_coverage:
                 yield number, coverage, len(tiles), max(t[2] for t in tiles)
@@ -130,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of a document and a benchmark item whose words it holds, with coverage and tiles.
 
     Words are runs of letters and digits in lower case.  Null or empty texts
-    and items under five words match nothing.  Repeated documents or items give
+    match nothing.  An item under five words matches only a document of exactly these
+    words: within a longer text so short a phrase tells nothing.  Repeated documents or items give
     repeated pairs, empty tables an empty result; other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text is not null")

@@ -17,9 +17,22 @@ from pyspark.sql import functions as F
 
 from tasklane.llm.storage import read_table
 
-STRICT_TERMS = ("porn", "xxx", "casino", "viagra", "escort", "hentai", "malware", "phishing", "warez", "adult")
-SOFT_TERMS = ("free", "bet", "bets", "win", "cheap", "pills", "spam", "farm", "ads", "track", "click", "bonus",
-              "poker", "loan", "loans", "deal", "deals", "pharmacy", "seo", "torrent", "crack", "keygen")
+# Terms in English, German, French and Spanish, spelled as in addresses, without accents.
+STRICT_TERMS = (
+    "porn", "xxx", "casino", "viagra", "escort", "hentai", "malware", "phishing", "warez", "adult",
+    "porno", "pornografie", "erotik", "kasino", "gluecksspiel", "raubkopie", "raubkopien",
+    "pornographie", "erotique", "prostituee", "contrefacon",
+    "pornografia", "erotico", "erotica", "prostitutas", "tragaperras",
+)
+SOFT_TERMS = (
+    "free", "bet", "bets", "win", "cheap", "pills", "spam", "farm", "ads", "track", "click", "bonus", "poker", "loan",
+    "loans", "deal", "deals", "pharmacy", "seo", "torrent", "crack", "keygen",
+    "gratis", "kostenlos", "wette", "wetten", "gewinn", "gewinnspiel", "billig", "kredit", "kredite", "rabatt", "apotheke",
+    "werbung", "pillen", "gutschein",
+    "gratuit", "gratuite", "gagner", "pari", "credit", "remise", "pharmacie", "publicite", "pilules", "promo",
+    "apuesta", "apuestas", "ganar", "barato", "baratos", "prestamo", "prestamos", "descuento", "farmacia", "publicidad",
+    "pastillas",
+)
 MIN_SOFT = 2
 
 # Verdict, host and path of each rule.
