@@ -199,7 +199,9 @@ def piece_levels(requests: DataFrame, rate: float | Fraction, burst: int) -> Dat
     refill = F.lit(_units(rate, burst)[0]).cast("decimal(18,0)")
     chain = Window.partitionBy("client", "segment").orderBy("piece")
     earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
-    long_segments = requests.where("piece > segment").select("client", "segment").distinct()
+    long_segments = cut_lineage(requests.where("piece > segment").select("client", "segment").distinct())
+    if long_segments.isEmpty():
+        return requests.sparkSession.createDataFrame([], "client string, segment long, piece long, level long, level_us long")
     rows = cut_lineage(requests.join(long_segments, ["client", "segment"], "left_semi"))
     # whole_us: when the piece last held a whole number of tokens; tokens: what it leaves.
     pieces = rows.groupBy("client", "segment", "piece").agg(F.max("ts_us").alias("last_us")).select(
