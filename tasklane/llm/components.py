@@ -9,9 +9,13 @@ from tasklane.llm.storage import stored
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Each pair (u, v) with the least id among u and its neighbours."""
+    """Each pair (u, v) with the least id among u and its neighbours.
+
+    Links take far less room in files than in memory, so their file size must not
+    lead Spark to broadcast them.
+    """
     least = edges.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
-    return edges.join(least, F.col("u") == F.col("w"))
+    return edges.join(least.hint("merge"), F.col("u") == F.col("w"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         masks = F.array(*[F.lit(chain_mask(k, length)) for k in range(parts)])
         near = near & (F.bit_count(differing.bitwiseAND(masks[F.col("start")])) <= length * max_bits // parts)
     near = near & (F.bit_count(differing) <= max_bits)
-    return probes.join(index, near).select("u", F.col("node").alias("v"))
+    # Spark takes exploded rows for no larger than the fingerprints and would send them all through its driver.
+    return probes.join(index.hint("merge"), near).select("u", F.col("node").alias("v"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS,
@@ -94,10 +95,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = stored(prints.groupBy("print").agg(F.min("_id").alias("node")))
     groups = connected_components(near_pairs(nodes.filter("node is not null"), max_bits)) if max_bits else None
     if groups is not None:
-        nodes = (nodes.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
+        nodes = (nodes.join(groups.withColumnRenamed("node", "_node").hint("merge"), F.col("node") == F.col("_node"), "left")
                  .select("print", F.coalesce("component", "node").alias("node")))
     nodes = nodes.select(F.col("print").alias("_print"), F.col("node").alias("component_id"))
-    return prints.join(nodes, F.col("print") == F.col("_print")).select(
+    return prints.join(nodes.hint("merge"), F.col("print") == F.col("_print")).select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
