@@ -66,16 +66,17 @@ def search_demand(log: DataFrame, colleges: DataFrame, users: DataFrame) -> Data
     index = cut_lineage(postings.groupBy("run").agg(*found, F.count(F.lit(1)).alias("names")))
 
     short = F.col("plain") & (F.col("length") <= RUN)
-    counted = searches.where(short).withColumn("run", F.element_at("runs", -1)).join(index, "run")
+    # Spark takes exploded runs for no larger than the names and would send them all through its driver: these joins shuffle.
+    counted = searches.where(short).withColumn("run", F.element_at("runs", -1)).join(index.hint("merge"), "run")
     # Wildcards alone ask for a least length.
     at_least = names.withColumn("any_one", F.explode(F.sequence(F.lit(0), F.char_length("name")))).groupBy("any_one").agg(*found)
     measured = searches.where(F.size("runs") == 0).join(at_least, "any_one")
     asked = searches.where(~short & (F.size("runs") > 0)).select("search", "pattern", F.explode("runs").alias("run"))
     # A run that no name has leaves its search without an answer.
-    rarest = (asked.join(index.select("run", "names"), "run", "left").groupBy("search", "pattern")
+    rarest = (asked.join(index.select("run", "names").hint("merge"), "run", "left").groupBy("search", "pattern")
               .agg(F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "run")).alias("least")).where("least.names > 0")
               .select("search", "pattern", F.col("least.run").alias("run")))
-    compared = postings.join(rarest, "run").where(F.expr("name LIKE pattern")).groupBy("search").agg(*found)
+    compared = postings.join(rarest.hint("merge"), "run").where(F.expr("name LIKE pattern")).groupBy("search").agg(*found)
     answers = compared
     for part in (counted, measured):
         answers = answers.unionByName(part.select("search", "colleges_found", "users_found"))

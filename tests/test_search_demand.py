@@ -71,3 +71,18 @@ def test_wildcards_escapes_and_broken_parameters(spark):
     assert {tuple(r) for r in search_demand(*frames).collect()} == scan(*(f.collect() for f in frames))
     assert search_demand(frames[0].limit(0), *frames[1:]).isEmpty()
     assert {r["users_found"] for r in search_demand(*frames[:2], frames[2].limit(0)).collect()} == {0}
+
+
+def test_runs_of_names_are_not_broadcast(spark, capsys):
+    now = dt.datetime(2026, 5, 4)
+    log = spark.createDataFrame([(i, "c", None, "GET", f"/v1/users?name={s}", 200, now, now) for i, s in enumerate(("an", "anna"))], ACCESS_LOG)
+    users = spark.createDataFrame([(i, 1, "Anna", f"{i}@x.org", "", "default", "d", 0, 0, 0.0, now, 1) for i in range(3)], USERS)
+    search_demand(log, spark.createDataFrame([], COLLEGES), users).explain()
+    above, exploded = [], 0
+    for line in capsys.readouterr().out.splitlines():
+        depth = re.search(r"[A-Za-z]|$", line).start()
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "Generate explode" in line and "[name#" in line:
+            exploded += 1
+            assert "BroadcastExchange" not in [node for _, node in above if "Exchange" in node][-1]
+    assert exploded
