@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.functions.text import is_blank_or_null, is_email, known_category
@@ -93,6 +93,10 @@ def validate_rows(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------- uniqueness
 
+#: So many values at most reach one task, but for rows that share a value.
+VALUES_PER_TASK = 500_000
+
+
 def unique_rules(t: Tables) -> list[tuple[str, DataFrame, Column]]:
     """Each uniqueness rule as (name, table, value as text); NULL values never clash."""
     rules = [(f"{name}.id", df, F.col("id").cast("string")) for name, df in t.items()]
@@ -120,23 +124,28 @@ def rule_values(t: Tables) -> DataFrame:
     return _union_all(parts)
 
 
+def dealt_by_value(values: DataFrame) -> DataFrame:
+    """The rows of ``rule_values`` with equal values together, in as many partitions as keep each one small.
+
+    Nearly all values are distinct, so a task that counts them holds about all it reads.
+    """
+    return values.repartition(values.count() // VALUES_PER_TASK + 1, "rule", "value")
+
+
 def repeated_values(values: DataFrame) -> DataFrame:
     """(rule, value, n_rows) of the values that more than one row holds."""
-    return values.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+    return dealt_by_value(values).groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
 
 
 def unique_violations(t: Tables) -> DataFrame:
     """Values held by more than one row, per rule, with the sorted ids holding them.
 
-    All rules are counted in one aggregation over (rule, value), which
-    combines on the map side; only rows holding a repeated value are then
-    gathered into id lists.
+    All rules are checked in one pass: values are dealt out once, and only
+    rows holding a repeated value are gathered into id lists.
     """
-    values = rule_values(t)
-    repeated = repeated_values(values)
-    ids = (values.join(repeated.select("rule", "value"), ["rule", "value"], "left_semi")
-           .groupBy("rule", "value").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    return repeated.join(ids, ["rule", "value"]).select("rule", "value", "n_rows", "ids")
+    same = Window.partitionBy("rule", "value")
+    held = dealt_by_value(rule_values(t)).withColumn("n_rows", F.count(F.lit(1)).over(same)).where("n_rows > 1")
+    return held.groupBy("rule", "value").agg(F.first("n_rows").alias("n_rows"), F.sort_array(F.collect_list("id")).alias("ids"))
 
 
 # ------------------------------------------------------------- references

@@ -127,3 +127,14 @@ def test_snapshot_round_trip_and_partial_publish(spark, scratch_dir):
 def test_summaries_match_sql(spark, job, sql, scale):
     root = data_root(scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_no_task_gets_most_of_the_values(spark, monkeypatch):
+    monkeypatch.setattr(quality, "VALUES_PER_TASK", 50)
+    now = dt.datetime(2026, 5, 4)
+    rows = {"fcm_tokens": [(i % 990, 1, "t", now) for i in range(1000)]}
+    tables = Tables(**{name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in schemas.ENTITY_SCHEMAS.items()})
+    found = quality.unique_violations(tables).collect()
+    assert sorted(map(tuple, found)) == sorted(("fcm_tokens.id", str(i), 2, [i, i]) for i in range(10))
+    dealt = quality.dealt_by_value(quality.rule_values(tables))
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) < 150
