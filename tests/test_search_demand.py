@@ -73,11 +73,14 @@ def test_wildcards_escapes_and_broken_parameters(spark):
     assert {r["users_found"] for r in search_demand(*frames[:2], frames[2].limit(0)).collect()} == {0}
 
 
-def test_runs_of_names_are_not_broadcast(spark, capsys):
+def test_runs_of_names_are_not_broadcast(spark, scratch_dir, capsys):
     now = dt.datetime(2026, 5, 4)
     log = spark.createDataFrame([(i, "c", None, "GET", f"/v1/users?name={s}", 200, now, now) for i, s in enumerate(("an", "anna"))], ACCESS_LOG)
     users = spark.createDataFrame([(i, 1, "Anna", f"{i}@x.org", "", "default", "d", 0, 0, 0.0, now, 1) for i in range(3)], USERS)
-    search_demand(log, spark.createDataFrame([], COLLEGES), users).explain()
+    tables = {"log": log, "colleges": spark.createDataFrame([], COLLEGES), "users": users}
+    for name, df in tables.items():  # Spark knows the size of files only
+        df.write.parquet(f"{scratch_dir}/{name}")
+    search_demand(*(spark.read.parquet(f"{scratch_dir}/{name}") for name in tables)).explain()
     above, exploded = [], 0
     for line in capsys.readouterr().out.splitlines():
         depth = re.search(r"[A-Za-z]|$", line).start()
