@@ -18,52 +18,60 @@ USER_COLUMNS = {
 }
 
 
-def owners(tables: dict[str, DataFrame], checked: DataFrame) -> dict[str, DataFrame]:
-    """Per table, (user_id, key): whose a record is, by the column ``key`` is taken from.
+def linked_owners(tables: dict[str, DataFrame], checked: DataFrame) -> dict[str, DataFrame]:
+    """Per table, (user_id, key): whose a record is by what other tables or its own text say, not by a column.
 
     The key is the table's first column, but for callbacks their order id.
     ``checked`` are the bodies with ``accepted`` and ``fields``.
     """
-    def pairs(df: DataFrame, columns: list[str]) -> DataFrame:
-        return df.select(F.explode(F.array(*columns)).alias("user_id"), F.col(df.columns[0]).alias("key"))
-
-    found = {name: pairs(tables[name], columns) for name, columns in USER_COLUMNS.items()}
-    payments = tables["payment_details"]
-    requested = found["task_requests"].withColumnRenamed("key", "task_request_id")
-    found["payment_details"] = cut_lineage(found["payment_details"].unionByName(
-        payments.join(requested, "task_request_id").select("user_id", F.col("id").alias("key"))).distinct())
-    orders = payments.select(F.col("id").alias("key"), "razorpay_order_id")
-    found["payment_callbacks"] = found["payment_details"].join(orders, "key").select("user_id", F.col("razorpay_order_id").alias("key"))
-    found["uploads"] = found["task_forms"]
+    payments = tables["payment_details"].select("id", "task_owner_id", "task_request_id", "razorpay_order_id")
+    requested = tables["task_requests"].select(F.col("id").alias("task_request_id"), "task_worker_id")
+    payments = cut_lineage(payments.join(requested.hint("merge"), "task_request_id", "left"))
+    ordered = F.explode(F.array("task_owner_id", "task_worker_id")).alias("user_id")
     named = checked.where("accepted").select("body_id", F.from_json("fields", "email string, user_id bigint").alias("v"))
-    by_email = named.select("body_id", F.col("v.email").alias("email")).join(tables["users"].select("id", "email"), "email")
-    found["api_bodies"] = (found["api_bodies"].unionByName(named.select(F.col("v.user_id").alias("user_id"), F.col("body_id").alias("key")))
-                           .unionByName(by_email.select(F.col("id").alias("user_id"), F.col("body_id").alias("key"))))
-    return found
+    by_email = tables["users"].select(F.col("id").alias("_id"), F.col("email").alias("_email"))
+    named = named.join(by_email.hint("merge"), F.col("v.email") == F.col("_email"), "left")
+    found = {
+        "payment_details": payments.select(F.col("task_worker_id").alias("user_id"), F.col("id").alias("key")),
+        "payment_callbacks": payments.select(ordered, F.col("razorpay_order_id").alias("key")),
+        "uploads": tables["task_forms"].select(F.col("actor_id").alias("user_id"), F.col("form_id").alias("key")),
+        "api_bodies": named.select(F.explode(F.array("v.user_id", "_id")).alias("user_id"), F.col("body_id").alias("key")),
+    }
+    return {name: pairs.where("user_id is not null").distinct() for name, pairs in found.items()}
 
 
 def user_records(tables: dict[str, DataFrame], checked: DataFrame) -> DataFrame:
     """One row per user and table with any record: sorted distinct ``ids`` and ``records``, a JSON list of the full rows.
 
     Only users in ``users`` count.  A record may belong to several users; repeated rows count once.
+    Full rows are large, so they are dealt out by user once, and the result stays dealt that way.
     """
-    known = tables["users"].select(F.col("id").alias("user_id")).distinct()
     parts = []
-    for name, theirs in owners(tables, checked).items():
+    linked = linked_owners(tables, checked)
+    for name in {**USER_COLUMNS, **linked}:
         rows = tables[name]
-        key = "razorpay_order_id" if name == "payment_callbacks" else rows.columns[0]
-        records = rows.select(F.col(key).alias("key"), F.struct(
-            F.col(rows.columns[0]).alias("id"), json_text(F.struct(*rows.columns)).alias("record")).alias("r"))
-        theirs = theirs.join(known, "user_id", "left_semi").distinct()
-        parts.append(records.join(theirs, "key").select("user_id", F.lit(name).alias("table_name"), "r"))
-    grouped = reduce(DataFrame.unionByName, parts).groupBy("user_id", "table_name").agg(F.sort_array(F.collect_set("r")).alias("r"))
+        record = F.struct(F.col(rows.columns[0]).alias("id"), json_text(F.struct(*rows.columns)).alias("record")).alias("r")
+        if name in USER_COLUMNS:
+            users = F.array_distinct(F.array_compact(F.array(*USER_COLUMNS[name])))
+            parts.append(rows.select(users.alias("users"), record).select(
+                F.explode("users").alias("user_id"), F.lit(name).alias("table_name"), "r"))
+        if name in linked:
+            key = "razorpay_order_id" if name == "payment_callbacks" else rows.columns[0]
+            records = rows.select(F.col(key).alias("key"), record)
+            parts.append(records.join(linked[name].hint("merge"), "key").select("user_id", F.lit(name).alias("table_name"), "r"))
+    known = tables["users"].select(F.col("id").alias("user_id")).distinct()
+    # Not a semi join: Spark would do that for each part, and then deal all rows out once more.
+    theirs = reduce(DataFrame.unionByName, parts).join(known.hint("shuffle_hash"), "user_id")
+    grouped = theirs.groupBy("user_id", "table_name").agg(F.sort_array(F.collect_set("r")).alias("r"))
     return grouped.select("user_id", "table_name", F.array_distinct(F.transform("r", lambda r: r["id"])).alias("ids"),
                           F.concat(F.lit("["), F.array_join(F.transform("r", lambda r: r["record"]), ","), F.lit("]")).alias("records"))
 
 
 def user_documents(records: DataFrame) -> DataFrame:
-    """One JSON document per user: ``{"user_id": .., "data": {table: [rows]}}``."""
+    """Per user, the ``ids`` by table and one JSON document: ``{"user_id": .., "data": {table: [rows]}}``."""
     part = F.concat(F.lit('"'), "table_name", F.lit('":'), "records")
-    parts = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("table_name", part.alias("part")))), lambda p: p["part"]), ",")
-    return records.groupBy("user_id").agg(parts.alias("parts")).select("user_id", F.concat(
-        F.lit('{"user_id":'), F.col("user_id").cast("string"), F.lit(',"data":{'), "parts", F.lit("}}")).alias("doc"))
+    parts = F.sort_array(F.collect_list(F.struct("table_name", "ids", part.alias("part"))))
+    doc = F.concat(F.lit('{"user_id":'), F.col("user_id").cast("string"), F.lit(',"data":{'),
+                   F.array_join(F.transform("parts", lambda p: p["part"]), ","), F.lit("}}"))
+    held = F.transform("parts", lambda p: F.struct(p["table_name"].alias("table_name"), p["ids"].alias("ids")))
+    return records.groupBy("user_id").agg(parts.alias("parts")).select("user_id", held.alias("held"), doc.alias("doc"))

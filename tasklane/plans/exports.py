@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasklane.functions.signing import read_key
 from tasklane.operators import ingest, masking, user_records, views
@@ -45,14 +46,14 @@ def load_snapshot(spark: SparkSession, root: str, target_root: str | None = None
 
 
 def export_user_data(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
-    """Write one JSON document per user with every record about them; returns the records' ids by table."""
+    """Write one JSON document per user with every record about them, gzipped; returns the records' ids by table."""
     tables = {name: read_input(spark, root, name) for name in ALL_SCHEMAS}
     folder = _folder(spark, target_root, "user_data")
     records = user_records.user_records(tables, ingest.check_api_bodies(tables["api_bodies"]))
-    records.write.mode("errorifexists").parquet(folder)
+    user_records.user_documents(records).write.mode("errorifexists").parquet(folder, compression="zstd")
     out = spark.read.parquet(folder)
-    export.write_documents(user_records.user_documents(out), folder + "-json")
-    return out.select("user_id", "table_name", "ids")
+    export.write_documents(out, folder + "-json", compression="gzip")
+    return out.select("user_id", F.inline("held"))
 
 
 def masked_snapshot(spark: SparkSession, root: str, key_path: str, target_root: str | None = None) -> DataFrame:

@@ -73,10 +73,10 @@ def task_documents(details: DataFrame) -> DataFrame:
                           F.concat(F.lit('{"data":'), body, F.lit("}")).alias("doc"))
 
 
-def write_documents(docs: DataFrame, folder: str, partition: str | None = None) -> None:
+def write_documents(docs: DataFrame, folder: str, partition: str | None = None, compression: str = "none") -> None:
     """Write the ``doc`` column as text, one document per line (per partition value)."""
     columns = [partition, "doc"] if partition else ["doc"]
     writer = docs.select(*columns).write.mode("errorifexists")
     if partition:
         writer = writer.partitionBy(partition)
-    writer.text(folder)
+    writer.text(folder, compression=compression)

@@ -9,6 +9,7 @@ import pytest
 from tasklane.operators import quality
 from tasklane.operators.ingest import check_api_bodies
 from tasklane.operators.masking import MASKED
+from tasklane.operators.user_records import user_records
 from tasklane.plans import exports
 from tasklane.schemas import ALL_SCHEMAS
 from tasklane.sources.snapshot import latest_snapshot, read_input, read_snapshot, read_tables
@@ -66,6 +67,15 @@ def test_every_record_reaches_its_users(spark, scratch_dir, scale):
     assert all(set(r) == set(frames[name].columns) for d in documents[:50] for name, rows in d["data"].items() for r in rows)
 
 
+def test_records_that_share_an_id_stay_apart(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in ALL_SCHEMAS.items()}
+    users = spark.createDataFrame([{"id": 1, "email": "a@b.c"}, {"id": 2, "email": "d@e.f"}], ALL_SCHEMAS["users"])
+    log = spark.createDataFrame([{"event_id": 7, "user_id": user} for user in (1, 2, 3, None)], ALL_SCHEMAS["access_log"])
+    found = user_records(tables | {"users": users, "access_log": log}, check_api_bodies(tables["api_bodies"]))
+    logged = found.where("table_name = 'access_log'").collect()
+    assert {(r["user_id"], *r["ids"], *(x["user_id"] for x in json.loads(r["records"]))) for r in logged} == {(1, 7, 1), (2, 7, 2)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_masked_copy_behaves_like_the_original(spark, scratch_dir, scale):
     root = data_root(scale)
