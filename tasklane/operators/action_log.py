@@ -13,24 +13,26 @@ why not.  Commands with an unknown action are ``invalid``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.operators.cascade import cascade_delete
+from tasklane.operators.cascade import Removed, cascade_delete, left_at
 from tasklane.operators.commands import WriteResult, conform, next_ids, with_defaults
 from tasklane.session import cut_lineage
 from tasklane.sources.snapshot import Tables
 
 TASK_ACTIONS = ["submit", "withdraw", "reject", "approve", "checkout", "delete_task"]
 NEVER = 2**63 - 1  # later than every seq
+LAST = NEVER - 1  # after all commands
 
 #: One row per task, request or command, in the order of the replay.
 EVENT = ("key long, kind int, seq long, task_id long, action string, actor_id long, worker_id long, gone long, "
          "worker_gone long, version int, status string, ts timestamp, new_id long, request_id long, amount long, paid_until long")
 CHANGE = ("kind string, id long, outcome string, task_id long, worker_id long, status string, version int, ts timestamp, "
-          "seq long")
+          "seq long, until long")
 
 
 def deletion_times(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,14 +66,29 @@ def deletion_times(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _replayer():
     """The replay as closures only, so that workers need nothing of this package."""
 
+    def end(row: dict, until: int, changes: list[tuple]) -> None:
+        """Note how long a task or request stayed as the last command left it, unless it is as stored."""
+        if row["since"] is not None:
+            changes.append((row["kind"], row["id"], None, row["task"], row["worker"], row["status"], row["version"], row["ts"],
+                            row["since"], until))
+            row["since"] = None
+
+    def alter(row: dict, seq: int, changes: list[tuple], **values) -> None:
+        end(row, seq, changes)
+        row.update(values, version=row["version"] + 1, since=seq)
+
     def decide(c, task: dict | None, requests: list[dict], changes: list[tuple]) -> str:
         """Apply one command to its task's state and return its outcome."""
         seq, worker = c.seq, c.worker_id
         if c.gone < seq:
             return "unauthorized"
         if task is not None and task["gone"] < seq:
+            close(task, requests, changes)
             task = None
             requests[:] = []
+        for r in requests:
+            if r["gone"] < seq:
+                end(r, r["gone"], changes)
         requests[:] = [r for r in requests if r["gone"] >= seq]
         pair = [r for r in requests if worker is not None and r["worker"] == worker]
         pending = [r for r in pair if r["status"] == "pending"]
@@ -94,8 +111,8 @@ def _replayer():
                 return "already_assigned"
             if pair:
                 return "noop"
-            requests.append({"id": c.new_id, "worker": worker, "status": "pending", "version": 1, "ts": c.ts,
-                             "gone": c.worker_gone, "changed": True, "paid_until": -1})
+            requests.append({"kind": "request", "id": c.new_id, "task": task["id"], "worker": worker, "status": "pending",
+                             "version": 1, "ts": c.ts, "gone": c.worker_gone, "since": seq, "paid_until": -1})
             return "applied"
         if c.action == "withdraw":
             if c.actor_id != worker:
@@ -109,66 +126,93 @@ def _replayer():
             if c.action == "checkout":
                 return "noop"
             if c.action == "delete_task":
-                changes.append(("delete_task", c.task_id, None, None, None, None, None, None, seq))
+                changes.append(("delete_task", c.task_id, *[None] * 6, seq, seq))
                 task["gone"] = seq
                 return "applied"
             if c.action == "reject":
                 for r in pending:
-                    r.update(status="rejected", version=r["version"] + 1, changed=True)
+                    alter(r, seq, changes, status="rejected")
                 return "applied" if pending else "noop"
             if not pending:
                 return "not_found"
             if c.version is not None and c.version != task["version"]:
                 return "edit_conflict"
-            task.update(version=task["version"] + 1, status="assigned", worker=worker, ts=c.ts, changed=True)
+            alter(task, seq, changes, status="assigned", worker=worker, ts=c.ts)
             for r in pending:
-                r.update(status="approved", version=r["version"] + 1, changed=True)
+                alter(r, seq, changes, status="approved")
             dropped = [r for r in requests if r["status"] != "approved" and r["worker"] != worker]
         for r in dropped:
             requests.remove(r)
-            changes.append(("delete_request", r["id"], None, None, None, None, None, None, seq))
+            end(r, seq, changes)
+            changes.append(("delete_request", r["id"], *[None] * 6, seq, seq))
         return "applied" if dropped or c.action == "approve" else "noop"
 
-    def close(task_id, task: dict | None, requests: list[dict]) -> Iterator[tuple]:
-        """What is left of a task at the end of the log."""
-        if task is not None and task["gone"] < 2**63 - 1:
-            return
-        if task is not None and task["changed"]:
-            yield ("task", task_id, None, task_id, task["worker"], task["status"], task["version"], task["ts"], None)
-        for r in requests:
-            if r["changed"] and r["gone"] == 2**63 - 1:
-                yield ("request", r["id"], None, task_id, r["worker"], r["status"], r["version"], r["ts"], None)
+    def close(task: dict | None, requests: list[dict], changes: list[tuple]) -> None:
+        """Note what is left of a task at the end of the log, or when it disappears."""
+        gone = 2**63 - 1 if task is None else task["gone"]
+        for row in requests if task is None else [task, *requests]:
+            end(row, min(row["gone"], gone), changes)
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["kind", "id", "outcome", "task_id", "worker_id", "status", "version", "ts", "seq"]
-        key, task_id, task, requests = None, None, None, []
+        columns = ["kind", "id", "outcome", "task_id", "worker_id", "status", "version", "ts", "seq", "until"]
+        key, task, requests = None, None, []
         for batch in batches:
             changes: list[tuple] = []
             for c in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
                 if c.key != key:
-                    changes.extend(close(task_id, task, requests))
-                    key, task_id, task, requests = c.key, c.key, None, []
+                    close(task, requests, changes)
+                    key, task, requests = c.key, None, []
                 if c.kind == 0:
-                    task = {"id": c.key, "owner": c.actor_id, "version": c.version, "gone": c.gone, "price": c.amount,
-                            "changed": False}
+                    task = {"kind": "task", "id": c.key, "task": c.key, "owner": c.actor_id, "version": c.version, "gone": c.gone,
+                            "price": c.amount, "since": None}
                 elif c.kind == 1:
-                    requests.append({"id": c.seq, "worker": c.worker_id, "status": c.status, "version": c.version,
-                                     "ts": c.ts, "gone": c.worker_gone, "changed": False, "paid_until": c.paid_until})
+                    requests.append({"kind": "request", "id": c.seq, "task": c.key, "worker": c.worker_id, "status": c.status,
+                                     "version": c.version, "ts": c.ts, "gone": c.worker_gone, "since": None,
+                                     "paid_until": c.paid_until})
                 else:
-                    changes.append(("outcome", c.seq, decide(c, task, requests, changes), *[None] * 5, c.seq))
+                    changes.append(("outcome", c.seq, decide(c, task, requests, changes), *[None] * 5, c.seq, c.seq))
             yield pd.DataFrame(changes, columns=columns)
-        yield pd.DataFrame(list(close(task_id, task, requests)), columns=columns)
+        changes = []
+        close(task, requests, changes)
+        yield pd.DataFrame(changes, columns=columns)
 
     return replay
 
 
 def apply_action_log(t: Tables, log: DataFrame) -> WriteResult:
     """The tables after every command of ``log``, and (seq, action, outcome) per command."""
-    return replay_commands(t, log, *deletion_times(t, log), next_ids(t.task_requests, F.col("seq")))
+    replayed = replay_commands(t, log, *deletion_times(t, log), next_ids(t.task_requests, F.col("seq")))
+    return WriteResult(replayed.tables_at(t, LAST), replayed.outcomes)
+
+
+@dataclass(frozen=True)
+class Replayed:
+    """What the commands did, and when: ``changes`` of tasks and requests, ``removed`` rows and ``payments`` recorded at ``seq``."""
+
+    changes: DataFrame
+    removed: Removed
+    payments: DataFrame | None
+    outcomes: DataFrame
+
+    def tables_at(self, t: Tables, seq: int) -> Tables:
+        """The tables after the command ``seq``, where ``t`` is what they would be then without any command."""
+        if self.payments is not None:
+            t = t.replace(payment_details=t.payment_details.unionByName(self.payments.where(F.col("seq") <= seq).drop("seq")))
+        left = left_at(t, self.removed, seq)
+        current = self.changes.where((F.col("seq") <= seq) & (F.col("until") > seq))
+        new_requests = current.where(F.col("kind") == "request").select(
+            "id", "task_id", F.col("worker_id").alias("task_worker_id"), "status", "version", F.col("ts").alias("created_at"))
+        kept = left.task_requests.join(new_requests.select("id"), "id", "left_anti")
+        assigned = current.where(F.col("kind") == "task").select(
+            "id", F.col("worker_id").alias("_w"), F.col("status").alias("_s"), F.col("version").alias("_v"), F.col("ts").alias("_t"))
+        renewed = {"worker_id": "_w", "status": "_s", "version": "_v", "updated_at": "_t"}
+        new_tasks = left.tasks.join(assigned, "id", "left").select(*[
+            F.coalesce(renewed[c], c).alias(c) if c in renewed else F.col(c) for c in left.tasks.columns])
+        return left.replace(tasks=conform(new_tasks, t.tasks), task_requests=kept.unionByName(conform(new_requests, t.task_requests)))
 
 
 def replay_commands(t: Tables, log: DataFrame, colleges: DataFrame, users: DataFrame, new_id: Column,
-                    orders: DataFrame | None = None) -> WriteResult:
+                    orders: DataFrame | None = None) -> Replayed:
     """Apply ``log`` where it is known which ``colleges`` and ``users`` (id, by) disappear, and when.
 
     ``new_id`` numbers submitted requests.  ``orders`` (seq, ts, new_id, actor_id,
@@ -230,24 +274,17 @@ def replay_commands(t: Tables, log: DataFrame, colleges: DataFrame, users: DataF
     def dropped(kind: str) -> DataFrame:
         return changes.where(F.col("kind") == kind).select("id", F.col("seq").alias("by"))
 
+    payments = None
     on_tasks = changes.where(F.col("kind") == "outcome").select("seq", F.col("outcome").alias("_task_outcome"))
     if orders is not None:
         orders = orders.join(on_tasks, "seq")
         recorded = orders.where(F.col("_task_outcome") == "applied").select(
             F.col("new_id").alias("id"), F.col("request_id").alias("task_request_id"), F.col("actor_id").alias("task_owner_id"),
-            "amount", F.col("gateway_order_id").alias("razorpay_order_id"), "ts")
-        t = t.replace(payment_details=t.payment_details.unionByName(
-            with_defaults(recorded, "payment_details", now=F.col("ts"))))
-    left, _ = cascade_delete(t, colleges=colleges, users=users, tasks=dropped("delete_task"),
-                             task_requests=dropped("delete_request"))
-    new_requests = changes.where(F.col("kind") == "request").select(
-        "id", "task_id", F.col("worker_id").alias("task_worker_id"), "status", "version", F.col("ts").alias("created_at"))
-    kept = left.task_requests.join(new_requests.select("id"), "id", "left_anti")
-    assigned = changes.where(F.col("kind") == "task").select(
-        "id", F.col("worker_id").alias("_w"), F.col("status").alias("_s"), F.col("version").alias("_v"), F.col("ts").alias("_t"))
-    renewed = {"worker_id": "_w", "status": "_s", "version": "_v", "updated_at": "_t"}
-    new_tasks = left.tasks.join(assigned, "id", "left").select(*[
-        F.coalesce(renewed[c], c).alias(c) if c in renewed else F.col(c) for c in left.tasks.columns])
+            "amount", F.col("gateway_order_id").alias("razorpay_order_id"), "ts", "seq")
+        payments = cut_lineage(with_defaults(recorded, "payment_details", now=F.col("ts"), also=["seq"]))
+        t = t.replace(payment_details=t.payment_details.unionByName(payments.drop("seq")))
+    _, removed = cascade_delete(t, colleges=colleges, users=users, tasks=dropped("delete_task"),
+                                task_requests=dropped("delete_request"))
 
     gone = F.coalesce("_actor", start) < F.col("seq")
     outcome = (F.when(F.col("action").isin(TASK_ACTIONS), F.col("_task_outcome"))
@@ -260,5 +297,4 @@ def replay_commands(t: Tables, log: DataFrame, colleges: DataFrame, users: DataF
     if orders is not None:
         outcomes = outcomes.unionByName(orders.select(
             "seq", F.lit("order").alias("action"), F.col("_task_outcome").alias("outcome")))
-    return WriteResult(left.replace(tasks=conform(new_tasks, t.tasks), task_requests=kept.unionByName(
-        conform(new_requests, t.task_requests))), outcomes)
+    return Replayed(changes, removed, payments, outcomes)

@@ -106,6 +106,13 @@ def cascade_delete(t: Tables, colleges: DataFrame | None = None, users: DataFram
     return new, Removed(colleges_del, users_del, tasks_del, requests_del, payments_del, tokens_del)
 
 
+def left_at(t: Tables, removed: Removed, seq: int) -> Tables:
+    """What is left of the tables after the command ``seq``, when all it and earlier ones removed is gone."""
+    gone = {name: getattr(removed, name).where(F.col("by") <= seq) for name, _ in t.items()}
+    left = Tables(**{name: df.join(gone[name].select("id"), "id", "left_anti") for name, df in t.items()})
+    return left.replace(tasks=_null_removed_payments(left.tasks, gone["payment_details"]))
+
+
 def _null_removed_payments(tasks: DataFrame, payments_del: DataFrame) -> DataFrame:
     gone = payments_del.select(F.col("id").alias("payment_id"), F.lit(True).alias("_gone"))
     return tasks.join(gone, "payment_id", "left").select(*[

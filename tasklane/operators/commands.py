@@ -71,8 +71,8 @@ DEFAULTS = {
 }
 
 
-def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> DataFrame:
-    """New rows of ``table`` with every declared column: given, defaulted or NULL.
+def with_defaults(rows: DataFrame, table: str, now: Column | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """New rows of ``table`` with every declared column: given, defaulted or NULL; columns in ``also`` stay.
 
     Timestamps other than ``expiry`` default to ``now`` (the command's time).
     """
@@ -89,4 +89,4 @@ def with_defaults(rows: DataFrame, table: str, now: Column | None = None) -> Dat
         else:
             value = F.lit(None)
         out.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*out)
+    return rows.select(*out, *also)

@@ -15,6 +15,7 @@ ones that no input mentions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.operators import ingest
-from tasklane.operators.action_log import replay_commands
+from tasklane.operators.action_log import LAST, replay_commands
 from tasklane.operators.commands import WriteResult, conform, with_defaults
 from tasklane.operators.entities import USER_PATCH_FIELDS, college_fields_bad, user_fields_bad
 from tasklane.operators.numbering import free_ids, number_rows
@@ -40,13 +41,13 @@ def union(*parts: DataFrame) -> DataFrame:
 
 
 def timeline(bodies: DataFrame, forms: DataFrame, log: DataFrame) -> DataFrame:
-    """(source, input_id, seq) of every write in the order of its time; bodies go before forms, forms before commands."""
+    """(source, input_id, ts, seq) of every write in the order of its time; bodies go before forms, forms before commands."""
     parts = [bodies.where(F.col("endpoint") != "login").select("ts", F.lit(0).alias("place"), F.col("body_id").alias("input_id")),
              forms.select("ts", F.lit(1).alias("place"), F.col("form_id").alias("input_id")),
              log.where(F.col("action").isin(LOGGED)).select("ts", F.lit(2).alias("place"), F.col("seq").alias("input_id"))]
     names = F.array(*map(F.lit, ("api_bodies", "task_forms", "action_log")))
     numbered = number_rows(union(*parts), "seq", F.col("ts"), F.col("place"), F.col("input_id"))
-    return cut_lineage(numbered.select(names[F.col("place")].alias("source"), "input_id", "seq"))
+    return cut_lineage(numbered.select(names[F.col("place")].alias("source"), "input_id", "ts", "seq"))
 
 
 def histories(rows: DataFrame, edits: DataFrame, applied: DataFrame, fields: list[str]) -> DataFrame:
@@ -154,20 +155,22 @@ def settle_people(t: Tables, user_edits: DataFrame, college_edits: DataFrame, de
         before = now
 
 
-def with_edits(rows: DataFrame, table: str, history: DataFrame, fields: list[str], patch: str) -> DataFrame:
-    """A table with the last values that applied edits left, and the rows they added."""
-    last = history.where(F.col("_in") & (F.col("until") == NEVER) & (F.col("kind") == patch)).select(
+def with_edits(rows: DataFrame, table: str, history: DataFrame, fields: list[str], patch: str, seq: int) -> DataFrame:
+    """A table with the last values that applied edits up to ``seq`` left, and the rows they added."""
+    history = history.where(F.col("_in") & (F.col("seq") <= seq))
+    last = history.where((F.col("until") > seq) & (F.col("kind") == patch)).select(
         "id", F.lit(True).alias("_hit"), (F.col("_old_version") + 1).alias("_new_version"), *[f"_new_{f}" for f in fields])
     edited = rows.join(last, "id", "left").select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in (*fields, "version") else F.col(c)
         for c in rows.columns])
-    added = history.where(F.col("_in") & ~F.col("kind").isin(patch, "stored")).select("id", "ts", *fields)
+    added = history.where(~F.col("kind").isin(patch, "stored")).select("id", "ts", *fields)
     return conform(edited, rows).unionByName(with_defaults(added, table, now=F.col("ts")))
 
 
 def replay_tokens(t: Tables, added: DataFrame, removed: DataFrame, lasting: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The device tokens after all ``added`` (seq, new_id, ts, user_id, token) and ``removed`` ones, and outcomes of removals.
+    """All device tokens, stored and ``added`` (seq, new_id, ts, user_id, token), and outcomes of removals.
 
+    Each token is there from ``seq`` on, and until one of the ``removed`` takes it ``until`` when that is not NULL.
     ``lasting`` (user_id, _user_until) tells how long deleted users exist.
     """
     copies = union(t.fcm_tokens.withColumn("seq", F.lit(ALWAYS)),
@@ -178,13 +181,12 @@ def replay_tokens(t: Tables, added: DataFrame, removed: DataFrame, lasting: Data
                  removed.select("seq", "user_id", "token").withColumn("_copy", F.lit(False)))
     by_time = Window.partitionBy("user_id", "token").orderBy("seq")
     last = lambda copy: F.max(F.when(F.col("_copy") == copy, F.col("seq"))).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    later = F.max(F.when(~F.col("_copy"), F.col("seq"))).over(by_time.rowsBetween(1, Window.unboundedFollowing))
-    both = both.withColumns({"_last_copy": last(True), "_last_removal": last(False), "_later": later})
+    later = F.min(F.when(~F.col("_copy"), F.col("seq"))).over(by_time.rowsBetween(1, Window.unboundedFollowing))
+    both = cut_lineage(both.withColumns({"_last_copy": last(True), "_last_removal": last(False), "until": later}))
     stays = F.col("_last_copy").isNotNull() & F.coalesce(F.col("_last_copy") > F.col("_last_removal"), F.lit(True))
     outcomes = both.where("not _copy").join(lasting, "user_id", "left").select("seq", F.when(
         stays & (F.coalesce("_user_until", F.lit(NEVER)) >= F.col("seq")), "applied").otherwise("noop").alias("outcome"))
-    kept = union(copies.where("_asked is null"), both.where("_copy and _later is null"))
-    return conform(kept, t.fcm_tokens), outcomes
+    return union(copies.where("_asked is null"), both.where("_copy")), outcomes
 
 
 def number_inputs(t: Tables, bodies: DataFrame, forms: DataFrame, log: DataFrame) -> tuple[DataFrame, int]:
@@ -197,19 +199,31 @@ def number_inputs(t: Tables, bodies: DataFrame, forms: DataFrame, log: DataFrame
     return order, free_ids(union(*(df.select("id") for _, df in t.items())), named, order.count())
 
 
-def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, uploads: DataFrame, log: DataFrame,
-                          numbers: tuple[DataFrame, int] | None = None) -> WriteResult:
-    """The tables after all inputs, and an outcome per input (source, input_id).
+@dataclass(frozen=True)
+class ServiceHistory:
+    """The tables at any time, by the ``order`` (source, input_id, ts, seq) of the inputs, and an outcome per input."""
+
+    tables_at: Callable[[int], Tables]
+    order: DataFrame
+    outcomes: DataFrame
+
+
+def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, uploads: DataFrame, log: DataFrame) -> WriteResult:
+    """The tables after all inputs, and an outcome per input (source, input_id); see ``service_history``."""
+    history = service_history(t, bodies, forms, uploads, log)
+    return WriteResult(history.tables_at(LAST), history.outcomes)
+
+
+def service_history(t: Tables, bodies: DataFrame, forms: DataFrame, uploads: DataFrame, log: DataFrame) -> ServiceHistory:
+    """Replay all inputs once, keeping when each change came and went.
 
     ``bodies`` are checked (see ``ingest.check_api_bodies``).  Each input counts as
     the write job of its kind treats it on the tables that all earlier inputs left.
-    Where the inputs are replayed in parts, ``numbers`` are those of all parts
-    together (see ``number_inputs``), so that no two rows ever get one id.
     """
-    order, first = numbers or number_inputs(t, bodies, forms, log)
+    bodies = cut_lineage(bodies.where(F.col("endpoint") != "login"))
+    order, first = number_inputs(t, bodies, forms, log)
     numbered = lambda df, source, key: df.join(
         order.where(F.col("source") == source).select(F.col("input_id").alias(key), "seq"), key)
-    bodies = cut_lineage(bodies.where(F.col("endpoint") != "login"))
     by_endpoint = {e: numbered(ingest.endpoint_bodies(bodies, e), "api_bodies", "body_id").withColumn("kind", F.lit(e))
                    for e in BODY_KEYS if e != "login"}
     log = numbered(log.where(F.col("action").isin(LOGGED)).withColumnRenamed("seq", "input_id"), "action_log", "input_id")
@@ -244,7 +258,7 @@ def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, upload
         paths = manifest.where(F.col("key") == key).select("form_id", F.col("paths").alias(key))
         posted = posted.join(paths, "form_id", "left").withColumn(key, F.coalesce(key, F.array().cast("array<string>")))
     posted = cut_lineage(posted)
-    new_tasks = posted.where(F.col("outcome") == "applied").withColumn("id", new_id).drop("actor_id", "seq", "form_id", "valid", "errors")
+    new_tasks = posted.where(F.col("outcome") == "applied").withColumn("id", new_id).drop("actor_id", "form_id", "valid", "errors")
 
     lasting = places.groupBy(F.col("id").alias("user_id")).agg(F.max("until").alias("_user_until"))
     tokens = by_endpoint["device_token"].join(lasting, "user_id", "left")
@@ -252,18 +266,29 @@ def replay_service_writes(t: Tables, bodies: DataFrame, forms: DataFrame, upload
     tokens = cut_lineage(tokens.withColumn("new_id", new_id).withColumn("outcome", F.when(unfit, "invalid").when(
         F.coalesce(F.col("_user_until") < F.col("seq"), F.lit(True)), "missing_parent").otherwise("applied")))
     removals = by_endpoint["device_token_delete"]
-    left_tokens, removed = replay_tokens(t, tokens.where(F.col("outcome") == "applied"), removals.where("accepted"), lasting)
+    all_tokens, removed = replay_tokens(t, tokens.where(F.col("outcome") == "applied"), removals.where("accepted"), lasting)
 
     asked = by_endpoint["order"].withColumnRenamed("task_request_id", "request_id").withColumn("new_id", new_id)
     complete = F.col("accepted")
     for column in ("amount", "task_id", "request_id"):
         complete = complete & F.coalesce(F.col(column) != 0, F.lit(False))
-    now = t.replace(colleges=with_edits(t.colleges, "colleges", settled.colleges, COLLEGE_FIELDS, "college_patch"),
-                    users=with_edits(t.users, "users", settled.users, USER_PATCH_FIELDS, "user_patch"),
-                    tasks=t.tasks.unionByName(with_defaults(new_tasks, "tasks", now=F.col("ts"))), fcm_tokens=left_tokens)
-    result = replay_commands(now, log, settled.colleges_gone, settled.users_gone, new_id, asked.where(complete))
+
+    def edited(seq: int, device_tokens: DataFrame) -> Tables:
+        """The tables after the input ``seq`` without what commands, orders and deletions did."""
+        posted_by_then = with_defaults(new_tasks.where(F.col("seq") <= seq), "tasks", now=F.col("ts"))
+        return t.replace(colleges=with_edits(t.colleges, "colleges", settled.colleges, COLLEGE_FIELDS, "college_patch", seq),
+                         users=with_edits(t.users, "users", settled.users, USER_PATCH_FIELDS, "user_patch", seq),
+                         tasks=t.tasks.unionByName(posted_by_then), fcm_tokens=conform(device_tokens, t.fcm_tokens))
+
+    # Tokens count here even if they were removed later, as their users may have gone before that.
+    result = replay_commands(edited(LAST, all_tokens), log, settled.colleges_gone, settled.users_gone, new_id, asked.where(complete))
+
+    def tables_at(seq: int) -> Tables:
+        there = (F.col("seq") <= seq) & (F.coalesce("until", F.lit(NEVER)) > seq)
+        return result.tables_at(edited(seq, all_tokens.where(there)), seq)
+
     on_tasks = result.outcomes.where(~F.col("action").isin("delete_user", "delete_college")).select("seq", "outcome")
     invalid = lambda df: df.select("seq", F.lit("invalid").alias("outcome"))
     outcomes = union(settled.outcomes, on_tasks, posted.select("seq", "outcome"), tokens.select("seq", "outcome"), removed,
                      invalid(removals.where("not accepted")), invalid(asked.where(~complete)))
-    return WriteResult(result.tables, order.join(outcomes, "seq").select("source", "input_id", "outcome"))
+    return ServiceHistory(tables_at, order, order.join(outcomes, "seq").select("source", "input_id", "outcome"))

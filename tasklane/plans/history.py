@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.operators import ingest, service_replay
 from tasklane.operators.changes import table_changes
-from tasklane.session import cut_lineage, publish_root
+from tasklane.session import publish_root
 from tasklane.sources.snapshot import read_input, read_snapshot, read_tables, retire_snapshots, write_snapshot
 
 KEEP_DAYS = 3
@@ -25,25 +25,25 @@ def daily_snapshots(spark: SparkSession, root: str, target_root: str | None = No
     except for tables that a kept snapshot shares.  The exports are only read.
     """
     target = f"{(target_root or publish_root(spark)).rstrip('/')}/daily-{uuid.uuid4().hex}"
-    tables, folder = read_tables(spark, root), root
-    day = F.to_date("ts").alias("day")
-    bodies = cut_lineage(ingest.check_api_bodies(read_input(spark, root, "api_bodies")).where("endpoint != 'login'"))
-    forms, uploads, log = (read_input(spark, root, name) for name in ("task_forms", "uploads", "action_log"))
-    log = log.where(F.col("action").isin(service_replay.LOGGED))
-    numbers = service_replay.number_inputs(tables, bodies, forms, log)
-    days = sorted(r["day"] for r in reduce(DataFrame.union, (df.select(day) for df in (bodies, forms, log))).distinct().collect())
+    tables = read_tables(spark, root)
+    bodies = ingest.check_api_bodies(read_input(spark, root, "api_bodies"))
+    history = service_replay.service_history(tables, bodies, *(read_input(spark, root, n) for n in ("task_forms", "uploads", "action_log")))
+    last = history.order.groupBy(F.to_date("ts").alias("day")).agg(F.max("seq")).orderBy("day").collect()
+    days = [today for today, _ in last]
     snapshots, counts = [], []
-    for today in days:
-        of_today = [df.where(F.to_date("ts") == F.lit(today)) for df in (bodies, forms, log)]
-        replayed = service_replay.replay_service_writes(tables, *of_today[:2], uploads, of_today[2], numbers).tables
-        snapshots.append(write_snapshot(replayed, target, str(today), base=tables, base_root=folder))
+    for today, seq in last:
+        snapshots.append(write_snapshot(history.tables_at(seq), target, str(today)))
         after = read_snapshot(spark, snapshots[-1])
-        for name, rows in after.items():
-            changes = f"{target}/changes/{name}/day={today}"
+
+        def compare(name: str) -> tuple:
+            rows, changes = getattr(after, name), f"{target}/changes/{name}/day={today}"
             table_changes(getattr(tables, name), rows).write.parquet(changes)
             by_kind = dict(map(tuple, spark.read.parquet(changes).groupBy("change").count().collect()))
-            counts.append((today, name, rows.count(), *(by_kind.get(c, 0) for c in CHANGES), today in days[-keep:]))
-        tables, folder = after, snapshots[-1]
+            return (today, name, rows.count(), *(by_kind.get(c, 0) for c in CHANGES), today in days[-keep:])
+
+        with ThreadPoolExecutor() as pool:
+            counts += pool.map(compare, [name for name, _ in after.items()])
+        tables = after
         # The snapshot before today's is no longer read once today's changes are written.
         if len(snapshots) > keep:
             retire_snapshots(spark, snapshots[:-keep], snapshots[-keep:])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tasklane.operators import ingest
 from tasklane.operators.numbering import free_ids, number_rows
-from tasklane.operators.service_replay import LOGGED, replay_service_writes
+from tasklane.operators.service_replay import LOGGED, replay_service_writes, service_history
 from tasklane import schemas
 from tasklane.plans import writes
 from tasklane.schemas import BODY_KEYS
@@ -310,6 +310,22 @@ def test_starts_from_a_published_snapshot(spark, scratch_dir):
     assert again.count() == first.count() and read_snapshot(spark, latest_snapshot(spark, scratch_dir)).users.count()
 
 
+def test_one_replay_has_the_tables_of_any_time(spark):
+    root = data_root("sf0.001")
+    t = read_tables(spark, root)
+    bodies, forms, log = ingest.check_api_bodies(read_input(spark, root, "api_bodies")), *(
+        read_input(spark, root, name) for name in ("task_forms", "action_log"))
+    uploads = read_input(spark, root, "uploads")
+    history = service_history(t, bodies, forms, uploads, log)
+    noon = F.lit("2026-07-04 12:00:00").cast("timestamp")
+    seq = history.order.where(F.col("ts") < noon).agg(F.max("seq")).first()[0]
+    early = replay_service_writes(t, *(df.where(F.col("ts") < noon) for df in (bodies, forms)), uploads, log.where(F.col("ts") < noon))
+    for name, df in history.tables_at(seq).items():
+        known = {r["id"] for r in rows(getattr(t, name).select("id"))}
+        shape = lambda r: tuple(plain("new" if k == "id" and v not in known else v) for k, v in sorted(r.items()))
+        assert sorted(map(shape, rows(df))) == sorted(map(shape, rows(getattr(early.tables, name)))), name
+
+
 def test_new_ids_avoid_named_ones(spark):
     numbers = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
     for named in ((), (11, 25), (12, 24, 33, 2**63 - 1)):
