@@ -29,7 +29,7 @@ from tasklane.operators.entities import USER_PATCH_FIELDS, college_fields_bad, u
 from tasklane.operators.numbering import free_ids, number_rows
 from tasklane.operators.unique_values import ALWAYS, NEVER, clashing, digest
 from tasklane.schemas import ACTIONS, BODY_KEYS
-from tasklane.session import cut_lineage
+from tasklane.session import carry_over, cut_lineage
 from tasklane.sources.snapshot import Tables
 
 COLLEGE_FIELDS = ["name", "domain"]
@@ -57,7 +57,7 @@ def histories(rows: DataFrame, edits: DataFrame, applied: DataFrame, fields: lis
     from ALWAYS on, with kind ``stored``.
     """
     stored = rows.select("id", "version", *fields, F.lit(ALWAYS).alias("seq"), F.lit("stored").alias("kind"), F.lit(True).alias("_in"))
-    both = union(stored, edits.join(applied.withColumn("_in", F.lit(True)), "seq", "left"))
+    both = union(stored, edits.join(applied.withColumn("_in", F.lit(True)).hint("merge"), "seq", "left"))
     both = both.withColumn("_in", F.coalesce("_in", F.lit(False)))
     by_time = Window.partitionBy("id").orderBy("seq")
     before, after = by_time.rowsBetween(Window.unboundedPreceding, -1), by_time.rowsBetween(1, Window.unboundedFollowing)
@@ -94,14 +94,14 @@ def settle_people(t: Tables, user_edits: DataFrame, college_edits: DataFrame, de
     people = cut_lineage(people.dropDuplicates(["id"]))
     applied, before = user_edits.select("seq").limit(0), None
     while True:
-        gone_colleges = (deletions.where(F.col("action") == "delete_college").join(applied, "seq")
+        gone_colleges = (deletions.where(F.col("action") == "delete_college").join(applied.hint("merge"), "seq")
                          .groupBy(F.col("college_id").alias("id")).agg(F.min("seq").alias("by")))
         users = cut_lineage(histories(people, user_edits, applied, USER_PATCH_FIELDS))
         colleges = cut_lineage(histories(t.colleges, college_edits, applied, COLLEGE_FIELDS))
         # A user goes on their own wish or with the college they are in at that time.
         homes = users.where("_in").join(gone_colleges.select(F.col("id").alias("_new_college_id"), "by"), "_new_college_id")
         gone_users = union(homes.where((F.col("seq") < F.col("by")) & (F.col("by") <= F.col("until"))).select("id", "by"),
-                           deletions.where(F.col("action") == "delete_user").join(applied, "seq")
+                           deletions.where(F.col("action") == "delete_user").join(applied.hint("merge"), "seq")
                            .select(F.col("actor_id").alias("id"), F.col("seq").alias("by")))
         gone_users = cut_lineage(gone_users.groupBy("id").agg(F.min("by").alias("by")))
 
@@ -146,7 +146,7 @@ def settle_people(t: Tables, user_edits: DataFrame, college_edits: DataFrame, de
                                 .when((F.col("action") == "delete_college") & ~exists("_college_until"), "not_found")
                                 .otherwise("applied").alias("outcome")))
         outcomes = cut_lineage(union(of_users, of_colleges, of_deletions))
-        applied = outcomes.where(F.col("outcome") == "applied").select("seq")
+        applied = carry_over(outcomes.where(F.col("outcome") == "applied").select("seq"))
         now = digest(applied)
         if now == before:
             others = (t.users.join(people.select("id"), "id", "left_anti").select("id", "college_id")

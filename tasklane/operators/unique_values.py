@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklane.session import cut_lineage
+from tasklane.session import carry_over, cut_lineage
 
 ALWAYS, NEVER = -(2**63), 2**63 - 1  # before and after every edit
 
@@ -32,10 +32,19 @@ def clashing(wishes: DataFrame, holdings: DataFrame, order: str) -> DataFrame:
     """Orders of the ``wishes`` (order, id, value) for a value that another row holds just before.
 
     ``holdings`` has a row per time that row ``holder`` holds ``value``: after
-    ``since`` up to and including ``until``.
+    ``since`` up to and including ``until``.  Holders are counted by time, in all
+    and for the row itself, so that a value that many edits want takes no pairs of them.
     """
-    held = ((F.col("holder") != F.col("id")) & (F.col("since") < F.col(order)) & (F.col(order) <= F.col("until")))
-    return wishes.join(holdings, "value").where(held).select(order).distinct()
+    change = lambda column, holders: F.struct(F.col(column).alias("at"), F.lit(holders).alias("holders"))
+    changes = (holdings.where("since < until")
+               .select(F.col("holder").alias("id"), "value", F.explode(F.array(change("since", 1), change("until", -1))).alias("c"))
+               .select("id", "value", "c.*"))
+    both = wishes.select("id", "value", F.col(order).alias("at"), F.lit(0).alias("holders")).unionByName(changes)
+    # A wish comes before the changes of its own time.
+    so_far = lambda *keys: F.sum("holders").over(Window.partitionBy(*keys).orderBy("at", F.abs("holders")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    counted = both.where("id is not null and value is not null").withColumn("others", so_far("value") - so_far("value", "id"))
+    return counted.where("holders = 0 and others > 0").select(F.col("at").alias(order)).distinct()
 
 
 def settle_edits(edits: DataFrame, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -59,7 +68,7 @@ def settle_edits(edits: DataFrame, rows: DataFrame, keys: Sequence[str], order:
         for key in keys:
             taken = applied.select(F.col("id").alias("holder"), F.col(key).alias("_new"), F.col(order).alias("_at"))
             # An edit that keeps the value gives nothing up.
-            kept = stored[key].join(taken, "holder", "left").select(
+            kept = stored[key].join(taken.hint("merge"), "holder", "left").select(
                 "holder", "value", F.lit(ALWAYS).alias("since"),
                 F.when(F.col("_new") != F.col("value"), F.col("_at")).otherwise(NEVER).alias("until"))
             new = taken.select("holder", F.col("_new").alias("value"), F.col("_at").alias("since"), F.lit(NEVER).alias("until"))
@@ -68,7 +77,7 @@ def settle_edits(edits: DataFrame, rows: DataFrame, keys: Sequence[str], order:
         judged = edits.join(clash, order, "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))
         firsts = judged.where(F.col("_ok") & ~F.col("_dup")).groupBy("id").agg(F.min(order).alias("_first"))
         judged = cut_lineage(judged.join(firsts, "id", "left"))
-        applied = judged.where(F.col(order) == F.col("_first")).select("id", order, *keys)
+        applied = carry_over(judged.where(F.col(order) == F.col("_first")).select("id", order, *keys))
         now = digest(applied)
         if now == before:
             return judged
