@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.llm import secret_ownership, simhash, string_tiling, toxicity, window_packing
+from tasklane.llm.id_filter import may_hold
 from tasklane.llm.storage import free_name, read_table, stored
 
 
@@ -36,11 +37,15 @@ def _small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among ``rejected``.
 
-    The ids are written first: with their size known, Spark spares the texts a
-    shuffle where the list is short.
+    A filter of fixed size lets most documents pass where they are.  Only those
+    that may be rejected are joined with the ids, which take many times their file
+    size in memory and so are never sent to every task.
     """
     ids = stored(rejected.select(F.col("doc_id").alias("_rejected")).distinct())
-    return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
+    suspect = F.col("doc_id").isNotNull() & may_hold(ids, "_rejected", "doc_id")
+    suspects = docs.filter(suspect)
+    cleared = suspects.join(ids.hint("merge"), suspects["doc_id"] == ids["_rejected"], "left_anti")
+    return docs.filter(~suspect).unionByName(cleared)
 
 
 @_small_batches

@@ -111,7 +111,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .groupBy("_hash").agg(F.count(F.lit(1)).alias("_owners"))
                   .filter(F.col("_owners") <= max_owners).select("_hash"))
     owned = (candidates.join(live, "_hash").groupBy("_row").agg(F.sort_array(F.collect_list("span")).alias("live")))
-    return found.join(owned, "_row", "left").select(
+    # Spark takes the rows' numbers for no larger than their files and would send them all through its driver.
+    return found.join(owned.hint("merge"), "_row", "left").select(
         F.col("_id").alias(id_col), "base", F.coalesce("live", F.array().cast(found.schema["base"].dataType)).alias("live"))
 
 

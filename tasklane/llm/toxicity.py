@@ -78,11 +78,14 @@ def choose_terms(texts: DataFrame, labels: DataFrame) -> list[str]:
     Only toxic texts, and as many clean ones, are taken apart into terms.  What
     is frequent in those clean ones cannot be telling; the few terms left are
     then counted in every labelled text.
+
+    Labels take far more room in memory than in files, so their file size must not
+    lead Spark to broadcast them.
     """
     n_toxic, n_clean = labels.agg(F.count_if(F.col("toxic") > 0), F.count_if(F.col("toxic") == 0)).first()
     share = F.lit(min(1.0, n_toxic / max(n_clean, 1)) * 1_000_000)
     near = labels.filter((F.col("toxic") > 0) | (F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share))
-    rows = stored(texts.filter(may_hold(near, "_id", "row")).join(near, F.col("row") == F.col("_id")).drop("_id"))
+    rows = stored(texts.filter(may_hold(near, "_id", "row")).join(near.hint("merge"), F.col("row") == F.col("_id")).drop("_id"))
     stems = ", ".join(f"if(length(w) > {n}, concat(' ', left(w, {n})), null)" for n in STEM_LENGTHS)
     words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")), lambda w: w != "")
     terms = (rows.withColumn("_words", words)
@@ -102,7 +105,7 @@ def choose_terms(texts: DataFrame, labels: DataFrame) -> list[str]:
 
     clean = labels.filter("clean > 0")
     held = (texts.filter(may_hold(clean, "_id", "row")).select("row", present("text").alias("held")).filter("size(held) > 0")
-            .join(clean, F.col("row") == F.col("_id")).select(F.explode("held").alias("number"), "clean")
+            .join(clean.hint("merge"), F.col("row") == F.col("_id")).select(F.explode("held").alias("number"), "clean")
             .groupBy("number").agg(F.sum("clean").alias("clean")).collect())  # a row per possible term
     counts = {numbered[r["number"]]: r["clean"] for r in held}
     telling = texts.sparkSession.createDataFrame(
@@ -176,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     shouts = [F.coalesce(F.regexp_like("text", F.lit(p)).cast("int"), F.lit(0)).cast("string") for p in PATTERNS]
     found = stored(texts.select("row", present("text").alias("found"), F.concat(*shouts).alias("shouts"))
                    .select("row", "found.terms", F.concat("found.votes", "shouts").alias("votes")))
-    patterns = (found.join(usable, F.col("row") == F.col("_id"), "left").groupBy("votes")
+    patterns = (found.join(usable.hint("merge"), F.col("row") == F.col("_id"), "left").groupBy("votes")
                 .agg(F.count(F.lit(1)).alias("count"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"),
                      F.coalesce(F.sum(F.col("toxic") + F.col("clean")), F.lit(0)).alias("labels"))
                 .collect())  # at most 2 to the number of voters

@@ -40,3 +40,18 @@ def test_stages_on_odd_and_empty_tables(spark, root):
 
 def test_run_chains_all_stages(spark, root):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, root).select("doc_id").distinct().collect()} == {1, 4, 7, 8, 9}
+
+
+def test_rejected_ids_are_not_broadcast(spark, root, capsys):
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_leaked_benchmarks):
+        stage(spark, docs, root).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_documents_without_an_id_stay(spark, root):
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    nameless = docs.filter("doc_id = 6").selectExpr("cast(null as long) doc_id", *docs.columns[1:])
+    kept = corpus_pipeline.drop_leaked_benchmarks(spark, docs.unionByName(nameless), root)
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {None, *TEXTS} - {6}
